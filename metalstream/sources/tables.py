@@ -18,3 +18,23 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Lazily read table ``name`` from folder ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def stream_path(root: str, name: str) -> str:
+    """Path for streaming reads of table ``name``.
+
+    Spark's file stream source lists a folder or a glob, not a lone file; a one-character
+    class on the last letter makes a glob that matches exactly the table's file (or its
+    folder, when the table is a folder of files).
+    """
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of table ``name`` with the schema of its current contents."""
+    schema = read_table(spark, root, name).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(root, name))
