@@ -24,10 +24,24 @@ MESSAGE_COLUMNS = ["message_id", "channel_id", "author_id", "author", "content",
 def original_messages(chat: DataFrame) -> DataFrame:
     """One row per message id from the unedited rows: the earliest received copy."""
     cols = [c for c in MESSAGE_COLUMNS if c != "message_id"]
-    first = F.min_by(F.struct(*cols), F.col("received_at"))
+    first = F.min_by(F.struct(*cols), earliest_order())
     return chat.where(F.col("edited_at").isNull()).groupBy("message_id").agg(first.alias("m")).select("message_id", "m.*")
 
 
+def earliest_order():
+    """Order for picking the earliest received copy of a message: received_at, then the
+    row's own values, so copies received at the same instant resolve deterministically."""
+    return F.struct(
+        F.col("received_at"),
+        F.coalesce("content", F.lit("")).alias("c"),
+        F.coalesce("reply_to_id", F.lit(-1)).alias("r"),
+        F.col("author"),
+        F.col("channel_id"),
+        F.col("author_id"),
+        F.col("sent_at"),
+    )
+
+
 def user_messages(chat: DataFrame, bot_author_id: int = BOT_AUTHOR_ID) -> DataFrame:
     """Original messages written by users (the bot's own are dropped)."""
     users = chat.where(~F.col("author_id").eqNullSafe(F.lit(bot_author_id)))
@@ -61,7 +75,19 @@ def current_messages(chat: DataFrame) -> DataFrame:
     latest received_at; with ``versions`` (distinct edited_at, null counted once) and
     ``copies`` (rows)."""
     cols = [c for c in MESSAGE_COLUMNS if c != "message_id"]
-    order = F.struct(F.col("edited_at").isNotNull().alias("edited"), F.col("edited_at"), F.col("received_at"))
+    # Latest edit, then latest receipt; remaining ties are broken on the row's own values
+    # so the choice is deterministic.
+    order = F.struct(
+        F.col("edited_at").isNotNull().alias("edited"),
+        F.col("edited_at"),
+        F.col("received_at"),
+        F.coalesce("content", F.lit("")).alias("c"),
+        F.coalesce("reply_to_id", F.lit(-1)).alias("r"),
+        F.col("author"),
+        F.col("channel_id"),
+        F.col("author_id"),
+        F.col("sent_at"),
+    )
     return (
         chat.groupBy("message_id")
         .agg(

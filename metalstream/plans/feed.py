@@ -94,16 +94,16 @@ GROUP BY 1, 2 ORDER BY 1, 2 DESC
 """
 
 PRICE_UPSERT_LATEST_SQL = FEED_OUTCOMES_SQL + """
-SELECT material, price_date, arg_max(value1, (fetched_at, response_id, -row_index)) AS value1,
-       arg_max(value2, (fetched_at, response_id, -row_index)) AS value2,
-       arg_max(response_id, (fetched_at, response_id, -row_index)) AS response_id
+SELECT material, price_date, arg_max_null(value1, (fetched_at, response_id, -row_index)) AS value1,
+       arg_max_null(value2, (fetched_at, response_id, -row_index)) AS value2,
+       arg_max_null(response_id, (fetched_at, response_id, -row_index)) AS response_id
 FROM outcomes WHERE outcome = 'accepted' AND material IN ('GOLD', 'SILVER')
 GROUP BY 1, 2
 """
 
 FEED_LATEST_RESPONSES_SQL = """
-SELECT material, request_date, arg_max(response_id, (fetched_at, response_id)) AS response_id,
-       max(fetched_at) AS fetched_at, arg_max(http_status, (fetched_at, response_id)) AS http_status,
+SELECT material, request_date, arg_max_null(response_id, (fetched_at, response_id)) AS response_id,
+       max(fetched_at) AS fetched_at, arg_max_null(http_status, (fetched_at, response_id)) AS http_status,
        count(*) AS fetches
 FROM feed_responses GROUP BY 1, 2
 """
@@ -120,7 +120,7 @@ run AS (SELECT max(request_date) AS run_date FROM feed_responses
 
 DAILY_FEED_RUN_SQL = FEED_OUTCOMES_SQL.replace("WITH resp AS", "WITH" + _RUN_DATE_SQL + ",\nresp AS") + """
 , pick AS (
-  SELECT material, arg_max(response_id, (fetched_at, response_id)) AS response_id
+  SELECT material, arg_max_null(response_id, (fetched_at, response_id)) AS response_id
   FROM feed_responses, run WHERE request_date = run.run_date AND material IN ('GOLD', 'SILVER') GROUP BY 1)
 SELECT o.response_id, o.material, o.row_index, o.price_date, o.value1, o.value2
 FROM outcomes o JOIN pick USING (response_id) WHERE o.outcome = 'accepted'

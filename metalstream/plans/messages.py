@@ -17,9 +17,9 @@ BOT = M.BOT_AUTHOR_ID
 # DuckDB reference SQL. USER_MESSAGES: original, de-duplicated user messages with routes.
 _USER_MESSAGES = f"""
 msgs AS (
-  SELECT message_id, arg_min(channel_id, received_at) AS channel_id, arg_min(author_id, received_at) AS author_id,
-         arg_min(author, received_at) AS author, arg_min(content, received_at) AS content,
-         arg_min(sent_at, received_at) AS sent_at, arg_min(reply_to_id, received_at) AS reply_to_id
+  SELECT message_id, arg_min_null(channel_id, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS channel_id, arg_min_null(author_id, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS author_id,
+         arg_min_null(author, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS author, arg_min_null(content, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS content,
+         arg_min_null(sent_at, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS sent_at, arg_min_null(reply_to_id, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS reply_to_id
   FROM chat_messages WHERE edited_at IS NULL AND author_id <> {BOT} GROUP BY message_id),
 split AS (
   SELECT *, coalesce(content, '') AS c, strpos(coalesce(content, ''), ' ') AS pos FROM msgs),
@@ -52,7 +52,7 @@ FROM routed GROUP BY 1, 2
 """
 
 TOP_AUTHORS_SQL = "WITH" + _USER_MESSAGES + """,
-per AS (SELECT author_id, count(*) AS messages, arg_max(author, (sent_at, message_id)) AS author FROM msgs GROUP BY 1)
+per AS (SELECT author_id, count(*) AS messages, arg_max_null(author, (sent_at, message_id)) AS author FROM msgs GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY messages DESC, author_id) AS INTEGER) AS rank, author_id, messages, author
 FROM per ORDER BY messages DESC, author_id LIMIT 10
 """
@@ -80,21 +80,21 @@ FROM b GROUP BY author_id, sid
 
 MESSAGE_DEDUP_SQL = """
 SELECT message_id,
-  arg_max(channel_id, (edited_at IS NOT NULL, edited_at, received_at)) AS channel_id,
-  arg_max(author_id, (edited_at IS NOT NULL, edited_at, received_at)) AS author_id,
-  arg_max(author, (edited_at IS NOT NULL, edited_at, received_at)) AS author,
-  arg_max(content, (edited_at IS NOT NULL, edited_at, received_at)) AS content,
-  arg_max(reply_to_id, (edited_at IS NOT NULL, edited_at, received_at)) AS reply_to_id,
-  arg_max(sent_at, (edited_at IS NOT NULL, edited_at, received_at)) AS sent_at,
+  arg_max_null(channel_id, (edited_at IS NOT NULL, coalesce(edited_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'), received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS channel_id,
+  arg_max_null(author_id, (edited_at IS NOT NULL, coalesce(edited_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'), received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS author_id,
+  arg_max_null(author, (edited_at IS NOT NULL, coalesce(edited_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'), received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS author,
+  arg_max_null(content, (edited_at IS NOT NULL, coalesce(edited_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'), received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS content,
+  arg_max_null(reply_to_id, (edited_at IS NOT NULL, coalesce(edited_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'), received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS reply_to_id,
+  arg_max_null(sent_at, (edited_at IS NOT NULL, coalesce(edited_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'), received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS sent_at,
   max(edited_at) AS edited_at,
-  arg_max(received_at, (edited_at IS NOT NULL, edited_at, received_at)) AS received_at,
+  arg_max_null(received_at, (edited_at IS NOT NULL, coalesce(edited_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'), received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS received_at,
   count(DISTINCT edited_at) + max(CASE WHEN edited_at IS NULL THEN 1 ELSE 0 END) AS versions,
   count(*) AS copies
 FROM chat_messages GROUP BY message_id
 """
 
 DELIVERY_DELAY_DAILY_SQL = """
-WITH m AS (SELECT message_id, arg_min(sent_at, received_at) AS sent_at, min(received_at) AS received_at
+WITH m AS (SELECT message_id, arg_min_null(sent_at, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS sent_at, arg_min_null(received_at, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS received_at
            FROM chat_messages WHERE edited_at IS NULL GROUP BY 1),
 d AS (SELECT CAST(sent_at AT TIME ZONE 'UTC' AS DATE) AS day,
              (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS delay FROM m)
@@ -105,7 +105,7 @@ FROM d GROUP BY 1
 
 REPLY_THREAD_ROOTS_SQL = """
 WITH RECURSIVE n AS (
-  SELECT message_id, arg_min(reply_to_id, received_at) AS parent FROM chat_messages WHERE edited_at IS NULL GROUP BY 1),
+  SELECT message_id, arg_min_null(reply_to_id, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS parent FROM chat_messages WHERE edited_at IS NULL GROUP BY 1),
 e AS (SELECT n.message_id, CASE WHEN p.message_id IS NULL THEN NULL ELSE n.parent END AS parent
       FROM n LEFT JOIN n p ON p.message_id = n.parent),
 walk(message_id, cur, depth) AS (

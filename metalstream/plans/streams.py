@@ -20,8 +20,8 @@ from metalstream.streaming import prices as SP
 
 ROUTE_COUNTS_HOURLY_STREAM_SQL = """
 WITH m AS (
-  SELECT message_id, arg_min(content, received_at) AS content, arg_min(sent_at, received_at) AS sent_at,
-         min(received_at) AS received_at
+  SELECT message_id, arg_min_null(content, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS content, arg_min_null(sent_at, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS sent_at,
+         arg_min_null(received_at, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS received_at
   FROM chat_messages WHERE edited_at IS NULL AND author_id <> 900000000000000001 GROUP BY 1),
 s AS (SELECT *, coalesce(content, '') AS c, strpos(coalesce(content, ''), ' ') AS pos FROM m
       WHERE received_at - sent_at <= INTERVAL 7 DAY),
@@ -62,7 +62,8 @@ def message_route_stream(spark: SparkSession, root: str, vocab: Vocabulary = Voc
 def route_counts_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     """Hourly route counts on event time, maintained as messages stream in."""
     layout = SM.StreamLayout(run_folder(spark, "route_counts_hourly_stream"))
-    SM.hourly_route_counts_stream(read_stream(spark, root, "chat_messages"), layout)
+    SM.route_stream(read_stream(spark, root, "chat_messages"), layout)
+    SM.hourly_route_counts_stream(SM.routed_stream(spark, layout), layout)
     return SM.hourly_counts_so_far(spark, layout)
 
 

@@ -8,7 +8,7 @@ from metalstream.operators import topics as T
 from metalstream.sources.tables import read_table
 
 CONSUMER_POSITIONS_SQL = """
-SELECT topic, partition, max("offset") + 1 AS next_offset, arg_max("timestamp", "offset") AS last_record_ts,
+SELECT topic, partition, max("offset") + 1 AS next_offset, arg_max_null("timestamp", "offset") AS last_record_ts,
        count(*) AS records
 FROM topic_records GROUP BY 1, 2
 """
@@ -16,7 +16,7 @@ FROM topic_records GROUP BY 1, 2
 CONSUMER_LAG_SQL = """
 WITH g AS (SELECT DISTINCT group_id FROM consumer_commits),
 p AS (SELECT topic, partition, max("offset") + 1 AS end_offset, min("offset") AS start_offset FROM topic_records GROUP BY 1, 2),
-c AS (SELECT group_id, topic, partition, arg_max(committed_offset, (committed_at, committed_offset)) AS committed
+c AS (SELECT group_id, topic, partition, arg_max_null(committed_offset, (committed_at, committed_offset)) AS committed
       FROM consumer_commits GROUP BY 1, 2, 3),
 grid AS (SELECT g.group_id, p.*, c.committed FROM g CROSS JOIN p
          LEFT JOIN c ON c.group_id = g.group_id AND c.topic = p.topic AND c.partition = p.partition)
@@ -114,7 +114,7 @@ SELECT key, n AS est_records FROM k WHERE n >= 0.01 * (SELECT sum(n) FROM k)
 
 ARCHIVE_DRAIN_RESUME_SQL = """
 WITH s AS (SELECT topic, partition, min("offset") AS start_offset FROM topic_records GROUP BY 1, 2),
-c AS (SELECT topic, partition, arg_max(committed_offset, (committed_at, committed_offset)) AS committed
+c AS (SELECT topic, partition, arg_max_null(committed_offset, (committed_at, committed_offset)) AS committed
       FROM consumer_commits WHERE group_id = 'archiver' GROUP BY 1, 2),
 p AS (SELECT s.topic, s.partition, coalesce(c.committed, s.start_offset) AS position
       FROM s LEFT JOIN c USING (topic, partition))

@@ -1,14 +1,17 @@
 """Streaming message routing and hourly route counts.
 
-Chat rows arrive in received order. Routing keeps one row per message id across batches
-and restarts with keyed de-duplication state (one entry per message id, held by the state
-store and partitioned across executors; use the RocksDB provider for large histories).
-Routed rows and the payloads to publish are written per batch id, so replays overwrite.
-
-Hourly counts aggregate on event time (``sent_at``) with a watermark: a message received
-more than ``lateness`` after it was sent is not counted, and window state older than the
-watermark is dropped. Updated counts are written per batch; the current count of a window
-is the one from its latest batch.
+Routing: each micro-batch reduces its rows to the earliest received copy of every user
+message (deterministic, whatever order rows arrive in), drops message ids that earlier
+batches already wrote, routes the rest and writes them, with the payloads to publish, into
+folders named by batch id. The already-written ids are read from earlier batch folders
+only (partition pruning on ``batch_id``), so a replayed batch gives the same rows and
+overwrites its own folder: across stops and restarts every message is written once.
+
+Hourly counts: a second streaming query reads the routed messages as they are written,
+keeps only messages received within ``lateness`` of being sent, and counts them per UTC
+hour of ``sent_at`` with a watermark, so window state older than the lateness bound is
+dropped from the checkpoint. Updated counts are written per batch; the current count of a
+window is the one from its latest batch.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from metalstream.functions.commands import Vocabulary
 from metalstream.operators import messages as M
 from metalstream.streaming.runner import batch_path, run_available
 
+_ROUTED = [*M.ROUTE_COLUMNS, "received_at"]
+
 
 @dataclass(frozen=True)
 class StreamLayout:
@@ -30,46 +35,52 @@ class StreamLayout:
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
+    def checkpoint(self, name: str = "routes") -> str:
+        return f"{self.root}/_checkpoint/{name}"
 
 
-def _user_rows(chat: DataFrame, bot_author_id: int) -> DataFrame:
-    return chat.where(F.col("edited_at").isNull() & ~F.col("author_id").eqNullSafe(F.lit(bot_author_id)))
+def _written_ids(spark: SparkSession, routes_root: str, before_batch: int) -> DataFrame | None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(routes_root)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return None
+    return spark.read.parquet(routes_root).where(F.col("batch_id") < before_batch).select("message_id")
 
 
 def route_stream(chat: DataFrame, layout: StreamLayout, vocab: Vocabulary = Vocabulary(), bot_author_id: int = M.BOT_AUTHOR_ID):
-    """Route each new user message once and stage publish payloads; runs to the end of
-    the available input."""
-    unique = _user_rows(chat, bot_author_id).dropDuplicates(["message_id"])
-    routes = M.routed(unique, vocab).select(*M.ROUTE_COLUMNS)
+    """Route each new user message once and stage its publish payload; runs to the end of
+    the available input (call again to resume)."""
+    users = chat.where(F.col("edited_at").isNull() & ~F.col("author_id").eqNullSafe(F.lit(bot_author_id)))
+    routes_root = layout.table("routes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = batch_path(layout.table("routes"), batch_id)
-        batch.write.mode("overwrite").parquet(path)
-        saved = batch.sparkSession.read.parquet(path)
+        spark = batch.sparkSession
+        fresh = M.original_messages(batch)
+        seen = _written_ids(spark, routes_root, batch_id)
+        if seen is not None:
+            fresh = fresh.join(seen, "message_id", "left_anti")
+        path = batch_path(routes_root, batch_id)
+        M.routed(fresh, vocab).select(*_ROUTED).write.mode("overwrite").parquet(path)
+        saved = spark.read.parquet(path)
         M.publish_payloads(saved).write.mode("overwrite").parquet(batch_path(layout.table("outbox"), batch_id))
 
-    return run_available(routes.writeStream.foreachBatch(write), layout.checkpoint)
+    return run_available(users.writeStream.foreachBatch(write), layout.checkpoint("routes"))
 
 
 def routes_so_far(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     return spark.read.parquet(layout.table("routes")).select(*M.ROUTE_COLUMNS)
 
 
-def hourly_route_counts_stream(chat: DataFrame, layout: StreamLayout, lateness: str = "7 days",
-                               lateness_seconds: int = 7 * 86_400, vocab: Vocabulary = Vocabulary(),
-                               bot_author_id: int = M.BOT_AUTHOR_ID):
-    """Maintain per-hour, per-route counts on event time."""
+def hourly_route_counts_stream(routed: DataFrame, layout: StreamLayout, lateness_seconds: int = 7 * 86_400):
+    """Maintain per-hour, per-route counts from a stream of routed messages (each message
+    once, as ``route_stream`` writes them)."""
     delay_us = F.unix_micros("received_at") - F.unix_micros("sent_at")
-    on_time = _user_rows(chat, bot_author_id).where(delay_us <= F.lit(lateness_seconds * 1_000_000))
-    # Rows arrive in received order, so an on-time row's sent_at is never older than the
-    # newest sent_at seen minus the lateness; one extra day of margin covers clock skew.
-    watermarked = on_time.withWatermark("sent_at", f"{lateness_seconds + 86_400} seconds")
-    unique = watermarked.dropDuplicates(["message_id", "sent_at"])
+    on_time = routed.where(delay_us <= F.lit(lateness_seconds * 1_000_000))
+    # A message counts only if received within the lateness of being sent, and messages
+    # are routed as they are received, so window state older than the newest sent_at
+    # minus the lateness (plus a day of margin for clock skew) can never change again.
     counts = (
-        M.routed(unique, vocab)
+        on_time.withWatermark("sent_at", f"{lateness_seconds + 86_400} seconds")
         .groupBy(F.window("sent_at", "1 hour").alias("w"), "route")
         .agg(F.count("*").alias("messages"))
         .select(F.col("w.start").alias("window_start"), "route", "messages")
@@ -78,7 +89,13 @@ def hourly_route_counts_stream(chat: DataFrame, layout: StreamLayout, lateness:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(batch_path(layout.table("counts"), batch_id))
 
-    return run_available(counts.writeStream.outputMode("update").foreachBatch(write), layout.checkpoint)
+    return run_available(counts.writeStream.outputMode("update").foreachBatch(write), layout.checkpoint("counts"))
+
+
+def routed_stream(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """The routed messages written by ``route_stream``, read as a stream."""
+    schema = spark.read.parquet(layout.table("routes")).schema
+    return spark.readStream.schema(schema).parquet(layout.table("routes"))
 
 
 def hourly_counts_so_far(spark: SparkSession, layout: StreamLayout) -> DataFrame:
