@@ -14,10 +14,17 @@ log = logging.getLogger(__name__)
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "metalstream") -> SparkSession:
-    """A local session with UTC time, adaptive execution and no web UI."""
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "metalstream",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with UTC time, adaptive execution and no web UI.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` (a static setting) when given.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
@@ -41,15 +48,11 @@ def work_root(spark: SparkSession) -> str:
     tables and stream state go below it. Only when the setting is absent (local tests and
     tools) is a fresh local folder created and recorded in the session.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="metalstream-")
         log.warning("%s is unset; using local folder %s", CHECKPOINT_CONF, root)
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

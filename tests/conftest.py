@@ -1,16 +1,14 @@
 import os
-import tempfile
 
 import pytest
 
-from metalstream.session import local_session
+from metalstream.session import local_session, work_root
 
 
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores="*", shuffle_partitions=8, app="metalstream-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="metalstream-tests-"))
+    work_root(s)
     yield s
 
 
