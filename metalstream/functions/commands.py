@@ -36,8 +36,8 @@ ROUTES = (
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The command words. The original bot used Korean words (안녕, 헤이골드, 헤이실버,
-    헤이카프카, 연도별최대); these defaults are their English stand-ins."""
+    """The command words, a parameter of every routing job. Korean deployments use
+    hello=안녕, gold=헤이골드, silver=헤이실버, topic=헤이카프카 and yearly_max=연도별최대."""
 
     ping: str = "ping"
     hello: str = "hello"

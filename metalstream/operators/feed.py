@@ -162,3 +162,30 @@ def report_prices(accepted: DataFrame, metals: DataFrame) -> DataFrame:
     settings = F.broadcast(metals.select("material", "report_position"))
     price = F.when(F.col("report_position") == 1, F.col("value1")).when(F.col("report_position") == 2, F.col("value2"))
     return accepted.join(settings, "material").select("material", "price_date", price.alias("price"))
+
+
+def retry_plan(responses: DataFrame, materials: Sequence[str] | None = ("GOLD", "SILVER")) -> DataFrame:
+    """Requests whose newest response failed, with why: ``http_error`` (status other than
+    200, including 0 for no response), ``no_body`` or ``bad_envelope``. One grouped
+    ``max_by`` picks the newest response, so heavily re-fetched days cost nothing extra."""
+    newest = F.max_by(F.struct("response_id", "fetched_at", "http_status", "body"), F.struct("fetched_at", "response_id"))
+    last = (
+        select_materials(responses, materials)
+        .groupBy("material", "request_date")
+        .agg(newest.alias("n"), F.count("*").alias("attempts"))
+        .select("material", "request_date", "attempts", "n.*")
+    )
+    failure = (
+        F.when(F.col("http_status") != 200, F.lit("http_error"))
+        .when(F.col("body").isNull(), F.lit("no_body"))
+        .when(FF.envelope_rows(F.col("body")).isNull(), F.lit("bad_envelope"))
+    )
+    return last.withColumn("failure", failure).where(F.col("failure").isNotNull()).select(
+        "material",
+        "request_date",
+        F.date_format("request_date", "yyyyMMdd").alias("date_key"),
+        "attempts",
+        F.col("http_status").alias("last_status"),
+        F.col("fetched_at").alias("last_fetched_at"),
+        "failure",
+    )

@@ -114,6 +114,21 @@ SELECT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_day, http_status, co
 FROM feed_responses GROUP BY 1, 2
 """
 
+FEED_FETCH_RETRY_PLAN_SQL = """
+WITH n AS (
+  SELECT material, request_date, count(*) AS attempts,
+         arg_max_null(http_status, (fetched_at, response_id)) AS last_status,
+         max(fetched_at) AS last_fetched_at,
+         arg_max_null(body, (fetched_at, response_id)) AS body
+  FROM feed_responses WHERE material IN ('GOLD', 'SILVER') GROUP BY 1, 2),
+c AS (SELECT *, CASE WHEN last_status <> 200 THEN 'http_error'
+                     WHEN body IS NULL THEN 'no_body'
+                     WHEN NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body, '$.dataset.data') = 'ARRAY' END, false)
+                       THEN 'bad_envelope' END AS failure FROM n)
+SELECT material, request_date, strftime(request_date, '%Y%m%d') AS date_key, attempts, last_status, last_fetched_at, failure
+FROM c WHERE failure IS NOT NULL
+"""
+
 _RUN_DATE_SQL = """
 run AS (SELECT max(request_date) AS run_date FROM feed_responses
         WHERE material IN ('GOLD', 'SILVER') AND isodow(request_date) <= 5)"""
@@ -243,6 +258,11 @@ def feed_latest_responses(spark: SparkSession, root: str) -> DataFrame:
     return OF.latest_responses(_responses(spark, root))
 
 
+def feed_fetch_retry_plan(spark: SparkSession, root: str, materials: Sequence[str] = DEFAULT_MATERIALS) -> DataFrame:
+    """Material-days whose newest saved response failed, to be fetched again."""
+    return OF.retry_plan(_responses(spark, root), materials)
+
+
 def feed_fetch_status_daily(spark: SparkSession, root: str) -> DataFrame:
     """Responses per UTC fetch day and HTTP status."""
     return OF.fetch_status_daily(_responses(spark, root))
