@@ -1,11 +1,13 @@
 """Streaming message routing and hourly route counts.
 
-Routing: each micro-batch reduces its rows to the earliest received copy of every user
-message (deterministic, whatever order rows arrive in), drops message ids that earlier
-batches already wrote, routes the rest and writes them, with the payloads to publish, into
-folders named by batch id. The already-written ids are read from earlier batch folders
-only (partition pruning on ``batch_id``), so a replayed batch gives the same rows and
-overwrites its own folder: across stops and restarts every message is written once.
+Routing: a streaming aggregate keyed by message id keeps, in the checkpointed state
+store, the earliest received copy of every user message seen so far (deterministic
+whatever order rows arrive in within a batch). Each micro-batch routes and writes only the
+ids it is the first to see, with the payloads to publish, into folders named by batch id;
+a replayed batch recomputes the same rows from the same state and overwrites its own
+folder, so across stops and restarts every message is written once. The state holds one
+entry per message id, partitioned over the shuffle partitions; use the RocksDB state store
+provider for long histories.
 
 Hourly counts: a second streaming query reads the routed messages as they are written,
 keeps only messages received within ``lateness`` of being sent, and counts them per UTC
@@ -39,32 +41,30 @@ class StreamLayout:
         return f"{self.root}/_checkpoint/{name}"
 
 
-def _written_ids(spark: SparkSession, routes_root: str, before_batch: int) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(routes_root)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return None
-    return spark.read.parquet(routes_root).where(F.col("batch_id") < before_batch).select("message_id")
-
-
 def route_stream(chat: DataFrame, layout: StreamLayout, vocab: Vocabulary = Vocabulary(), bot_author_id: int = M.BOT_AUTHOR_ID):
     """Route each new user message once and stage its publish payload; runs to the end of
     the available input (call again to resume)."""
     users = chat.where(F.col("edited_at").isNull() & ~F.col("author_id").eqNullSafe(F.lit(bot_author_id)))
-    routes_root = layout.table("routes")
+    cols = [c for c in M.MESSAGE_COLUMNS if c != "message_id"]
+    # Per message id the state keeps the earliest received copy seen so far and the
+    # timestamps of the first and the latest micro-batch that touched the id; in streaming
+    # current_timestamp() is the batch's own, replay-stable timestamp.
+    stamped = users.withColumn("_batch_ts", F.current_timestamp())
+    seen = stamped.groupBy("message_id").agg(
+        F.min_by(F.struct(*cols), M.earliest_order()).alias("m"),
+        F.min("_batch_ts").alias("first_batch"),
+        F.max("_batch_ts").alias("this_batch"),
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = M.original_messages(batch)
-        seen = _written_ids(spark, routes_root, batch_id)
-        if seen is not None:
-            fresh = fresh.join(seen, "message_id", "left_anti")
-        path = batch_path(routes_root, batch_id)
+        fresh = batch.where(F.col("first_batch") == F.col("this_batch")).select("message_id", "m.*")
+        path = batch_path(layout.table("routes"), batch_id)
         M.routed(fresh, vocab).select(*_ROUTED).write.mode("overwrite").parquet(path)
         saved = spark.read.parquet(path)
         M.publish_payloads(saved).write.mode("overwrite").parquet(batch_path(layout.table("outbox"), batch_id))
 
-    return run_available(users.writeStream.foreachBatch(write), layout.checkpoint("routes"))
+    return run_available(seen.writeStream.outputMode("update").foreachBatch(write), layout.checkpoint("routes"))
 
 
 def routes_so_far(spark: SparkSession, layout: StreamLayout) -> DataFrame:
