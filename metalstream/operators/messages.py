@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from metalstream.functions.calendar import seconds_between, utc_date, utc_month
 from metalstream.functions.commands import Vocabulary, command_of, option_of, route_of
-from metalstream.operators.sequences import sessions
+from metalstream.operators.sequences import nearest_rank, sessions
 
 BOT_AUTHOR_ID = 900000000000000001
 
@@ -138,14 +138,19 @@ def author_sessions(messages: DataFrame, gap_minutes: float = 30.0, block_second
 
 
 def delivery_delay_daily(chat: DataFrame, late_seconds: float = 60.0) -> DataFrame:
-    """Daily delivery delay: nearest-rank p50/p95 (``percentile_disc``), max and late count."""
-    msgs = original_messages(chat).select("sent_at", seconds_between("received_at", "sent_at").alias("delay"))
-    return msgs.groupBy(utc_date("sent_at").alias("day")).agg(
-        F.count("*").alias("messages"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("p50_s"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY delay)").alias("p95_s"),
-        F.max("delay").alias("max_s"),
-        F.count(F.when(F.col("delay") > late_seconds, 1)).alias("late"),
+    """Daily delivery delay: exact nearest-rank p50/p95, max and the late count.
+
+    The percentiles come from a range-partitioned rank (``sequences.nearest_rank``), so a
+    day holding a large share of all messages is still spread over many tasks."""
+    msgs = original_messages(chat).select(
+        utc_date("sent_at").alias("day"), "message_id", seconds_between("received_at", "sent_at").alias("delay")
+    )
+    totals = msgs.groupBy("day").agg(
+        F.count("*").alias("messages"), F.max("delay").alias("max_s"), F.count(F.when(F.col("delay") > late_seconds, 1)).alias("late")
+    )
+    pct = nearest_rank(msgs, "day", "delay", "message_id", [0.5, 0.95])
+    return totals.join(pct.drop("n"), "day").select(
+        "day", "messages", F.col("p50").alias("p50_s"), F.col("p95").alias("p95_s"), "max_s", "late"
     )
 
 
