@@ -131,9 +131,9 @@ def report_requests_monthly(routed_messages: DataFrame) -> DataFrame:
     )
 
 
-def author_sessions(messages: DataFrame, gap_minutes: float = 30.0, block_seconds: int = 86_400) -> DataFrame:
+def author_sessions(messages: DataFrame, gap_minutes: float = 30.0, partitions: int | None = None) -> DataFrame:
     """Sessions per author split by idle gaps longer than ``gap_minutes``; skew-safe."""
-    s = sessions(messages.select("author_id", "sent_at", "message_id"), ["author_id"], "sent_at", ["message_id"], gap_minutes * 60, block_seconds)
+    s = sessions(messages.select("author_id", "sent_at", "message_id"), ["author_id"], "sent_at", ["message_id"], gap_minutes * 60, partitions)
     return s.groupBy("author_id", "session_start").agg(F.max("sent_at").alias("session_end"), F.count("*").alias("messages"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from metalstream.functions.calendar import utc_hour_start
 from metalstream.functions.text import line_count, utf8_text
-from metalstream.operators.sequences import number_block, sessions, time_block, with_previous, with_running_max
+from metalstream.operators.sequences import number_block, sessions, with_previous, with_range_block, with_running_max
 
 OFFSET_BLOCK = 1_000_000
 TP = ["topic", "partition"]
@@ -145,10 +145,10 @@ def latest_per_key(records: DataFrame) -> DataFrame:
     )
 
 
-def drain_history(commits: DataFrame, gap_minutes: float = 10.0, block_seconds: int = 86_400) -> DataFrame:
+def drain_history(commits: DataFrame, gap_minutes: float = 10.0) -> DataFrame:
     """Drains of each group: maximal runs of commits at most ``gap_minutes`` apart."""
     c = commits.distinct()
-    s = sessions(c, ["group_id"], "committed_at", ["topic", "partition", "committed_offset"], gap_minutes * 60, block_seconds)
+    s = sessions(c, ["group_id"], "committed_at", ["topic", "partition", "committed_offset"], gap_minutes * 60)
     return s.groupBy("group_id", F.col("session_start").alias("drain_start")).agg(
         F.max("committed_at").alias("drain_end"),
         F.count("*").alias("commits"),
@@ -169,10 +169,13 @@ def invalid_value_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def offset_resets(commits: DataFrame, block_seconds: int = 86_400) -> DataFrame:
+def offset_resets(commits: DataFrame) -> DataFrame:
     keys = ["group_id", *TP]
-    c = commits.select(*keys, "committed_at", "committed_offset").distinct()
-    prev = with_previous(c, keys, ["committed_at", "committed_offset"], ["committed_offset"], time_block("committed_at", block_seconds))
+    order = ["committed_at", "committed_offset"]
+    c = commits.select(*keys, *order).distinct()
+    n = int(commits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocked = with_range_block(c, keys, order, n, "_blk_r")
+    prev = with_previous(blocked, keys, order, ["committed_offset"], F.col("_blk_r")).drop("_blk_r")
     return prev.where(F.col("committed_offset") < F.col("prev_committed_offset")).select(
         *keys,
         "committed_at",

@@ -52,7 +52,7 @@ def test_bot_messages_and_copies_dropped(spark):
 def test_sessions_match_brute_force(spark, sf001):
     msgs = M.user_messages(spark.read.parquet(f"{sf001}/chat_messages.parquet"))
     got = sorted((r.author_id, r.session_start, r.session_end, r.messages)
-                 for r in M.author_sessions(msgs, 30, block_seconds=3600).collect())
+                 for r in M.author_sessions(msgs, 30, partitions=13).collect())
     rows = sorted((r.author_id, r.sent_at, r.message_id) for r in msgs.collect())
     want, cur = [], None
     for a, t, _ in rows:
