@@ -12,6 +12,7 @@ from metalstream.functions.commands import Vocabulary
 from metalstream.operators.prices import PRICE_TABLES
 from metalstream.session import run_folder
 from metalstream.sources.tables import read_stream
+from metalstream.sources.topic import ParquetTopic
 from metalstream.sources.versioned import VersionedTable
 from metalstream.streaming import archive as A
 from metalstream.streaming import feeds as SF
@@ -53,9 +54,12 @@ def feed_response_stream(spark: SparkSession, root: str, materials: Sequence[str
 
 
 def message_route_stream(spark: SparkSession, root: str, vocab: Vocabulary = Vocabulary()) -> DataFrame:
-    """Route chat messages as they stream in, once per message id."""
+    """Route chat messages as they stream in, once per message id, publishing payloads
+    to a topic log under the work folder."""
     layout = SM.StreamLayout(run_folder(spark, "message_route_stream"))
-    SM.route_stream(read_stream(spark, root, "chat_messages"), layout, vocab)
+    topic = ParquetTopic(spark, layout.table("topic"), "chat_payloads")
+    SM.route_stream(read_stream(spark, root, "chat_messages"), layout, vocab,
+                    publish=lambda payloads: topic.append(payloads, order="message_id"))
     return SM.routes_so_far(spark, layout)
 
 

@@ -18,6 +18,7 @@ window is the one from its latest batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +42,22 @@ class StreamLayout:
         return f"{self.root}/_checkpoint/{name}"
 
 
-def route_stream(chat: DataFrame, layout: StreamLayout, vocab: Vocabulary = Vocabulary(), bot_author_id: int = M.BOT_AUTHOR_ID):
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def route_stream(chat: DataFrame, layout: StreamLayout, vocab: Vocabulary = Vocabulary(), bot_author_id: int = M.BOT_AUTHOR_ID,
+                 publish: Callable[[DataFrame], object] | None = None):
     """Route each new user message once and stage its publish payload; runs to the end of
-    the available input (call again to resume)."""
+    the available input (call again to resume).
+
+    ``publish`` (for example ``ParquetTopic(...).append`` or ``KafkaTopic(...).append``
+    with ``order`` bound) receives each batch's staged payloads after they are written; a
+    marker per batch keeps a replayed batch from publishing again, so a record is
+    published twice only if a crash falls between publishing and the marker
+    (at-least-once, like any Kafka producer)."""
     users = chat.where(F.col("edited_at").isNull() & ~F.col("author_id").eqNullSafe(F.lit(bot_author_id)))
     cols = [c for c in M.MESSAGE_COLUMNS if c != "message_id"]
     # Per message id the state keeps the earliest received copy seen so far and the
@@ -62,7 +76,12 @@ def route_stream(chat: DataFrame, layout: StreamLayout, vocab: Vocabulary = Voca
         path = batch_path(layout.table("routes"), batch_id)
         M.routed(fresh, vocab).select(*_ROUTED).write.mode("overwrite").parquet(path)
         saved = spark.read.parquet(path)
-        M.publish_payloads(saved).write.mode("overwrite").parquet(batch_path(layout.table("outbox"), batch_id))
+        outbox = batch_path(layout.table("outbox"), batch_id)
+        M.publish_payloads(saved).write.mode("overwrite").parquet(outbox)
+        marker = batch_path(layout.table("published"), batch_id)
+        if publish is not None and not _exists(spark, marker):
+            publish(spark.read.parquet(outbox))
+            spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
 
     return run_available(seen.writeStream.outputMode("update").foreachBatch(write), layout.checkpoint("routes"))
 

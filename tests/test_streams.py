@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from metalstream.operators import feed as OF
 from metalstream.operators import messages as M
+from metalstream.sources.topic import ParquetTopic
 from metalstream.sources.versioned import VersionedTable
 from metalstream.streaming import archive as A
 from metalstream.streaming import feeds as SF
@@ -54,13 +55,19 @@ def test_route_stream_writes_each_message_once(spark, sf001, scratch):
     doubled = chat.unionByName(chat.where(F.col("message_id") % 3 == 0))
     _split(doubled, f"{scratch}/in", 3, "received_at")
     layout = SM.StreamLayout(f"{scratch}/out")
-    SM.route_stream(_stream(spark, f"{scratch}/in", chat.schema), layout)
-    SM.route_stream(_stream(spark, f"{scratch}/in", chat.schema), layout)
+    topic = ParquetTopic(spark, f"{scratch}/topic")
+
+    def publish(df):
+        topic.append(df, order="message_id")
+
+    SM.route_stream(_stream(spark, f"{scratch}/in", chat.schema), layout, publish=publish)
+    SM.route_stream(_stream(spark, f"{scratch}/in", chat.schema), layout, publish=publish)
     got = sorted(tuple(r) for r in SM.routes_so_far(spark, layout).collect())
     want = sorted(tuple(r) for r in M.message_routes(chat).collect())
     assert got == want
     pub = spark.read.parquet(layout.table("outbox"))
     assert pub.count() == sum(1 for r in want if r[-1] == "publish")
+    assert topic.read().count() == pub.count()
 
 
 def test_streaming_yearly_max_equals_batch(spark, sf001, scratch):
