@@ -3,6 +3,7 @@ streams the whole table through and returns what the job wrote."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from metalstream.streaming import feeds as SF
 from metalstream.streaming import messages as SM
 from metalstream.streaming import prices as SP
 
+log = logging.getLogger(__name__)
+
 ROUTE_COUNTS_HOURLY_STREAM_SQL = """
 WITH m AS (
   SELECT message_id, arg_min_null(content, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS content, arg_min_null(sent_at, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS sent_at,
@@ -92,6 +95,9 @@ def topic_archive_drain(spark: SparkSession, root: str, topic: str = "chat_paylo
     layout = A.ArchiveLayout(run_folder(spark, "topic_archive_drain"))
     records = read_stream(spark, root, "topic_records").where(F.col("topic") == topic)
     A.archive_topic(records, layout, stamp=A.drain_stamp())
+    counts = A.archived_value_counts(spark, layout).first()
+    log.info("drain of %s: %s records, %s null and %s invalid values left out",
+             topic, counts["records"], counts["null_values"], counts["invalid_values"])
     return A.read_archive(spark, layout).select("line", "drain_ts")
 
 

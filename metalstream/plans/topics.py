@@ -197,5 +197,15 @@ def approx_distinct_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_drain_resume(spark: SparkSession, root: str, group: str = "archiver") -> DataFrame:
-    """Records the next drain of ``group`` will archive, from its committed positions."""
-    return T.records_to_archive(_records(spark, root), _commits(spark, root), group)
+    """Resume ``group`` from its committed positions: list the records the drain archives,
+    archive them under the work folder and commit the new positions after the lines are
+    written. Returns the listed records."""
+    from metalstream.session import run_folder
+    from metalstream.streaming.archive import drain_from_commits
+
+    folder = run_folder(spark, "archive_drain_resume")
+    pending = T.records_to_archive(_records(spark, root), _commits(spark, root), group)
+    pending.write.parquet(f"{folder}/pending")
+    listed = spark.read.parquet(f"{folder}/pending")
+    drain_from_commits(spark, listed, f"{folder}/archive", f"{folder}/commits", group)
+    return listed

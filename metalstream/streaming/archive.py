@@ -116,3 +116,42 @@ def committed_positions(spark: SparkSession, layout: ArchiveLayout) -> DataFrame
 def archived_value_counts(spark: SparkSession, layout: ArchiveLayout) -> DataFrame:
     c = spark.read.parquet(layout.counts)
     return c.agg(*[F.sum(x).cast("bigint").alias(x) for x in ("records", "null_values", "invalid_values")])
+
+
+def drain_from_commits(
+    spark: SparkSession,
+    pending: DataFrame,
+    archive_root: str,
+    commit_log: str,
+    group: str,
+    stamp: str | None = None,
+) -> dict:
+    """Archive ``pending`` records (``topic, partition, offset, timestamp, text`` as listed
+    by ``operators.topics.records_to_archive``) as one drain, then append the group's new
+    positions to ``commit_log`` (a Parquet folder with the consumer-commit schema).
+
+    Positions are committed only after the lines are written: the text write is one Spark
+    job whose files appear at job commit, so a failed drain leaves neither lines nor
+    commits and the next drain reads the same records again. Returns the counts.
+    """
+    stamp = stamp or drain_stamp()
+    pending = pending.persist()
+    try:
+        if pending.isEmpty():
+            return {"records": 0, "lines": 0, "skipped_values": 0}
+        valid = pending.where(F.col("text").isNotNull())
+        valid.select(F.explode(lines(F.col("text"))).alias("line")).write.mode("overwrite").text(f"{archive_root}/drain_ts={stamp}")
+        commits = pending.groupBy("topic", "partition").agg(
+            (F.max("offset") + 1).alias("committed_offset"), F.max_by("timestamp", "offset").alias("metadata_ts")
+        )
+        commits.select(
+            F.lit(group).alias("group_id"), "topic", "partition", "committed_offset", "metadata_ts",
+            F.current_timestamp().alias("committed_at"),
+        ).write.mode("append").parquet(commit_log)
+        counts = pending.agg(
+            F.count("*").alias("records"), F.count(F.when(F.col("text").isNull(), 1)).alias("skipped_values")
+        ).first()
+        return {"records": counts["records"], "skipped_values": counts["skipped_values"],
+                "lines": spark.read.text(f"{archive_root}/drain_ts={stamp}").count()}
+    finally:
+        pending.unpersist()

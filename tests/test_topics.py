@@ -41,3 +41,19 @@ def test_parquet_topic_appends_by_key(spark, scratch):
     for r in log.groupBy("partition").agg(F.count("*").alias("n"), F.min("offset").alias("lo"), F.max("offset").alias("hi"),
                                            F.count_distinct("offset").alias("d")).collect():
         assert (r.lo, r.hi, r.d) == (0, r.n - 1, r.n)
+
+
+def test_resumed_drain_commits_after_archiving(spark, sf001, scratch):
+    from metalstream.streaming.archive import drain_from_commits
+
+    recs = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    commits = spark.read.parquet(f"{sf001}/consumer_commits.parquet")
+    pending = T.records_to_archive(recs, commits, "archiver")
+    out = drain_from_commits(spark, pending, f"{scratch}/archive", f"{scratch}/commits", "archiver", "20240101T000000Z")
+    valid = pending.where(F.col("text").isNotNull())
+    assert out["records"] == pending.count()
+    assert out["lines"] == valid.select(F.explode(F.split("text", "\n", -1))).count()
+    new_commits = spark.read.parquet(f"{scratch}/commits")
+    # after committing, nothing is left to archive
+    again = T.records_to_archive(recs, commits.unionByName(new_commits), "archiver")
+    assert again.count() == 0
