@@ -21,8 +21,13 @@ TP = ["topic", "partition"]
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only after counting it under ``max_rows``; otherwise leave the
-    join strategy to the planner (a shuffle join)."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    join strategy to the planner (a shuffle join). The counted result is kept in memory so
+    the join does not compute it again."""
+    kept = df.persist()
+    if kept.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
 
 
 def positions(records: DataFrame) -> DataFrame:
