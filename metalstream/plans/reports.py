@@ -35,13 +35,21 @@ FROM rows GROUP BY 1, 2 ORDER BY 1, 2 DESC NULLS LAST
 """
 
 
-def _view_report(spark: SparkSession, root: str, material: str) -> DataFrame:
+def report_from_table(spark: SparkSession, table: DataFrame, material: str) -> DataFrame:
+    """Yearly report of ``material`` over any DataFrame with its warehouse columns (a
+    Parquet table, or a parallel JDBC read such as ``JdbcWarehouse.read(table, "date")``),
+    exposed to SQL as view ``<material>_data``."""
     spec = next(s for s in PRICE_TABLES if s.material == material)
     view = f"{material.lower()}_data"
-    read_table(spark, root, spec.table).createOrReplaceTempView(view)
+    table.createOrReplaceTempView(view)
     return spark.sql(reports.yearly_max_sql(view, spec.report_column))
 
 
+def _view_report(spark: SparkSession, root: str, material: str) -> DataFrame:
+    spec = next(s for s in PRICE_TABLES if s.material == material)
+    return report_from_table(spark, read_table(spark, root, spec.table), material)
+
+
 def gold_yearly_max(spark: SparkSession, root: str) -> DataFrame:
     """Highest gold afternoon price per year, newest first; served from view ``gold_data``."""
     return _view_report(spark, root, "GOLD")

@@ -61,6 +61,8 @@ class JdbcWarehouse:
         for k, v in self.properties.items():
             reader = reader.option(k, v)
         if partition_column is not None:
+            if lower is None or upper is None:
+                lower, upper = self.bounds(table, partition_column)
             reader = (
                 reader.option("partitionColumn", partition_column)
                 .option("lowerBound", str(lower))
@@ -68,3 +70,12 @@ class JdbcWarehouse:
                 .option("numPartitions", str(num_partitions or 8))
             )
         return reader.load()
+
+    def bounds(self, table: str, column: str) -> tuple:
+        """Smallest and largest value of ``column``, computed by the database."""
+        query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
+        reader = self.spark.read.format("jdbc").option("url", self.url).option("dbtable", query)
+        for k, v in self.properties.items():
+            reader = reader.option(k, v)
+        row = reader.load().first()
+        return row["lo"], row["hi"]
