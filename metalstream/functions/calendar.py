@@ -45,12 +45,6 @@ def month_text(d: Column | str) -> Column:
     return F.substring(date_text(d), 1, 7)
 
 
-def is_weekday(d: Column | str) -> Column:
-    """Monday to Friday. ``weekday`` counts Monday as 0."""
-    c = F.col(d) if isinstance(d, str) else d
-    return F.weekday(c) < 5
-
-
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Fractional seconds from ``earlier`` to ``later``."""
     a = F.col(later) if isinstance(later, str) else later

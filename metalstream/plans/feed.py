@@ -331,15 +331,6 @@ def price_feed_catchup(spark: SparkSession, root: str, start: dt.date | None = N
     return catchup_requests(requests, responses, materials)
 
 
-def daily_run_rows(responses: DataFrame, run_date: dt.date, materials: Sequence[str] = DEFAULT_MATERIALS) -> DataFrame:
-    """Outcomes of each material's newest response for ``run_date`` (none at weekends)."""
-    if run_date.weekday() >= 5:
-        return OF.feed_outcomes(responses.where(F.lit(False)), materials)
-    day = OF.select_materials(responses, materials).where(F.col("request_date") == F.lit(run_date))
-    newest = day.groupBy("material").agg(F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"))
-    return OF.feed_outcomes(day.join(newest, ["material", "response_id"], "left_semi"), materials)
-
-
 def run_daily_feed(spark: SparkSession, responses: DataFrame, run_date: dt.date, warehouse: ParquetWarehouse,
                    staging: str, materials: Sequence[str] = DEFAULT_MATERIALS) -> DataFrame:
     """The scheduled weekday run: load ``run_date`` from its newest saved responses."""
