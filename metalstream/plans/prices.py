@@ -4,7 +4,6 @@ silver_prices.usd)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metalstream.operators import prices as P
 from metalstream.sources.tables import read_table
