@@ -1,7 +1,8 @@
 """Fetching the daily price feed on executors.
 
-Requests are spread over ``parallelism`` tasks (the concurrency limit against the
-service) and each task fetches its rows one by one with a timeout. The fetch function is
+Requests are spread over ``parallelism`` tasks, and each task keeps a bounded number of
+requests in flight (``concurrency``), each with a timeout; the product of the two is the
+concurrency limit against the service. The fetch function is
 a parameter: the default speaks HTTP(S) through ``urllib`` (which also opens ``file:``
 URLs), and tests or replays pass their own. The API key is added inside the task and is
 never written to a column or an error message.
@@ -13,6 +14,7 @@ import datetime as dt
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -51,26 +53,31 @@ def fetch_feed(
     api_key: str = "",
     fetcher: Fetcher = http_fetch,
     parallelism: int = 4,
+    concurrency: int = 4,
     timeout: float = 30.0,
 ) -> DataFrame:
     """Fetch every ``material, request_date, date_key`` row; one response row each.
 
-    Fetching is a side effect: save the result (``df.write``) before using it twice, or
-    every action fetches again.
+    Requests are spread over ``parallelism`` tasks and each task keeps at most
+    ``concurrency`` requests in flight, so the service sees at most
+    ``parallelism * concurrency`` concurrent requests. Fetching is a side effect: save the
+    result (``df.write``) before using it twice, or every action fetches again.
     """
 
+    def one(material, request_date, date_key):
+        url = url_template.format(material=material, date_key=date_key, api_key=api_key)
+        try:
+            status, body = fetcher(url, timeout)
+            error = None
+        except Exception as e:  # keep the key out of the message
+            status, body, error = 0, None, type(e).__name__
+        return (material, request_date, date_key, dt.datetime.now(dt.timezone.utc), status, body, error)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for material, request_date, date_key in zip(pdf["material"], pdf["request_date"], pdf["date_key"]):
-                url = url_template.format(material=material, date_key=date_key, api_key=api_key)
-                try:
-                    status, body = fetcher(url, timeout)
-                    error = None
-                except Exception as e:  # keep the key out of the message
-                    status, body, error = 0, None, type(e).__name__
-                out.append((material, request_date, date_key, dt.datetime.now(dt.timezone.utc), status, body, error))
-            yield pd.DataFrame(out, columns=["material", "request_date", "date_key", "fetched_at", "http_status", "body", "error"])
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for pdf in batches:
+                out = list(pool.map(one, pdf["material"], pdf["request_date"], pdf["date_key"]))
+                yield pd.DataFrame(out, columns=["material", "request_date", "date_key", "fetched_at", "http_status", "body", "error"])
 
     return requests.select("material", "request_date", "date_key").repartition(parallelism).mapInPandas(run, FETCH_SCHEMA).withColumn(
         "response_id", F.xxhash64("material", "request_date", "fetched_at")

@@ -103,3 +103,25 @@ def test_daily_run_weekend_is_empty(spark, sf001, scratch):
     responses = spark.read.parquet(f"{sf001}/feed_responses.parquet")
     wh = ParquetWarehouse(spark, f"{scratch}/wh")
     assert PF.run_daily_feed(spark, responses, dt.date(2023, 1, 7), wh, f"{scratch}/s").count() == 0
+
+
+def test_fetch_runs_on_executors_and_keeps_the_key_out(spark):
+    from metalstream.sources.feed_http import fetch_feed
+
+    requests = spark.createDataFrame(
+        [("GOLD", dt.date(2023, 1, d), f"202301{d:02d}") for d in range(2, 28)], "material string, request_date date, date_key string"
+    )
+
+    def fake(url, timeout):
+        # A made-up service: answers with the requested day, times out for the 13th.
+        if url.endswith("20230113"):
+            raise TimeoutError("slow " + url)
+        return 200, '{"dataset":{"data":[["%s",1,2]]}}' % url.rsplit("=", 1)[-1]
+
+    out = fetch_feed(requests, url_template="svc?key={api_key}&d={date_key}", api_key="SECRET", fetcher=fake,
+                     parallelism=3, concurrency=2).collect()
+    assert len(out) == 26
+    bad = [r for r in out if r.date_key == "20230113"]
+    assert bad[0].http_status == 0 and bad[0].error == "TimeoutError"
+    assert all(r.http_status == 200 and r.body.startswith('{"dataset"') for r in out if r.date_key != "20230113")
+    assert not any("SECRET" in str(v) for r in out for v in r)
