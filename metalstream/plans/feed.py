@@ -188,6 +188,18 @@ def request_calendar(metals: DataFrame, start: dt.date, end: dt.date, materials:
     )
 
 
+FEED_COVERAGE_MONTHLY_SQL = FEED_OUTCOMES_SQL + """
+, bounds AS (SELECT material, min(request_date) AS lo, max(request_date) AS hi FROM feed_responses
+             WHERE material IN ('GOLD', 'SILVER') GROUP BY 1),
+days AS (SELECT material, CAST(d AS DATE) AS day FROM bounds, unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS t(d)
+         WHERE isodow(d) <= 5),
+priced AS (SELECT DISTINCT material, price_date AS day FROM outcomes WHERE outcome = 'accepted' AND material IN ('GOLD', 'SILVER'))
+SELECT d.material, strftime(d.day, '%Y-%m') AS month, count(*) AS weekdays, count(p.day) AS priced_weekdays,
+       count(p.day) / count(*) AS coverage
+FROM days d LEFT JOIN priced p ON p.material = d.material AND p.day = d.day GROUP BY 1, 2
+"""
+
+
 def _feed_span(responses: DataFrame, materials: Sequence[str]) -> tuple[dt.date, dt.date]:
     row = OF.select_materials(responses, materials).agg(F.min("request_date"), F.max("request_date")).first()
     return row[0], row[1]
@@ -320,6 +332,25 @@ def catchup_requests(requests: DataFrame, responses: DataFrame, materials: Seque
     )
 
 
+def feed_coverage_monthly(spark: SparkSession, root: str, materials: Sequence[str] = DEFAULT_MATERIALS) -> DataFrame:
+    """Per material and month: Monday-to-Friday days between the material's first and last
+    requested day, how many carry an accepted price dated that day, and the share."""
+    responses = OF.select_materials(_responses(spark, root), materials)
+    bounds = responses.groupBy("material").agg(F.min("request_date").alias("lo"), F.max("request_date").alias("hi"))
+    days = bounds.select("material", F.explode(F.sequence("lo", "hi")).alias("day")).where(F.weekday("day") < 5)
+    priced = (
+        OF.accepted_rows(OF.feed_outcomes(responses, materials))
+        .select("material", F.col("price_date").alias("day"), F.lit(True).alias("priced"))
+        .distinct()
+    )
+    return (
+        days.join(priced, ["material", "day"], "left")
+        .groupBy("material", F.date_format("day", "yyyy-MM").alias("month"))
+        .agg(F.count("*").alias("weekdays"), F.count("priced").alias("priced_weekdays"))
+        .withColumn("coverage", F.col("priced_weekdays") / F.col("weekdays"))
+    )
+
+
 def price_feed_catchup(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None,
                        materials: Sequence[str] = DEFAULT_MATERIALS) -> DataFrame:
     """Weekday requests in range still lacking an accepted price for their day."""
