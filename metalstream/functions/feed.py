@@ -1,10 +1,10 @@
 """Expressions that parse saved price-feed responses.
 
-A good body is ``{"dataset": {..., "data": [[date, v1, v2, ...], ...]}}``. Parsing runs in
-two JVM-side steps: the envelope yields ``dataset.data`` as the raw JSON text of each row,
-then each row is parsed as an array of strings. Keeping rows as text until the second step
-means one malformed element cannot void its neighbours, and JSON numbers and numeric
-strings arrive as the same text, ready for one strict number check.
+A good body is ``{"dataset": {..., "data": [[date, v1, v2, ...], ...]}}``. Bodies are parsed
+JVM-side straight into arrays of value texts; a body with an element that is not an array
+is parsed again in two steps (rows as raw JSON text, then each row), so one malformed
+element cannot void its neighbours. JSON numbers and numeric strings arrive as the same
+text, ready for one strict number check.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from metalstream.functions.numbers import parse_plain_decimal
 
 ENVELOPE = T.StructType([T.StructField("dataset", T.StructType([T.StructField("data", T.ArrayType(T.StringType()))]))])
 ROW = T.ArrayType(T.StringType())
+ROWS_ENVELOPE = T.StructType([T.StructField("dataset", T.StructType([T.StructField("data", T.ArrayType(ROW))]))])
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -35,6 +36,18 @@ def envelope_rows(body: Column) -> Column:
     return F.from_json(body, ENVELOPE, {"mode": "PERMISSIVE"}).getField("dataset").getField("data")
 
 
+def envelope_values(body: Column) -> Column:
+    """``dataset.data`` as an array of rows, each row an array of value texts (null for an
+    element that is not an array); null for a null, non-JSON or data-less body.
+
+    Most bodies hold only well-formed rows and are parsed once, straight into arrays of
+    strings. Only when that fails (a bad envelope, or one element that is not an array) is
+    the body parsed again row by row; the fallback sits in a conditional branch, so Spark
+    evaluates it for those bodies alone."""
+    direct = F.from_json(body, ROWS_ENVELOPE).getField("dataset").getField("data")
+    return F.when(direct.isNotNull(), direct).otherwise(F.transform(envelope_rows(body), row_values))
+
+
 def row_values(row_text: Column) -> Column:
     """The positional values of one row as strings; null when the row is not an array."""
     return F.from_json(row_text, ROW)

@@ -62,17 +62,16 @@ def feed_outcomes(responses: DataFrame, materials: Sequence[str] | None = ("GOLD
     """
     picked = spread(select_materials(responses, materials).select("response_id", "material", "request_date", "fetched_at", "body"))
     parsed = picked.select(
-        "response_id", "material", "request_date", "fetched_at", FF.envelope_rows(F.col("body")).alias("raw")
+        "response_id", "material", "request_date", "fetched_at", FF.envelope_values(F.col("body")).alias("raw")
     )
-    exploded = parsed.select(
+    with_values = parsed.select(
         "response_id",
         "material",
         "request_date",
         "fetched_at",
         F.col("raw").isNotNull().alias("envelope_ok"),
-        F.posexplode_outer("raw").alias("row_index", "row_text"),
+        F.posexplode_outer("raw").alias("row_index", "vals"),
     ).where(~(F.col("envelope_ok") & F.col("row_index").isNull()))
-    with_values = exploded.withColumn("vals", FF.row_values(F.col("row_text")))
     outcome = F.when(~F.col("envelope_ok"), F.lit(FF.BAD_ENVELOPE)).otherwise(FF.row_outcome(F.col("vals")))
     ok = F.col("outcome") == FF.ACCEPTED
     return (
