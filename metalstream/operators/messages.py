@@ -21,31 +21,27 @@ BOT_AUTHOR_ID = 900000000000000001
 MESSAGE_COLUMNS = ["message_id", "channel_id", "author_id", "author", "content", "reply_to_id", "sent_at", "edited_at", "received_at"]
 
 
-def original_messages(chat: DataFrame) -> DataFrame:
-    """One row per message id from the unedited rows: the earliest received copy."""
-    cols = [c for c in MESSAGE_COLUMNS if c != "message_id"]
-    first = F.min_by(F.struct(*cols), earliest_order())
-    return chat.where(F.col("edited_at").isNull()).groupBy("message_id").agg(first.alias("m")).select("message_id", "m.*")
+def earliest_order():
+    """Order for picking the earliest received copy of a message: received_at, then a hash
+    of the whole row, so copies received at the same instant resolve deterministically
+    while only a number, not the row, travels with the ordering."""
+    return F.struct(F.col("received_at"), F.xxhash64(*MESSAGE_COLUMNS).alias("h"))
 
 
-def earliest_order():
-    """Order for picking the earliest received copy of a message: received_at, then the
-    row's own values, so copies received at the same instant resolve deterministically."""
-    return F.struct(
-        F.col("received_at"),
-        F.coalesce("content", F.lit("")).alias("c"),
-        F.coalesce("reply_to_id", F.lit(-1)).alias("r"),
-        F.col("author"),
-        F.col("channel_id"),
-        F.col("author_id"),
-        F.col("sent_at"),
-    )
+def original_messages(chat: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per message id from the unedited rows: the earliest received copy.
+
+    ``columns`` limits the carried columns to what the caller needs; the choice of copy
+    does not depend on it. The reduction is a grouped ``min_by`` with map-side combine."""
+    cols = [c for c in (columns or MESSAGE_COLUMNS) if c != "message_id"]
+    first = F.min_by(F.struct(*cols), earliest_order())
+    return chat.where(F.col("edited_at").isNull()).groupBy("message_id").agg(first.alias("m")).select("message_id", "m.*")
 
 
-def user_messages(chat: DataFrame, bot_author_id: int = BOT_AUTHOR_ID) -> DataFrame:
+def user_messages(chat: DataFrame, bot_author_id: int = BOT_AUTHOR_ID, columns: list[str] | None = None) -> DataFrame:
     """Original messages written by users (the bot's own are dropped)."""
     users = chat.where(~F.col("author_id").eqNullSafe(F.lit(bot_author_id)))
-    return original_messages(users)
+    return original_messages(users, columns)
 
 
 def routed(messages: DataFrame, vocab: Vocabulary = Vocabulary()) -> DataFrame:
@@ -60,7 +56,8 @@ ROUTE_COLUMNS = ["message_id", "author_id", "sent_at", "command", "option", "rou
 
 
 def message_routes(chat: DataFrame, vocab: Vocabulary = Vocabulary(), bot_author_id: int = BOT_AUTHOR_ID) -> DataFrame:
-    return routed(user_messages(chat, bot_author_id), vocab).select(*ROUTE_COLUMNS)
+    msgs = user_messages(chat, bot_author_id, ["author_id", "sent_at", "content"])
+    return routed(msgs, vocab).select(*ROUTE_COLUMNS)
 
 
 def publish_payloads(routes: DataFrame) -> DataFrame:
@@ -142,7 +139,7 @@ def delivery_delay_daily(chat: DataFrame, late_seconds: float = 60.0) -> DataFra
 
     The percentiles come from a range-partitioned rank (``sequences.nearest_rank``), so a
     day holding a large share of all messages is still spread over many tasks."""
-    msgs = original_messages(chat).select(
+    msgs = original_messages(chat, ["sent_at", "received_at"]).select(
         utc_date("sent_at").alias("day"), "message_id", seconds_between("received_at", "sent_at").alias("delay")
     )
     totals = msgs.groupBy("day").agg(

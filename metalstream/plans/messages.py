@@ -163,7 +163,7 @@ def route_counts_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def top_authors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` most active users."""
-    return M.top_authors(M.user_messages(_chat(spark, root)), k)
+    return M.top_authors(M.user_messages(_chat(spark, root), columns=["author_id", "author", "sent_at"]), k)
 
 
 def unknown_commands_top(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -173,12 +173,13 @@ def unknown_commands_top(spark: SparkSession, root: str, k: int = 20) -> DataFra
 
 def report_requests_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Yearly-report requests per month, channel and report."""
-    return M.report_requests_monthly(M.routed(M.user_messages(_chat(spark, root))))
+    msgs = M.user_messages(_chat(spark, root), columns=["channel_id", "author_id", "sent_at", "content"])
+    return M.report_requests_monthly(M.routed(msgs))
 
 
 def author_sessions(spark: SparkSession, root: str, gap_minutes: float = 30.0) -> DataFrame:
     """User sessions split by idle gaps."""
-    return M.author_sessions(M.user_messages(_chat(spark, root)), gap_minutes)
+    return M.author_sessions(M.user_messages(_chat(spark, root), columns=["author_id", "sent_at"]), gap_minutes)
 
 
 def delivery_delay_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -188,18 +189,18 @@ def delivery_delay_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_authors_daily(spark: SparkSession, root: str) -> DataFrame:
     """Messages and approximate distinct users per day."""
-    return M.approx_distinct_authors_daily(M.user_messages(_chat(spark, root)))
+    return M.approx_distinct_authors_daily(M.user_messages(_chat(spark, root), columns=["author_id", "sent_at"]))
 
 
 def reply_thread_roots(spark: SparkSession, root: str) -> DataFrame:
     """Root and depth of every message's reply chain."""
-    nodes = M.original_messages(_chat(spark, root)).select("message_id", F.col("reply_to_id").alias("parent_id"))
+    nodes = M.original_messages(_chat(spark, root), ["reply_to_id"]).select("message_id", F.col("reply_to_id").alias("parent_id"))
     return G.thread_roots(nodes)
 
 
 def author_reply_components(spark: SparkSession, root: str) -> DataFrame:
     """Communities of users linked by replies."""
-    msgs = M.user_messages(_chat(spark, root)).select("message_id", "author_id", "reply_to_id")
+    msgs = M.user_messages(_chat(spark, root), columns=["author_id", "reply_to_id"])
     parents = msgs.select(F.col("message_id").alias("reply_to_id"), F.col("author_id").alias("parent_author"))
     edges = (
         msgs.join(parents, "reply_to_id")

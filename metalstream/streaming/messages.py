@@ -59,7 +59,7 @@ def route_stream(chat: DataFrame, layout: StreamLayout, vocab: Vocabulary = Voca
     published twice only if a crash falls between publishing and the marker
     (at-least-once, like any Kafka producer)."""
     users = chat.where(F.col("edited_at").isNull() & ~F.col("author_id").eqNullSafe(F.lit(bot_author_id)))
-    cols = [c for c in M.MESSAGE_COLUMNS if c != "message_id"]
+    cols = ["author_id", "content", "sent_at", "received_at"]
     # Per message id the state keeps the earliest received copy seen so far and the
     # timestamps of the first and the latest micro-batch that touched the id; in streaming
     # current_timestamp() is the batch's own, replay-stable timestamp.
