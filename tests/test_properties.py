@@ -113,3 +113,79 @@ def test_strict_date_matches_python(spark, texts):
         if want is not None and want.year == 0:
             want = None
         assert got[i] == want, repr(t)
+
+
+def feed_py(body):
+    """Outcomes of one body per the validation rules, using Python's json module."""
+    import datetime as dt
+    import json
+
+    try:
+        doc = json.loads(body) if body is not None else None
+    except ValueError:
+        doc = None
+    data = doc.get("dataset", {}).get("data") if isinstance(doc, dict) and isinstance(doc.get("dataset"), dict) else None
+    if not isinstance(data, list):
+        return [(None, "bad_envelope")]
+
+    def number(v):
+        if isinstance(v, bool) or v is None:
+            return None
+        if isinstance(v, (int, float)):
+            return float(v) if math.isfinite(float(v)) else None
+        return number_py(v) if isinstance(v, str) else None
+
+    def date(v):
+        if not isinstance(v, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v):
+            return None
+        try:
+            return dt.date.fromisoformat(v)
+        except ValueError:
+            return None
+
+    out = []
+    for i, row in enumerate(data):
+        if not isinstance(row, list) or len(row) < 3:
+            out.append((i, "short_row"))
+        elif date(row[0]) is None:
+            out.append((i, "bad_date"))
+        elif number(row[1]) is None or number(row[2]) is None:
+            out.append((i, "bad_price"))
+        else:
+            out.append((i, "accepted"))
+    return out
+
+
+value_json = st.one_of(
+    st.sampled_from(['"2023-01-03"', '"2023-02-30"', '"2023"', "2023", '"20230103"', '" 2023-01-03"']),
+    st.floats(allow_nan=False, allow_infinity=False).map(repr),
+    st.integers(-10**6, 10**6).map(str),
+    st.sampled_from(["null", '"NaN"', '"1,234.5"', '"12.50"', '"-3e2"', '"x"', "true", "[1]", '{"a":1}', "1e999"]),
+)
+row_json = st.one_of(
+    st.lists(value_json, max_size=5).map(lambda vs: "[" + ",".join(vs) + "]"),
+    st.lists(value_json, min_size=3, max_size=5).map(lambda vs: '["2024-02-29",' + ",".join(vs[1:]) + "]"),
+    st.sampled_from(['"row"', "7", "null"]),
+)
+body_json = st.one_of(
+    st.lists(row_json, max_size=4).map(lambda rows: '{"dataset":{"dataset_code":"X","data":[' + ",".join(rows) + "]}}"),
+    st.lists(row_json, max_size=3).map(lambda rows: '{"dataset":{"data":[' + ",".join(rows) + "]"),
+    st.sampled_from(['{"error":"limit"}', "<html></html>", '{"dataset":{"data":null}}', '{"dataset":{"data":"x"}}', "[1,2]", ""]),
+    st.none(),
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(body_json, min_size=1, max_size=200))
+def test_feed_outcomes_match_python(spark, bodies):
+    import datetime as dt
+
+    from metalstream.operators.feed import feed_outcomes
+
+    rows = [(i, "GOLD", dt.date(2024, 1, 2), dt.datetime(2024, 1, 3), 200, b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "response_id long, material string, request_date date, fetched_at timestamp, http_status int, body string")
+    got = {}
+    for r in feed_outcomes(df).collect():
+        got.setdefault(r.response_id, []).append((r.row_index, r.outcome))
+    for i, b in enumerate(bodies):
+        assert sorted(got.get(i, []), key=str) == sorted(feed_py(b), key=str), repr(b)
