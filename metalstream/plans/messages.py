@@ -14,12 +14,25 @@ from metalstream.sources.topic import ParquetTopic
 
 BOT = M.BOT_AUTHOR_ID
 
+# Orders for picking one row among copies of a message: the earliest received copy, and
+# the latest version (edits after the original, then latest receipt). The remaining
+# columns only break ties between copies received at the same instant.
+EARLIEST_COPY_ORDER = "(received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)"
+LATEST_VERSION_ORDER = (
+    "(edited_at IS NOT NULL, coalesce(edited_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'), received_at, "
+    "coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)"
+)
+
 # DuckDB reference SQL. USER_MESSAGES: original, de-duplicated user messages with routes.
 _USER_MESSAGES = f"""
 msgs AS (
-  SELECT message_id, arg_min_null(channel_id, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS channel_id, arg_min_null(author_id, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS author_id,
-         arg_min_null(author, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS author, arg_min_null(content, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS content,
-         arg_min_null(sent_at, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS sent_at, arg_min_null(reply_to_id, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS reply_to_id
+  SELECT message_id,
+         arg_min_null(channel_id, {EARLIEST_COPY_ORDER}) AS channel_id,
+         arg_min_null(author_id, {EARLIEST_COPY_ORDER}) AS author_id,
+         arg_min_null(author, {EARLIEST_COPY_ORDER}) AS author,
+         arg_min_null(content, {EARLIEST_COPY_ORDER}) AS content,
+         arg_min_null(sent_at, {EARLIEST_COPY_ORDER}) AS sent_at,
+         arg_min_null(reply_to_id, {EARLIEST_COPY_ORDER}) AS reply_to_id
   FROM chat_messages WHERE edited_at IS NULL AND author_id <> {BOT} GROUP BY message_id),
 split AS (
   SELECT *, coalesce(content, '') AS c, strpos(coalesce(content, ''), ' ') AS pos FROM msgs),
@@ -78,23 +91,23 @@ SELECT author_id, min(sent_at) AS session_start, max(sent_at) AS session_end, co
 FROM b GROUP BY author_id, sid
 """
 
-MESSAGE_DEDUP_SQL = """
+MESSAGE_DEDUP_SQL = f"""
 SELECT message_id,
-  arg_max_null(channel_id, (edited_at IS NOT NULL, coalesce(edited_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'), received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS channel_id,
-  arg_max_null(author_id, (edited_at IS NOT NULL, coalesce(edited_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'), received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS author_id,
-  arg_max_null(author, (edited_at IS NOT NULL, coalesce(edited_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'), received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS author,
-  arg_max_null(content, (edited_at IS NOT NULL, coalesce(edited_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'), received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS content,
-  arg_max_null(reply_to_id, (edited_at IS NOT NULL, coalesce(edited_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'), received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS reply_to_id,
-  arg_max_null(sent_at, (edited_at IS NOT NULL, coalesce(edited_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'), received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS sent_at,
+  arg_max_null(channel_id, {LATEST_VERSION_ORDER}) AS channel_id,
+  arg_max_null(author_id, {LATEST_VERSION_ORDER}) AS author_id,
+  arg_max_null(author, {LATEST_VERSION_ORDER}) AS author,
+  arg_max_null(content, {LATEST_VERSION_ORDER}) AS content,
+  arg_max_null(reply_to_id, {LATEST_VERSION_ORDER}) AS reply_to_id,
+  arg_max_null(sent_at, {LATEST_VERSION_ORDER}) AS sent_at,
   max(edited_at) AS edited_at,
-  arg_max_null(received_at, (edited_at IS NOT NULL, coalesce(edited_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'), received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS received_at,
+  arg_max_null(received_at, {LATEST_VERSION_ORDER}) AS received_at,
   count(DISTINCT edited_at) + max(CASE WHEN edited_at IS NULL THEN 1 ELSE 0 END) AS versions,
   count(*) AS copies
 FROM chat_messages GROUP BY message_id
 """
 
-DELIVERY_DELAY_DAILY_SQL = """
-WITH m AS (SELECT message_id, arg_min_null(sent_at, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS sent_at, arg_min_null(received_at, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS received_at
+DELIVERY_DELAY_DAILY_SQL = f"""
+WITH m AS (SELECT message_id, arg_min_null(sent_at, {EARLIEST_COPY_ORDER}) AS sent_at, arg_min_null(received_at, {EARLIEST_COPY_ORDER}) AS received_at
            FROM chat_messages WHERE edited_at IS NULL GROUP BY 1),
 d AS (SELECT CAST(sent_at AT TIME ZONE 'UTC' AS DATE) AS day,
              (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS delay FROM m)
@@ -103,9 +116,9 @@ SELECT day, count(*) AS messages, quantile_disc(delay, 0.5) AS p50_s, quantile_d
 FROM d GROUP BY 1
 """
 
-REPLY_THREAD_ROOTS_SQL = """
+REPLY_THREAD_ROOTS_SQL = f"""
 WITH RECURSIVE n AS (
-  SELECT message_id, arg_min_null(reply_to_id, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS parent FROM chat_messages WHERE edited_at IS NULL GROUP BY 1),
+  SELECT message_id, arg_min_null(reply_to_id, {EARLIEST_COPY_ORDER}) AS parent FROM chat_messages WHERE edited_at IS NULL GROUP BY 1),
 e AS (SELECT n.message_id, CASE WHEN p.message_id IS NULL THEN NULL ELSE n.parent END AS parent
       FROM n LEFT JOIN n p ON p.message_id = n.parent),
 walk(message_id, cur, depth) AS (

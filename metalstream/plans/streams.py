@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metalstream.functions.commands import Vocabulary
+from metalstream.plans.messages import EARLIEST_COPY_ORDER
 from metalstream.operators.prices import PRICE_TABLES
 from metalstream.session import run_folder
 from metalstream.sources.tables import read_stream
@@ -22,10 +23,10 @@ from metalstream.streaming import prices as SP
 
 log = logging.getLogger(__name__)
 
-ROUTE_COUNTS_HOURLY_STREAM_SQL = """
+ROUTE_COUNTS_HOURLY_STREAM_SQL = f"""
 WITH m AS (
-  SELECT message_id, arg_min_null(content, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS content, arg_min_null(sent_at, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS sent_at,
-         arg_min_null(received_at, (received_at, coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)) AS received_at
+  SELECT message_id, arg_min_null(content, {EARLIEST_COPY_ORDER}) AS content, arg_min_null(sent_at, {EARLIEST_COPY_ORDER}) AS sent_at,
+         arg_min_null(received_at, {EARLIEST_COPY_ORDER}) AS received_at
   FROM chat_messages WHERE edited_at IS NULL AND author_id <> 900000000000000001 GROUP BY 1),
 s AS (SELECT *, coalesce(content, '') AS c, strpos(coalesce(content, ''), ' ') AS pos FROM m
       WHERE received_at - sent_at <= INTERVAL 7 DAY),
