@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from metalstream.functions.calendar import utc_hour_start
 from metalstream.functions.text import line_count, utf8_text
-from metalstream.operators.sequences import block_count, number_block, sessions, with_previous, with_range_block, with_running_max
+from metalstream.operators.sequences import number_block, sessions, with_previous, with_range_block, with_running_max
 
 OFFSET_BLOCK = 1_000_000
 TP = ["topic", "partition"]
@@ -178,8 +178,7 @@ def offset_resets(commits: DataFrame) -> DataFrame:
     keys = ["group_id", *TP]
     order = ["committed_at", "committed_offset"]
     c = commits.select(*keys, *order).distinct()
-    n = block_count(commits.sparkSession)
-    blocked = with_range_block(c, keys, order, n, "_blk_r")
+    blocked = with_range_block(c, keys, order, out="_blk_r")
     prev = with_previous(blocked, keys, order, ["committed_offset"], F.col("_blk_r")).drop("_blk_r")
     return prev.where(F.col("committed_offset") < F.col("prev_committed_offset")).select(
         *keys,

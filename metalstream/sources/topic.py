@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metalstream.operators.sequences import block_count, with_range_block, with_row_number
+from metalstream.operators.sequences import with_range_block, with_row_number
 
 RECORD_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
 
@@ -56,7 +56,7 @@ class ParquetTopic:
         the topic's partition count."""
         ends = self.read().groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
         rows = records.select(order, "key", "value").withColumn("partition", key_partition(F.col("key"), F.col("value"), self.partitions))
-        rows = with_range_block(rows, ["partition"], [order], block_count(self.spark))
+        rows = with_range_block(rows, ["partition"], [order])
         numbered = with_row_number(rows, ["partition"], [order], F.col("_range_block"), "_n").drop("_range_block")
         out = (
             numbered.join(F.broadcast(ends), "partition", "left")
