@@ -1,9 +1,9 @@
 """Topic-log and consumer-commit operators.
 
 Records carry ``topic, partition, offset, timestamp, key, value``. Per-partition scans in
-offset order use the block-wise helpers in ``operators.sequences`` (blocks of
-``OFFSET_BLOCK`` offsets), so the partition that a hot key fills is still processed by many
-tasks. Per-key and per-value statistics are grouped aggregates with map-side combine.
+offset order use the helpers in ``operators.sequences``, which switch to block-wise scans
+when a partition is too large for one task, so the partition that a hot key fills is still
+processed by many tasks. Per-key and per-value statistics are grouped aggregates with map-side combine.
 """
 
 from __future__ import annotations
@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from metalstream.functions.calendar import utc_hour_start
 from metalstream.functions.text import line_count, utf8_text
-from metalstream.operators.sequences import number_block, sessions, with_previous, with_range_block, with_running_max
+from metalstream.operators.sequences import previous_in_key, running_max_in_key, sessions
 
-OFFSET_BLOCK = 1_000_000
 TP = ["topic", "partition"]
 
 
@@ -105,7 +104,7 @@ def late_records(records: DataFrame, lateness_seconds: float = 60.0) -> DataFram
     """Records whose timestamp is earlier than the largest timestamp of any lower offset
     in the partition by more than ``lateness_seconds``."""
     r = records.select(*TP, "offset", "timestamp")
-    scanned = with_running_max(r, TP, ["offset"], "timestamp", number_block("offset", OFFSET_BLOCK), "max_prior_ts", inclusive=False)
+    scanned = running_max_in_key(r, TP, ["offset"], "timestamp", "max_prior_ts", inclusive=False)
     late_us = F.unix_micros("max_prior_ts") - F.unix_micros("timestamp")
     return scanned.where(late_us > F.lit(int(lateness_seconds * 1_000_000))).select(
         *TP, "offset", "timestamp", "max_prior_ts", (late_us / F.lit(1_000_000.0)).alias("late_s")
@@ -128,7 +127,7 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
 
 def offset_gaps(records: DataFrame) -> DataFrame:
     offs = records.select(*TP, "offset").distinct()
-    prev = with_previous(offs, TP, ["offset"], ["offset"], number_block("offset", OFFSET_BLOCK))
+    prev = previous_in_key(offs, TP, ["offset"], ["offset"])
     return prev.where(F.col("offset") - F.col("prev_offset") > 1).select(
         *TP,
         F.col("prev_offset").alias("before_offset"),
@@ -178,8 +177,7 @@ def offset_resets(commits: DataFrame) -> DataFrame:
     keys = ["group_id", *TP]
     order = ["committed_at", "committed_offset"]
     c = commits.select(*keys, *order).distinct()
-    blocked = with_range_block(c, keys, order, out="_blk_r")
-    prev = with_previous(blocked, keys, order, ["committed_offset"], F.col("_blk_r")).drop("_blk_r")
+    prev = previous_in_key(c, keys, order, ["committed_offset"])
     return prev.where(F.col("committed_offset") < F.col("prev_committed_offset")).select(
         *keys,
         "committed_at",

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metalstream.operators.sequences import with_range_block, with_row_number
+from metalstream.operators.sequences import row_number_in_key
 
 RECORD_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
 
@@ -50,14 +50,14 @@ class ParquetTopic:
     def append(self, records: DataFrame, order: str) -> DataFrame:
         """Append ``key, value`` rows (ordered by column ``order`` within a partition);
         returns what was written. The key picks the partition; offsets continue each
-        partition's end. Numbering is block-wise over range partitions (see
-        ``operators.sequences``), so a hot key's partition is numbered by many tasks. The
+        partition's end. Numbering switches to block-wise over range partitions when a
+        topic partition is too large for one task (see ``operators.sequences``), so a hot
+        key's partition is numbered by many tasks. The
         current ends (one row per topic partition) are broadcast: their size is fixed by
         the topic's partition count."""
         ends = self.read().groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
         rows = records.select(order, "key", "value").withColumn("partition", key_partition(F.col("key"), F.col("value"), self.partitions))
-        rows = with_range_block(rows, ["partition"], [order])
-        numbered = with_row_number(rows, ["partition"], [order], F.col("_range_block"), "_n").drop("_range_block")
+        numbered = row_number_in_key(rows, ["partition"], [order], "_n")
         out = (
             numbered.join(F.broadcast(ends), "partition", "left")
             .select(
