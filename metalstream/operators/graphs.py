@@ -1,8 +1,8 @@
 """Iterative graph operators over reply links: thread roots by pointer doubling and user
-communities by label propagation with shortcutting.
+communities by large-star/small-star edge rewriting.
 
-Each round is a join plus an aggregate; the number of rounds grows with the logarithm of
-the chain length (roots) or roughly with the logarithm of component diameters
+Each round is a few joins and aggregates; the number of rounds grows with the logarithm
+of the chain length (roots) or with the squared logarithm of the vertex count
 (communities), not with data volume. Every round's state is checkpointed to the session's
 checkpoint folder, which cuts lineage and lets a job survive lost executors.
 """
@@ -62,30 +62,54 @@ def thread_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         if left == unresolved:
             break
         unresolved = left
+    else:
+        if unresolved:
+            raise RuntimeError(f"thread roots did not converge in {max_rounds} rounds")
     return state.select("message_id", "root_id", F.col("depth").cast("int").alias("depth"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _undirected(edges: DataFrame) -> DataFrame:
+    e = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest id of the node's closed
+    neighbourhood."""
+    m = e.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    return e.join(m, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    smaller = e.where(F.col("dst") < F.col("src"))
+    m = smaller.groupBy("src").agg(F.min("dst").alias("m"))
+    linked = smaller.join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    return linked.unionByName(m.select("src", F.col("m").alias("dst")))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``id, component_id, size`` for ``vertices(id)`` and undirected ``edges(src, dst)``.
 
-    The component id is the smallest vertex id in the component. Each round every vertex
-    takes the smallest label among itself and its neighbours, then jumps to its label's
-    label; rounds stop when no label changes.
+    The component id is the smallest vertex id in the component. Alternating large-star
+    and small-star rounds (Kiveris et al., "Connected Components in MapReduce and Beyond",
+    2014) rewrite the edges, without changing connectivity, until every component is a
+    star around its smallest id; that takes O(log^2 n) rounds. Each round is joins with
+    per-node minimums (no neighbour lists are collected), checkpointed to cut lineage.
     """
-    e = edges.where(F.col("src") != F.col("dst"))
-    both = e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = _checkpoint(both)
-    labels = _checkpoint(vertices.select("id").distinct().withColumn("label", F.col("id")))
+    e = _checkpoint(_undirected(edges))
     for _ in range(max_rounds):
-        via = both.join(labels.select(F.col("id").alias("dst"), "label"), "dst").select(F.col("src").alias("id"), "label")
-        best = labels.unionByName(via).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = best.join(best.select(F.col("id").alias("label"), F.col("label").alias("label2")), "label", "left").select(
-            "id", F.least("label", F.coalesce("label2", "label")).alias("label")
-        )
-        jumped = _checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        nxt = _checkpoint(_undirected(_small_star(_undirected(_large_star(e)))))
+        # Both edge sets are distinct, so equal sizes and no new edge mean no change.
+        same = nxt.count() == e.count() and nxt.join(e, ["src", "dst"], "left_anti").limit(1).count() == 0
+        e = nxt
+        if same:
             break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("component_id"), "size")
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    centre = e.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component_id")).withColumnRenamed("src", "id")
+    labels = vertices.select("id").distinct().join(centre, "id", "left").select(
+        "id", F.coalesce("component_id", "id").alias("component_id")
+    )
+    sizes = labels.groupBy("component_id").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component_id").select("id", "component_id", "size")

@@ -24,7 +24,14 @@ def test_thread_roots_match_walking(spark):
 
 
 def test_components_match_union_find(spark):
-    edges = [(1, 2), (2, 3), (5, 4), (7, 8), (8, 9), (9, 7), (20, 21)] + [(i, i + 1) for i in range(30, 90)]
+    # an ordered path of 600 ids (the worst case for plain label propagation), a reversed
+    # path, a cycle, a star and random links
+    import random
+
+    rnd = random.Random(4)
+    edges = [(1, 2), (2, 3), (5, 4), (7, 8), (8, 9), (9, 7), (20, 21)] + [(i, i + 1) for i in range(1000, 1600)]
+    edges += [(i + 1, i) for i in range(2000, 2300)] + [(3000, 3000 + i) for i in range(1, 200)]
+    edges += [(rnd.randint(5000, 5400), rnd.randint(5000, 5400)) for _ in range(300)]
     verts = {v for e in edges for v in e} | {100, 101}
     parent = {v: v for v in verts}
 
