@@ -49,7 +49,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def route_stream(chat: DataFrame, layout: StreamLayout, vocab: Vocabulary = Vocabulary(), bot_author_id: int = M.BOT_AUTHOR_ID,
-                 publish: Callable[[DataFrame], object] | None = None):
+                 publish: Callable[[DataFrame], object] | None = None, redelivery_horizon: str | None = None):
     """Route each new user message once and stage its publish payload; runs to the end of
     the available input (call again to resume).
 
@@ -57,18 +57,29 @@ def route_stream(chat: DataFrame, layout: StreamLayout, vocab: Vocabulary = Voca
     with ``order`` bound) receives each batch's staged payloads after they are written; a
     marker per batch keeps a replayed batch from publishing again, so a record is
     published twice only if a crash falls between publishing and the marker
-    (at-least-once, like any Kafka producer)."""
+    (at-least-once, like any Kafka producer).
+
+    ``redelivery_horizon`` (such as ``"30 days"``) bounds the de-duplication state: copies
+    of a message arriving within the horizon of its first arrival (by ``received_at``) are
+    dropped and state older than that is evicted; the first copy to arrive is kept. Without
+    it every message id stays in the state, which is exact for any delay."""
     users = chat.where(F.col("edited_at").isNull() & ~F.col("author_id").eqNullSafe(F.lit(bot_author_id)))
     cols = ["author_id", "content", "sent_at", "received_at"]
     # Per message id the state keeps the earliest received copy seen so far and the
     # timestamps of the first and the latest micro-batch that touched the id; in streaming
     # current_timestamp() is the batch's own, replay-stable timestamp.
-    stamped = users.withColumn("_batch_ts", F.current_timestamp())
-    seen = stamped.groupBy("message_id").agg(
-        F.min_by(F.struct(*cols), M.earliest_order()).alias("m"),
-        F.min("_batch_ts").alias("first_batch"),
-        F.max("_batch_ts").alias("this_batch"),
-    )
+    if redelivery_horizon:
+        first = users.withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(["message_id"])
+        seen = first.select("message_id", F.struct(*cols).alias("m"), F.lit(0).alias("first_batch"), F.lit(0).alias("this_batch"))
+        output_mode = "append"
+    else:
+        stamped = users.withColumn("_batch_ts", F.current_timestamp())
+        seen = stamped.groupBy("message_id").agg(
+            F.min_by(F.struct(*cols), M.earliest_order()).alias("m"),
+            F.min("_batch_ts").alias("first_batch"),
+            F.max("_batch_ts").alias("this_batch"),
+        )
+        output_mode = "update"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -83,7 +94,7 @@ def route_stream(chat: DataFrame, layout: StreamLayout, vocab: Vocabulary = Voca
             publish(spark.read.parquet(outbox))
             spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
 
-    return run_available(seen.writeStream.outputMode("update").foreachBatch(write), layout.checkpoint("routes"))
+    return run_available(seen.writeStream.outputMode(output_mode).foreachBatch(write), layout.checkpoint("routes"))
 
 
 def routes_so_far(spark: SparkSession, layout: StreamLayout) -> DataFrame:

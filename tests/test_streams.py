@@ -113,3 +113,15 @@ def test_drains_share_a_checkpoint(spark, scratch):
     assert pos == {0: 2, 1: 2, 2: 1, 3: 2}
     counts = A.archived_value_counts(spark, layout).first()
     assert (counts.null_values, counts.invalid_values) == (1, 1)
+
+
+def test_route_stream_with_a_redelivery_horizon(spark, sf001, scratch):
+    chat = spark.read.parquet(f"{sf001}/chat_messages.parquet")
+    doubled = chat.unionByName(chat.where(F.col("message_id") % 3 == 0))
+    _split(doubled, f"{scratch}/in", 3, "received_at")
+    layout = SM.StreamLayout(f"{scratch}/out")
+    for _ in range(2):
+        SM.route_stream(_stream(spark, f"{scratch}/in", chat.schema), layout, redelivery_horizon="30 days")
+    got = sorted(tuple(r) for r in SM.routes_so_far(spark, layout).collect())
+    want = sorted(tuple(r) for r in M.message_routes(chat).collect())
+    assert got == want
