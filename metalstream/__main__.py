@@ -31,12 +31,14 @@ def jobs() -> dict:
 
 def main(argv: list[str] | None = None) -> None:
     registry = jobs()
-    p = argparse.ArgumentParser(prog="metalstream", description=__doc__.splitlines()[0])
-    p.add_argument("job", choices=sorted(registry))
-    p.add_argument("root")
-    p.add_argument("--out")
-    p.add_argument("--show", type=int, default=20)
-    p.add_argument("--master")
+    p = argparse.ArgumentParser(
+        prog="metalstream", description=__doc__.splitlines()[0], epilog="jobs: " + ", ".join(sorted(registry))
+    )
+    p.add_argument("job", metavar="JOB", choices=sorted(registry), help="job to run (listed below)")
+    p.add_argument("root", metavar="ROOT", help="folder of <table>.parquet datasets")
+    p.add_argument("--out", help="write the result as Parquet here instead of printing it")
+    p.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
+    p.add_argument("--master", help="Spark master URL; default: a local session")
     args = p.parse_args(argv)
     from pyspark.sql import SparkSession
 
