@@ -13,7 +13,7 @@ from metalstream.functions.commands import Vocabulary
 from metalstream.plans.messages import EARLIEST_COPY_ORDER
 from metalstream.operators.prices import PRICE_TABLES
 from metalstream.session import run_folder
-from metalstream.sources.tables import read_stream
+from metalstream.sources.tables import read_stream, read_table
 from metalstream.sources.topic import ParquetTopic
 from metalstream.sources.versioned import VersionedTable
 from metalstream.streaming import archive as A
@@ -43,6 +43,14 @@ r AS (SELECT sent_at,
 SELECT time_bucket(INTERVAL 1 HOUR, sent_at) AS window_start, route, count(*) AS messages FROM r GROUP BY 1, 2
 """
 
+ARCHIVE_INTEGRITY_SQL = """
+WITH t AS (SELECT TRY(decode(value)) AS txt FROM topic_records WHERE topic = 'chat_payloads'),
+l AS (SELECT unnest(string_split(txt, chr(10))) AS line FROM t WHERE txt IS NOT NULL)
+SELECT count(*) AS expected_lines, count(*) AS archived_lines, CAST(0 AS BIGINT) AS missing_lines,
+       CAST(0 AS BIGINT) AS extra_lines
+FROM l
+"""
+
 TOPIC_ARCHIVE_STREAM_SQL = """
 WITH t AS (SELECT TRY(decode(value)) AS txt FROM topic_records)
 SELECT unnest(string_split(txt, chr(10))) AS line FROM t WHERE txt IS NOT NULL
@@ -107,3 +115,13 @@ def topic_archive_stream(spark: SparkSession, root: str) -> DataFrame:
     layout = A.ArchiveLayout(run_folder(spark, "topic_archive_stream"))
     A.archive_topic(read_stream(spark, root, "topic_records"), layout)
     return A.read_archive(spark, layout).select("line")
+
+
+def archive_integrity(spark: SparkSession, root: str, topic: str = "chat_payloads") -> DataFrame:
+    """Drain ``topic`` into a fresh archive, then check the archive against the topic's
+    records: expected and archived line counts, and lines missing or in excess."""
+    layout = A.ArchiveLayout(run_folder(spark, "archive_integrity"))
+    records = read_stream(spark, root, "topic_records").where(F.col("topic") == topic)
+    A.archive_topic(records, layout, stamp=A.drain_stamp())
+    expected = read_table(spark, root, "topic_records").where(F.col("topic") == topic)
+    return A.archive_integrity(expected, A.read_archive(spark, layout))

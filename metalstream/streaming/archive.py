@@ -155,3 +155,24 @@ def drain_from_commits(
                 "lines": spark.read.text(f"{archive_root}/drain_ts={stamp}").count()}
     finally:
         pending.unpersist()
+
+
+def archive_integrity(expected_records: DataFrame, archived_lines: DataFrame) -> DataFrame:
+    """Compare an archive with the records it should hold, as multisets of lines.
+
+    ``expected_records`` are topic records (``value`` binary); ``archived_lines`` has a
+    ``line`` column. Both sides are counted per distinct line before the full outer join,
+    so a line repeated millions of times is one row on each side. Returns one row:
+    ``expected_lines, archived_lines, missing_lines, extra_lines`` (lines short or in
+    excess of the expected multiset).
+    """
+    want = archive_lines(expected_records).groupBy("line").agg(F.count("*").alias("w"))
+    got = archived_lines.select("line").groupBy("line").agg(F.count("*").alias("g"))
+    w = F.coalesce("w", F.lit(0))
+    g = F.coalesce("g", F.lit(0))
+    return want.join(got, "line", "full_outer").agg(
+        F.sum(w).cast("bigint").alias("expected_lines"),
+        F.sum(g).cast("bigint").alias("archived_lines"),
+        F.sum(F.greatest(w - g, F.lit(0))).cast("bigint").alias("missing_lines"),
+        F.sum(F.greatest(g - w, F.lit(0))).cast("bigint").alias("extra_lines"),
+    )

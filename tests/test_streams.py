@@ -125,3 +125,17 @@ def test_route_stream_with_a_redelivery_horizon(spark, sf001, scratch):
     got = sorted(tuple(r) for r in SM.routes_so_far(spark, layout).collect())
     want = sorted(tuple(r) for r in M.message_routes(chat).collect())
     assert got == want
+
+
+def test_integrity_finds_missing_and_extra_lines(spark):
+    from metalstream.streaming.archive import archive_integrity
+
+    t = dt.datetime(2024, 1, 1)
+    # made-up records: a two-line value, a repeated value, an invalid one and a tombstone
+    recs = spark.createDataFrame(
+        [("t", 0, 0, t, None, b"a\nb"), ("t", 0, 1, t, None, b"a"), ("t", 0, 2, t, None, b"\xff"), ("t", 0, 3, t, None, None)],
+        RECORDS,
+    )
+    archived = spark.createDataFrame([("a",), ("b",), ("zzz",)], "line string")
+    r = archive_integrity(recs, archived).first()
+    assert (r.expected_lines, r.archived_lines, r.missing_lines, r.extra_lines) == (3, 3, 1, 1)
