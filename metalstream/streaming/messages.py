@@ -65,14 +65,15 @@ def route_stream(chat: DataFrame, layout: StreamLayout, vocab: Vocabulary = Voca
     it every message id stays in the state, which is exact for any delay."""
     users = chat.where(F.col("edited_at").isNull() & ~F.col("author_id").eqNullSafe(F.lit(bot_author_id)))
     cols = ["author_id", "content", "sent_at", "received_at"]
-    # Per message id the state keeps the earliest received copy seen so far and the
-    # timestamps of the first and the latest micro-batch that touched the id; in streaming
-    # current_timestamp() is the batch's own, replay-stable timestamp.
     if redelivery_horizon:
+        # Every row that survives de-duplication is a first arrival, so all are fresh.
         first = users.withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(["message_id"])
         seen = first.select("message_id", F.struct(*cols).alias("m"), F.lit(0).alias("first_batch"), F.lit(0).alias("this_batch"))
         output_mode = "append"
     else:
+        # Per message id the state keeps the earliest received copy seen so far and the
+        # timestamps of the first and the latest micro-batch that touched the id; in
+        # streaming current_timestamp() is the batch's own, replay-stable timestamp.
         stamped = users.withColumn("_batch_ts", F.current_timestamp())
         seen = stamped.groupBy("message_id").agg(
             F.min_by(F.struct(*cols), M.earliest_order()).alias("m"),
