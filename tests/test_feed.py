@@ -125,3 +125,14 @@ def test_fetch_runs_on_executors_and_keeps_the_key_out(spark):
     assert bad[0].http_status == 0 and bad[0].error == "TimeoutError"
     assert all(r.http_status == 200 and r.body.startswith('{"dataset"') for r in out if r.date_key != "20230113")
     assert not any("SECRET" in str(v) for r in out for v in r)
+
+
+def test_versioned_table_skips_and_survives_a_failed_write(spark, scratch):
+    import os
+
+    table = VersionedTable(spark, f"{scratch}/t")
+    table.write(spark.range(3))
+    os.makedirs(f"{scratch}/t/v=00000002")  # a write that failed before committing
+    assert table.versions() == [1] and table.read().count() == 3
+    assert table.write(spark.range(5)) == 3
+    assert table.versions() == [1, 3] and table.read().count() == 5
