@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 
 from metalstream.functions.calendar import utc_hour_start
 from metalstream.functions.text import line_count, utf8_text
-from metalstream.operators.sequences import previous_in_key, running_max_in_key, sessions
+from metalstream.operators.sequences import number_block, previous_in_key, running_max_in_key, sessions
 
 TP = ["topic", "partition"]
 
+# Offsets per block when a partition is scanned block-wise: offsets are dense, so a block
+# holds at most this many records, and the block of an offset is fixed by its value.
+OFFSET_BLOCK = 1_000_000
+
+
+def _offset_block():
+    return number_block("offset", OFFSET_BLOCK)
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only after counting it under ``max_rows``; otherwise leave the
@@ -104,7 +112,7 @@ def late_records(records: DataFrame, lateness_seconds: float = 60.0) -> DataFram
     """Records whose timestamp is earlier than the largest timestamp of any lower offset
     in the partition by more than ``lateness_seconds``."""
     r = records.select(*TP, "offset", "timestamp")
-    scanned = running_max_in_key(r, TP, ["offset"], "timestamp", "max_prior_ts", inclusive=False)
+    scanned = running_max_in_key(r, TP, ["offset"], "timestamp", "max_prior_ts", inclusive=False, block=_offset_block())
     late_us = F.unix_micros("max_prior_ts") - F.unix_micros("timestamp")
     return scanned.where(late_us > F.lit(int(lateness_seconds * 1_000_000))).select(
         *TP, "offset", "timestamp", "max_prior_ts", (late_us / F.lit(1_000_000.0)).alias("late_s")
@@ -127,7 +135,7 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
 
 def offset_gaps(records: DataFrame) -> DataFrame:
     offs = records.select(*TP, "offset").distinct()
-    prev = previous_in_key(offs, TP, ["offset"], ["offset"])
+    prev = previous_in_key(offs, TP, ["offset"], ["offset"], block=_offset_block())
     return prev.where(F.col("offset") - F.col("prev_offset") > 1).select(
         *TP,
         F.col("prev_offset").alias("before_offset"),
