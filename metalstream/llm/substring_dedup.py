@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from metalstream.llm.words import pieces, split_words, window_hashes, word_hashes
 from metalstream.sources.tables import read_table
@@ -165,7 +166,7 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", window: in
     found = _repeated(keyed, text_col, anchors, buckets)
     again = _repeated(keyed.join(found, KEY), text_col, windows, buckets)
     joined = keyed.join(again, KEY, "left")
-    schema = keyed.drop(KEY).schema.add("n_words", "long").add("n_removed", "long")
+    schema = StructType([*keyed.drop(KEY).schema, *(StructField(c, LongType()) for c in extra)])
     return joined.select(*keyed.drop(KEY).columns, STARTS).mapInArrow(cut, schema)
 
 
