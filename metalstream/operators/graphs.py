@@ -98,13 +98,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     per-node minimums (no neighbour lists are collected), checkpointed to cut lineage.
     """
     e = _checkpoint(_undirected(edges))
+    before = None
     for _ in range(max_rounds):
-        nxt = _checkpoint(_undirected(_small_star(_undirected(_large_star(e)))))
-        # Both edge sets are distinct, so equal sizes and no new edge mean no change.
-        same = nxt.count() == e.count() and nxt.join(e, ["src", "dst"], "left_anti").limit(1).count() == 0
-        e = nxt
-        if same:
+        # Edge sets are distinct, so equal counts and hash sums mean no change.
+        now = e.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.bit_xor(F.xxhash64("dst", "src"))).first()
+        if now == before:
             break
+        before = now
+        e = _checkpoint(_undirected(_small_star(_undirected(_large_star(e)))))
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     centre = e.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component_id")).withColumnRenamed("src", "id")
