@@ -3,11 +3,11 @@
 Documents are sets of 5-word shingles. Every tree of the forest sorts the distinct sets by
 its own MinHash values; neighbours in that order share the longest prefix, so the depth at
 which two documents are compared adapts to how crowded their region is, and no region is
-expanded into all pairs. Candidates are confirmed on full sets in three steps: first each
-document's most frequent neighbour, then every candidate pair that this left in different
-components. In a crowd of edited copies, some may resemble only the original, which need not
-be their neighbour; so last, each document is compared with the most central one of each
-of its regions. Equal sets are collapsed beforehand, so copies cost no comparisons.
+expanded into all pairs. In a crowd of edited copies, some may resemble only the original,
+which need not be their neighbour; so each document is also compared with the most central
+one of each of its regions. Candidates are confirmed on full sets: first each document with
+the most central of all, then the pairs that this has not linked already. Equal sets are
+collapsed beforehand, so copies cost no comparisons.
 """
 
 from __future__ import annotations
@@ -125,27 +125,26 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     forest = classes.select("id", "n_shingles", "signature", tree).select("id", "n_shingles", "tree", key.alias("key"))
     order = ["tree", "key", "id"]
     near = forest.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, "a long, b long")
-    pairs = near.groupBy("a", "b").agg(F.count("*").alias("trees")).checkpoint()
-
-    ends = pairs.select("a", "b", "trees", F.explode(F.array("a", "b")).alias("id"))
-    best = ends.groupBy("id").agg(F.max(F.struct("trees", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
-    compared = texts.join(ends.select("id").distinct(), "id").mapInArrow(_sets, "id long, shingles array<long>").checkpoint()
-    first = _confirmed(best, compared).checkpoint()
-    groups = _labels(first)
-    left = pairs.select("a", "b").join(groups.toDF("a", "of_a"), "a", "left").join(groups.toDF("b", "of_b"), "b", "left")
-    left = left.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-    second = first.unionByName(_confirmed(left, compared)).checkpoint()
+    pairs = near.distinct().checkpoint()
+
+    near_ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    compared = texts.join(near_ids, "id").mapInArrow(_sets, "id long, shingles array<long>").checkpoint()
 
-    groups = _labels(second).withColumnRenamed("component_id", "of")
-    region = F.substring("key", 1, 4 * LEAST_DEPTH).alias("region")
-    crowd = forest.join(ends.select("id").distinct(), "id").select("id", "tree", "key", region)
     # An original shares whole keys with many of its copies, and in more trees than they do.
+    region = F.substring("key", 1, 4 * LEAST_DEPTH).alias("region")
+    crowd = forest.join(near_ids, "id").select("id", "tree", "key", region)
     centre = crowd.join(crowd.groupBy("tree", "key").count(), ["tree", "key"]).groupBy("id").agg(F.sum("count").alias("shared"))
-    crowd = crowd.join(centre, "id").join(groups, "id", "left").drop("key").checkpoint()
-    hubs = crowd.groupBy("tree", "region").agg(F.max(F.struct("shared", "id", "of")).alias("hub"))
-    apart = crowd.join(hubs, ["tree", "region"]).where(F.coalesce("of", "id") != F.col("hub.of"))
-    to_hub = apart.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-    links = second.unionByName(_confirmed(to_hub, compared))
+    crowd = crowd.join(centre, "id").drop("key")
+    hubs = crowd.groupBy("tree", "region").agg(F.max(F.struct("shared", "id")).alias("hub"))
+    at_hub = crowd.join(hubs, ["tree", "region"]).select("id", "hub").distinct().checkpoint()
+
+    best = at_hub.groupBy("id").agg(F.max("hub").alias("hub")).where("id <> hub.id")
+    first = _confirmed(best.select(F.col("id").alias("a"), F.col("hub.id").alias("b")), compared).checkpoint()
+    # Two documents that are linked with the same third need no comparison.
+    pairs = pairs.unionByName(at_hub.where("id <> hub.id").select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")))
+    left = pairs.distinct().join(first.toDF("a", "of_a"), "a", "left").join(first.toDF("b", "of_b"), "b", "left")
+    left = left.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+    links = first.unionByName(_confirmed(left, compared))
     found = classes.join(_labels(links), "id", "left").select(*sets_of, F.coalesce("component_id", "id").alias("found"))
 
     alone = signed.where("id is null or n_shingles = 0").select("id", "n_shingles", F.col("id").alias("found"))
