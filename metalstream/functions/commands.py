@@ -37,7 +37,7 @@ ROUTES = (
 @dataclass(frozen=True)
 class Vocabulary:
     """The command words, a parameter of every routing job. Korean deployments use
-    hello=안녕, gold=헤이골드, silver=헤이실버, topic=헤이카프카 and yearly_max=연도별최대."""
+    hello=안녕, gold=금, silver=은, topic=주제 and yearly_max=연간최고."""
 
     ping: str = "ping"
     hello: str = "hello"

@@ -19,7 +19,7 @@ ENVELOPE = T.StructType([T.StructField("dataset", T.StructType([T.StructField("d
 ROW = T.ArrayType(T.StringType())
 ROWS_ENVELOPE = T.StructType([T.StructField("dataset", T.StructType([T.StructField("data", T.ArrayType(ROW))]))])
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Outcomes of one data row (or of a whole response for bad_envelope), in check order.
 ACCEPTED = "accepted"
@@ -30,10 +30,21 @@ BAD_ENVELOPE = "bad_envelope"
 REJECT_REASONS = (SHORT_ROW, BAD_DATE, BAD_PRICE, BAD_ENVELOPE)
 
 
+# Only what the JSON standard allows.
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _parsed(body: Column, envelope: T.StructType) -> Column:
+    """The body's envelope; null if the body is not exactly one JSON value. Read as the only
+    element of an array, since the parser ignores text behind a complete value."""
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(envelope), STRICT)
+    return F.get(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, 0))), 0)
+
+
 def envelope_rows(body: Column) -> Column:
     """``dataset.data`` as an array of raw row texts; null for a null, non-JSON or
     data-less body."""
-    return F.from_json(body, ENVELOPE, {"mode": "PERMISSIVE"}).getField("dataset").getField("data")
+    return _parsed(body, ENVELOPE).getField("dataset").getField("data")
 
 
 def envelope_values(body: Column) -> Column:
@@ -44,7 +55,7 @@ def envelope_values(body: Column) -> Column:
     strings. Only when that fails (a bad envelope, or one element that is not an array) is
     the body parsed again row by row; the fallback sits in a conditional branch, so Spark
     evaluates it for those bodies alone."""
-    direct = F.from_json(body, ROWS_ENVELOPE).getField("dataset").getField("data")
+    direct = _parsed(body, ROWS_ENVELOPE).getField("dataset").getField("data")
     return F.when(direct.isNotNull(), direct).otherwise(F.transform(envelope_rows(body), row_values))
 
 

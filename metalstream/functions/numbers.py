@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Plain decimal text: optional sign, digits with an optional fraction (or a bare fraction),
 # optional exponent. No spaces, thousands separators, NaN or Infinity.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _INF = float("inf")
 

@@ -40,19 +40,6 @@ def select_materials(responses: DataFrame, materials: Sequence[str] | None) -> D
     return responses.where(F.col("material").isin(list(materials)))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan yields fewer splits.
-
-    Parsing JSON bodies is CPU-bound; a feed table stored as a few large files would
-    otherwise be parsed by a few tasks. Inputs that already arrive in enough splits (any
-    large table) are left as they are, so they pay no extra shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def feed_outcomes(responses: DataFrame, materials: Sequence[str] | None = ("GOLD", "SILVER")) -> DataFrame:
     """One row per data row of each response, plus one row per bad envelope.
 
@@ -60,7 +47,7 @@ def feed_outcomes(responses: DataFrame, materials: Sequence[str] | None = ("GOLD
     ``outcome`` is accepted or the first reject reason; the typed values are set for
     accepted rows only. An empty ``data`` array yields no rows.
     """
-    picked = spread(select_materials(responses, materials).select("response_id", "material", "request_date", "fetched_at", "body"))
+    picked = select_materials(responses, materials).select("response_id", "material", "request_date", "fetched_at", "body")
     parsed = picked.select(
         "response_id", "material", "request_date", "fetched_at", FF.envelope_values(F.col("body")).alias("raw")
     )

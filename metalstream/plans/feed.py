@@ -225,6 +225,9 @@ def run_ingest(spark: SparkSession, responses: DataFrame, warehouse: ParquetWare
     Raw responses are only read, so a rerun replays them and appends the rows again
     (the tables are append-only, as the reports expect).
     """
+    unknown = set(materials) - {spec.material for spec in PRICE_TABLES}
+    if unknown:
+        raise ValueError(f"no price table for {', '.join(sorted(unknown))}")
     OF.feed_outcomes(responses, materials).write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
     accepted = staged.where(F.col("outcome") == FF.ACCEPTED)

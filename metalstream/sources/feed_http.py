@@ -36,15 +36,14 @@ Fetcher = Callable[[str, float], tuple[int, str | None]]
 
 
 def http_fetch(url: str, timeout: float) -> tuple[int, str | None]:
-    """GET ``url``; returns (status, body). Status 0 means no response (timeout, refused)."""
+    """GET ``url``; returns (status, body). Raises if there is no response, or if its body is
+    not UTF-8 and so can't be kept as it is."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return int(getattr(resp, "status", 200) or 200), resp.read().decode("utf-8", errors="replace")
+            return int(getattr(resp, "status", 200) or 200), resp.read().decode("utf-8")
     except urllib.error.HTTPError as e:
-        body = e.read().decode("utf-8", errors="replace") if e.fp is not None else None
+        body = e.read().decode("utf-8") if e.fp is not None else None
         return int(e.code), body
-    except (urllib.error.URLError, TimeoutError, OSError):
-        return 0, None
 
 
 def fetch_feed(
@@ -70,7 +69,8 @@ def fetch_feed(
             status, body = fetcher(url, timeout)
             error = None
         except Exception as e:  # keep the key out of the message
-            status, body, error = 0, None, type(e).__name__
+            cause = getattr(e, "reason", None)
+            status, body, error = 0, None, type(cause if isinstance(cause, Exception) else e).__name__
         return (material, request_date, date_key, dt.datetime.now(dt.timezone.utc), status, body, error)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -40,8 +40,6 @@ def _ingest_batch(spark: SparkSession, layout: FeedStreamLayout, materials: Sequ
         staged = spark.read.parquet(staged_path)
         accepted = staged.where(F.col("outcome") == FF.ACCEPTED)
         for material in materials:
-            if material not in _TABLE_COLUMNS:
-                continue
             table, a, b = _TABLE_COLUMNS[material]
             accepted.where(F.col("material") == material).select(
                 F.col("price_date").alias("date"), F.col("value1").alias(a), F.col("value2").alias(b)
@@ -54,6 +52,9 @@ def _ingest_batch(spark: SparkSession, layout: FeedStreamLayout, materials: Sequ
 def ingest_stream(responses: DataFrame, layout: FeedStreamLayout, materials: Sequence[str] = ("GOLD", "SILVER")):
     """Run the continuous ingest over everything available, then stop (call again to
     resume)."""
+    unknown = set(materials) - set(_TABLE_COLUMNS)
+    if unknown:
+        raise ValueError(f"no price table for {', '.join(sorted(unknown))}")
     spark = responses.sparkSession
     return run_available(responses.writeStream.foreachBatch(_ingest_batch(spark, layout, materials)), layout.checkpoint)
 

@@ -136,3 +136,14 @@ def test_versioned_table_skips_and_survives_a_failed_write(spark, scratch):
     assert table.versions() == [1] and table.read().count() == 3
     assert table.write(spark.range(5)) == 3
     assert table.versions() == [1, 3] and table.read().count() == 5
+
+
+def test_only_strict_json_and_whole_numbers_pass(spark):
+    from metalstream.functions.feed import envelope_values, row_outcome
+
+    good = '{"dataset": {"data": [["2024-01-02", 1.5, "2"]]}}'
+    bodies = [good, good.replace('"', "'"), good + " trailing", good.replace("1.5", "NaN"), good + "," + good]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    assert [r.i for r in df.where(envelope_values(df.body).isNotNull()).collect()] == [0]
+    row = spark.createDataFrame([(["2024-01-02", "12.5\n", "1"],), (["2024-01-02\n", "12.5", "1"],)], "v array<string>")
+    assert [r[0] for r in row.select(row_outcome(row.v)).collect()] == ["bad_price", "bad_date"]

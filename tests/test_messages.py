@@ -37,8 +37,8 @@ def test_routes(spark):
 
 
 def test_vocabulary_is_a_parameter(spark):
-    chat = _chat(spark, ["안녕 안녕", "헤이골드 연도별최대", "헤이카프카 s3"])
-    vocab = Vocabulary(hello="안녕", gold="헤이골드", silver="헤이실버", topic="헤이카프카", yearly_max="연도별최대")
+    chat = _chat(spark, ["안녕 안녕", "금 연간최고", "주제 s3"])
+    vocab = Vocabulary(hello="안녕", gold="금", silver="은", topic="주제", yearly_max="연간최고")
     assert [r.route for r in M.message_routes(chat, vocab).orderBy("message_id").collect()] == ["greeting", "gold_yearly_max", "archive"]
 
 
@@ -52,7 +52,7 @@ def test_bot_messages_and_copies_dropped(spark):
 def test_sessions_match_brute_force(spark, sf001):
     msgs = M.user_messages(spark.read.parquet(f"{sf001}/chat_messages.parquet"))
     got = sorted((r.author_id, r.session_start, r.session_end, r.messages)
-                 for r in M.author_sessions(msgs, 30, partitions=13).collect())
+                 for r in M.author_sessions(msgs, 30).collect())
     rows = sorted((r.author_id, r.sent_at, r.message_id) for r in msgs.collect())
     want, cur = [], None
     for a, t, _ in rows:
