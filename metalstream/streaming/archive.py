@@ -14,12 +14,14 @@ the same checkpoint reads only newer records; a drain with nothing new writes no
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metalstream.functions.text import lines, utf8_text
+from metalstream.functions.text import line_count, lines, utf8_text
 from metalstream.streaming.runner import batch_path, run_available
 
 
@@ -41,6 +43,10 @@ class ArchiveLayout:
     def counts(self) -> str:
         return f"{self.root}/counts"
 
+    @property
+    def stamps(self) -> str:
+        return f"{self.root}/stamps"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -68,13 +74,23 @@ def value_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def _batch_stamp(spark: SparkSession, layout: ArchiveLayout, batch_id: int, stamp: str) -> str:
+    """The stamp of this batch: the one saved when it was first tried, else ``stamp``. A batch
+    that a later drain repeats after a crash so overwrites its own lines."""
+    path = batch_path(layout.stamps, batch_id)
+    saved = _read_or_empty(spark.read.text, path, "value string").first()
+    if saved is None:
+        spark.createDataFrame([(stamp,)], "value string").write.mode("overwrite").text(path)
+    return saved["value"] if saved else stamp
+
+
 def _archive_batch(layout: ArchiveLayout, stamp: str | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             if batch.isEmpty():
                 return
-            sub = f"drain_ts={stamp}/" if stamp else ""
+            sub = f"drain_ts={_batch_stamp(batch.sparkSession, layout, batch_id, stamp)}/" if stamp else ""
             archive_lines(batch).write.mode("overwrite").text(batch_path(f"{layout.lines}/{sub}".rstrip("/"), batch_id))
             positions = batch.groupBy("topic", "partition").agg(
                 (F.max("offset") + 1).alias("next_offset"), F.max_by("timestamp", "offset").alias("last_record_ts")
@@ -99,23 +115,35 @@ def archive_topic(records: DataFrame, layout: ArchiveLayout, stamp: str | None =
     return run_available(writer, layout.checkpoint)
 
 
+def _read_or_empty(read: Callable[[str], DataFrame], path: str, schema: str) -> DataFrame:
+    """``read(path)``, or no rows if nothing was ever written there."""
+    try:
+        return read(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return SparkSession.active().createDataFrame([], schema)
+
+
 def read_archive(spark: SparkSession, layout: ArchiveLayout) -> DataFrame:
-    """Archived lines (with ``drain_ts`` for drains)."""
-    df = spark.read.option("recursiveFileLookup", "false").text(layout.lines)
+    """Archived lines (with ``drain_ts`` for drains). Only newlines end a line; a carriage
+    return belongs to it."""
+    df = _read_or_empty(lambda path: spark.read.option("lineSep", "\n").text(path), layout.lines, "value string, drain_ts string")
     return df.withColumnRenamed("value", "line").drop("batch_id")
 
 
 def committed_positions(spark: SparkSession, layout: ArchiveLayout) -> DataFrame:
     """Latest archived position per partition."""
-    p = spark.read.parquet(layout.positions)
+    schema = "topic string, partition int, next_offset bigint, last_record_ts timestamp"
+    p = _read_or_empty(spark.read.parquet, layout.positions, schema)
     return p.groupBy("topic", "partition").agg(
         F.max("next_offset").alias("next_offset"), F.max_by("last_record_ts", "next_offset").alias("last_record_ts")
     )
 
 
 def archived_value_counts(spark: SparkSession, layout: ArchiveLayout) -> DataFrame:
-    c = spark.read.parquet(layout.counts)
-    return c.agg(*[F.sum(x).cast("bigint").alias(x) for x in ("records", "null_values", "invalid_values")])
+    c = _read_or_empty(spark.read.parquet, layout.counts, "records bigint, null_values bigint, invalid_values bigint")
+    return c.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(x) for x in ("records", "null_values", "invalid_values")])
 
 
 def drain_from_commits(
@@ -132,7 +160,9 @@ def drain_from_commits(
 
     Positions are committed only after the lines are written: the text write is one Spark
     job whose files appear at job commit, so a failed drain leaves neither lines nor
-    commits and the next drain reads the same records again. Returns the counts.
+    commits and the next drain reads the same records again. The lines go to a folder named
+    after the drain's start positions, so drains that begin in the same second stay apart.
+    Returns the counts.
     """
     stamp = stamp or drain_stamp()
     pending = pending.persist()
@@ -140,7 +170,10 @@ def drain_from_commits(
         if pending.isEmpty():
             return {"records": 0, "lines": 0, "skipped_values": 0}
         valid = pending.where(F.col("text").isNotNull())
-        valid.select(F.explode(lines(F.col("text"))).alias("line")).write.mode("overwrite").text(f"{archive_root}/drain_ts={stamp}")
+        starts = pending.groupBy("topic", "partition").agg(F.min("offset").alias("start"))
+        start = starts.agg(F.hex(F.bit_xor(F.xxhash64("topic", "partition", "start")))).first()[0]
+        folder = f"{archive_root}/drain_ts={stamp}/start={start}"
+        valid.select(F.explode(lines(F.col("text"))).alias("line")).write.mode("overwrite").text(folder)
         commits = pending.groupBy("topic", "partition").agg(
             (F.max("offset") + 1).alias("committed_offset"), F.max_by("timestamp", "offset").alias("metadata_ts")
         )
@@ -149,10 +182,10 @@ def drain_from_commits(
             F.current_timestamp().alias("committed_at"),
         ).write.mode("append").parquet(commit_log)
         counts = pending.agg(
-            F.count("*").alias("records"), F.count(F.when(F.col("text").isNull(), 1)).alias("skipped_values")
+            F.count("*").alias("records"), F.count(F.when(F.col("text").isNull(), 1)).alias("skipped_values"),
+            F.coalesce(F.sum(F.when(F.col("text").isNotNull(), line_count(F.col("text")))), F.lit(0)).alias("lines"),
         ).first()
-        return {"records": counts["records"], "skipped_values": counts["skipped_values"],
-                "lines": spark.read.text(f"{archive_root}/drain_ts={stamp}").count()}
+        return counts.asDict()
     finally:
         pending.unpersist()
 

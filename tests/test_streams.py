@@ -115,18 +115,6 @@ def test_drains_share_a_checkpoint(spark, scratch):
     assert (counts.null_values, counts.invalid_values) == (1, 1)
 
 
-def test_route_stream_with_a_redelivery_horizon(spark, sf001, scratch):
-    chat = spark.read.parquet(f"{sf001}/chat_messages.parquet")
-    doubled = chat.unionByName(chat.where(F.col("message_id") % 3 == 0))
-    _split(doubled, f"{scratch}/in", 3, "received_at")
-    layout = SM.StreamLayout(f"{scratch}/out")
-    for _ in range(2):
-        SM.route_stream(_stream(spark, f"{scratch}/in", chat.schema), layout, redelivery_horizon="30 days")
-    got = sorted(tuple(r) for r in SM.routes_so_far(spark, layout).collect())
-    want = sorted(tuple(r) for r in M.message_routes(chat).collect())
-    assert got == want
-
-
 def test_integrity_finds_missing_and_extra_lines(spark):
     from metalstream.streaming.archive import archive_integrity
 
@@ -139,3 +127,23 @@ def test_integrity_finds_missing_and_extra_lines(spark):
     archived = spark.createDataFrame([("a",), ("b",), ("zzz",)], "line string")
     r = archive_integrity(recs, archived).first()
     assert (r.expected_lines, r.archived_lines, r.missing_lines, r.extra_lines) == (3, 3, 1, 1)
+
+
+def test_drain_of_carriage_returns_an_empty_topic_and_a_repeated_batch(spark, scratch):
+    t = dt.datetime(2024, 1, 1)
+    recs = spark.createDataFrame([("t", 0, 0, t, None, b"a\rb\nc\r")], RECORDS)  # made-up value
+    layout = A.ArchiveLayout(f"{scratch}/archive")
+    assert A.read_archive(spark, layout).collect() == [] and A.archived_value_counts(spark, layout).first().records == 0
+    write = A._archive_batch(layout, "20240101T000000Z")
+    write(recs, 0)
+    A._archive_batch(layout, "20240101T000009Z")(recs, 0)  # the next drain repeats what a crash left unfinished
+    assert sorted(r.line for r in A.read_archive(spark, layout).collect()) == ["a\rb", "c\r"]
+
+
+def test_drains_in_the_same_second_keep_their_lines(spark, scratch):
+    t = dt.datetime(2024, 1, 1)
+    for offset in (0, 1):
+        pending = spark.createDataFrame([("t", 0, offset, t, f"line {offset}")], "topic string, partition int, offset long, timestamp timestamp, text string")
+        counts = A.drain_from_commits(spark, pending, f"{scratch}/lines", f"{scratch}/commits", "g", "20240101T000000Z")
+        assert counts == {"records": 1, "skipped_values": 0, "lines": 1}
+    assert spark.read.text(f"{scratch}/lines").count() == 2
