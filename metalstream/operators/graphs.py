@@ -29,7 +29,9 @@ def thread_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     round that resolves nothing proves the rest enter cycles; they get null root and depth.
     """
     ids = nodes.select(F.col("message_id").alias("parent_id")).distinct()
-    linked = nodes.join(ids.withColumn("_known", F.lit(True)), "parent_id", "left")
+    # Most messages answer none; joined on their null parent, all of them would meet in one task.
+    linked = nodes.where("parent_id is not null").join(ids.withColumn("_known", F.lit(True)), "parent_id", "left")
+    linked = linked.unionByName(nodes.where("parent_id is null").withColumn("_known", F.lit(None).cast("boolean")))
     is_root = F.col("parent_id").isNull() | F.col("_known").isNull()
     state = _checkpoint(
         linked.select(

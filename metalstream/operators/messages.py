@@ -128,9 +128,9 @@ def report_requests_monthly(routed_messages: DataFrame) -> DataFrame:
     )
 
 
-def author_sessions(messages: DataFrame, gap_minutes: float = 30.0, partitions: int | None = None) -> DataFrame:
+def author_sessions(messages: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     """Sessions per author split by idle gaps longer than ``gap_minutes``; skew-safe."""
-    s = sessions(messages.select("author_id", "sent_at", "message_id"), ["author_id"], "sent_at", ["message_id"], gap_minutes * 60, partitions)
+    s = sessions(messages.select("author_id", "sent_at", "message_id"), ["author_id"], "sent_at", ["message_id"], gap_minutes * 60)
     return s.groupBy("author_id", "session_start").agg(F.max("sent_at").alias("session_end"), F.count("*").alias("messages"))
 
 
@@ -151,10 +151,11 @@ def delivery_delay_daily(chat: DataFrame, late_seconds: float = 60.0) -> DataFra
     )
 
 
-def approx_distinct_authors_daily(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact message counts and HyperLogLog++ distinct authors per UTC day."""
+def approx_distinct_authors_daily(messages: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Exact message counts and distinct authors per UTC day by a HyperLogLog sketch, which is
+    exact for days with few authors."""
     return messages.groupBy(utc_date("sent_at").alias("day")).agg(
-        F.count("*").alias("messages"), F.approx_count_distinct("author_id", rsd).alias("authors")
+        F.count("*").alias("messages"), F.hll_sketch_estimate(F.hll_sketch_agg("author_id", log2_buckets)).alias("authors")
     )
 
 

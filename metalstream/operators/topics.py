@@ -1,9 +1,8 @@
 """Topic-log and consumer-commit operators.
 
 Records carry ``topic, partition, offset, timestamp, key, value``. Per-partition scans in
-offset order use the helpers in ``operators.sequences``, which switch to block-wise scans
-when a partition is too large for one task, so the partition that a hot key fills is still
-processed by many tasks. Per-key and per-value statistics are grouped aggregates with map-side combine.
+offset order go by blocks of offsets or days (``operators.sequences``), so the partition that
+a hot key fills is still processed by many tasks. Per-key and per-value statistics are grouped aggregates with map-side combine.
 """
 
 from __future__ import annotations
@@ -11,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metalstream.functions.calendar import utc_hour_start
+from metalstream.functions.calendar import utc_date, utc_hour_start
 from metalstream.functions.text import line_count, utf8_text
-from metalstream.operators.sequences import number_block, previous_in_key, running_max_in_key, sessions
+from metalstream.operators.sequences import number_block, sessions, with_previous, with_running_max
 
 TP = ["topic", "partition"]
 
@@ -26,17 +25,6 @@ def _offset_block():
     return number_block("offset", OFFSET_BLOCK)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after counting it under ``max_rows``; otherwise leave the
-    join strategy to the planner (a shuffle join). The counted result is kept in memory so
-    the join does not compute it again."""
-    kept = df.persist()
-    if kept.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
-
-
 def positions(records: DataFrame) -> DataFrame:
     """Next offset, last record time and record count per partition after a full drain."""
     return records.groupBy(*TP).agg(
@@ -57,22 +45,20 @@ def latest_commits(commits: DataFrame) -> DataFrame:
 def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Lag of every consumer group on every partition.
 
-    The (group, partition) grid is built from the distinct group ids, which are consumer
-    metadata (a handful of names), expanded as a literal array over the per-partition
-    summary; no cross join of data rows takes place.
+    Records are counted once per block of offsets. A group's unread records are the counts of
+    the blocks after its committed position, plus the single records behind that position in
+    its own block; no other record is looked at again.
     """
-    groups = sorted(r[0] for r in commits.select("group_id").distinct().collect())
-    ends = records.groupBy(*TP).agg((F.max("offset") + 1).alias("end_offset"), F.min("offset").alias("start_offset"))
-    grid = ends.select(*TP, "end_offset", "start_offset", F.explode(F.array(*[F.lit(g) for g in groups])).alias("group_id"))
-    grid = grid.join(latest_commits(commits), ["group_id", *TP], "left")
-    small = broadcast_if_small(grid.select("group_id", *TP, "committed"))
-    unread = (
-        records.select(*TP, "offset")
-        .join(small, TP)
-        .where(F.col("committed").isNull() | (F.col("offset") >= F.col("committed")))
-        .groupBy("group_id", *TP)
-        .agg(F.count("*").alias("unread_records"))
-    )
+    rows = records.select(*TP, "offset", _offset_block().alias("block"))
+    blocks = rows.groupBy(*TP, "block").agg(F.count("*").alias("n"), F.min("offset").alias("low"), F.max("offset").alias("high"))
+    ends = blocks.groupBy(*TP).agg((F.max("high") + 1).alias("end_offset"), F.min("low").alias("start_offset"))
+    # Groups and partitions are names, not data: every group gets a row for every partition.
+    grid = ends.crossJoin(commits.select("group_id").distinct()).join(latest_commits(commits), ["group_id", *TP], "left")
+    own = number_block("committed", OFFSET_BLOCK)
+    later = grid.join(blocks.select(*TP, "block", "n"), TP).where(F.col("committed").isNull() | (F.col("block") > own))
+    inside = grid.select("group_id", *TP, "committed", own.alias("block")).join(rows, [*TP, "block"]).where("offset >= committed")
+    counts = later.select("group_id", *TP, "n").unionByName(inside.groupBy("group_id", *TP).agg(F.count("*").alias("n")))
+    unread = counts.groupBy("group_id", *TP).agg(F.sum("n").alias("unread_records"))
     lag = F.when(F.col("committed").isNull(), F.col("end_offset") - F.col("start_offset")).otherwise(F.col("end_offset") - F.col("committed"))
     return grid.join(unread, ["group_id", *TP], "left").select(
         "group_id", *TP, "committed", "end_offset", lag.alias("lag_offsets"),
@@ -112,7 +98,7 @@ def late_records(records: DataFrame, lateness_seconds: float = 60.0) -> DataFram
     """Records whose timestamp is earlier than the largest timestamp of any lower offset
     in the partition by more than ``lateness_seconds``."""
     r = records.select(*TP, "offset", "timestamp")
-    scanned = running_max_in_key(r, TP, ["offset"], "timestamp", "max_prior_ts", inclusive=False, block=_offset_block())
+    scanned = with_running_max(r, TP, ["offset"], "timestamp", _offset_block(), "max_prior_ts", inclusive=False)
     late_us = F.unix_micros("max_prior_ts") - F.unix_micros("timestamp")
     return scanned.where(late_us > F.lit(int(lateness_seconds * 1_000_000))).select(
         *TP, "offset", "timestamp", "max_prior_ts", (late_us / F.lit(1_000_000.0)).alias("late_s")
@@ -135,7 +121,7 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
 
 def offset_gaps(records: DataFrame) -> DataFrame:
     offs = records.select(*TP, "offset").distinct()
-    prev = previous_in_key(offs, TP, ["offset"], ["offset"], block=_offset_block())
+    prev = with_previous(offs, TP, ["offset"], ["offset"], _offset_block())
     return prev.where(F.col("offset") - F.col("prev_offset") > 1).select(
         *TP,
         F.col("prev_offset").alias("before_offset"),
@@ -185,7 +171,7 @@ def offset_resets(commits: DataFrame) -> DataFrame:
     keys = ["group_id", *TP]
     order = ["committed_at", "committed_offset"]
     c = commits.select(*keys, *order).distinct()
-    prev = previous_in_key(c, keys, order, ["committed_offset"])
+    prev = with_previous(c, keys, order, ["committed_offset"], utc_date("committed_at"))
     return prev.where(F.col("committed_offset") < F.col("prev_committed_offset")).select(
         *keys,
         "committed_at",
@@ -219,7 +205,7 @@ def resume_positions(records: DataFrame, commits: DataFrame, group: str) -> Data
 
 
 def records_to_archive(records: DataFrame, commits: DataFrame, group: str = "archiver") -> DataFrame:
-    pos = broadcast_if_small(resume_positions(records, commits, group))
+    pos = resume_positions(records, commits, group)
     return (
         records.join(pos, TP)
         .where(F.col("offset") >= F.col("position"))

@@ -49,6 +49,8 @@ def work_root(spark: SparkSession) -> str:
     tools) is a fresh local folder created and recorded in the session.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="metalstream-")
         log.warning("%s is unset; using local folder %s", CHECKPOINT_CONF, root)

@@ -50,9 +50,8 @@ class ParquetTopic:
     def append(self, records: DataFrame, order: str) -> DataFrame:
         """Append ``key, value`` rows (ordered by column ``order`` within a partition);
         returns what was written. The key picks the partition; offsets continue each
-        partition's end. Numbering switches to block-wise over range partitions when a
-        topic partition is too large for one task (see ``operators.sequences``), so a hot
-        key's partition is numbered by many tasks. The
+        partition's end. Numbering goes by range partitions, so a hot key's partition is
+        numbered by many tasks. The
         current ends (one row per topic partition) are broadcast: their size is fixed by
         the topic's partition count."""
         ends = self.read().groupBy("partition").agg((F.max("offset") + 1).alias("_end"))

@@ -58,17 +58,9 @@ def test_resumed_drain_commits_after_archiving(spark, sf001, scratch):
     assert again.count() == 0
 
 
-def test_offset_scans_block_wise_match_plain(spark, sf001, monkeypatch):
-    from metalstream.operators import sequences
-
-    recs = spark.read.parquet(f"{sf001}/topic_records.parquet")
-    plain_late = sorted(tuple(r) for r in T.late_records(recs).collect())
-    plain_gaps = sorted(tuple(r) for r in T.offset_gaps(recs).collect())
-    import functools
-
-    # force the block-wise path with small offset blocks
+def test_results_do_not_depend_on_the_block_size(spark, sf001, monkeypatch):
+    recs, commits = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("topic_records", "consumer_commits"))
+    jobs = [lambda: T.late_records(recs), lambda: T.offset_gaps(recs), lambda: T.consumer_lag(recs, commits)]
+    one_block = [sorted(map(str, job().collect())) for job in jobs]
     monkeypatch.setattr(T, "OFFSET_BLOCK", 97)
-    monkeypatch.setattr(T, "previous_in_key", functools.partial(sequences.previous_in_key, large_key_rows=0))
-    monkeypatch.setattr(T, "running_max_in_key", functools.partial(sequences.running_max_in_key, large_key_rows=0))
-    assert sorted(tuple(r) for r in T.late_records(recs).collect()) == plain_late
-    assert sorted(tuple(r) for r in T.offset_gaps(recs).collect()) == plain_gaps
+    assert [sorted(map(str, job().collect())) for job in jobs] == one_block
