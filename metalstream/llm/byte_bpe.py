@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from metalstream.llm.words import _VALUES, SPACE, pieces, run_hashes, text_bytes
+from metalstream.llm.words import _VALUES, SPACE, cut_rows, pieces, run_hashes, text_bytes
 from metalstream.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 
-_TEXT_BYTES = 1 << 12
+_TEXT_BYTES = 1 << 12  # given to the tokenizer at once
+_PART_BYTES = 1 << 22  # encoded at once
+_PART_TOKENS = 1 << 19  # decoded at once
 
 # Second to last bytes of the UTF-8 forms of white space beyond ASCII (and of other characters).
 _WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81, 0xA0])
@@ -120,7 +122,7 @@ def _encoded(batch: pa.RecordBatch, text_col: str, vocabulary: str) -> tuple[pa.
     ids = ids[_spread((np.cumsum(sizes) - sizes)[each], sizes[each])]
     lists = np.concatenate([[0], np.cumsum(sizes[each])])[np.searchsorted(starts, at)].astype(np.int32)
     token_at = np.concatenate([[0], np.cumsum(np.diff(_token_bytes(vocabulary)[1])[ids])])
-    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)], dtype=np.int32)
     base = np.repeat(characters[at[:-1]], np.diff(lists))
     columns = ids, characters[token_at[:-1] + 1] - 1 - base, characters[token_at[1:]] - base
     return tuple(pa.ListArray.from_arrays(pa.array(lists), pa.array(x, pa.int32())) for x in columns)
@@ -139,8 +141,8 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.record_batch([*batch.columns, *_encoded(batch, text_col, vocabulary)], [*batch.schema.names, *names])
+            for part in pieces(batch, text_col, _PART_BYTES):
+                yield pa.record_batch([*part.columns, *_encoded(part, text_col, vocabulary)], [*part.schema.names, *names])
 
     added = [StructField(name, ArrayType(IntegerType())) for name in names]
     return docs.mapInArrow(run, StructType([*docs.schema, *added]))
@@ -155,14 +157,16 @@ def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, token_at = _token_bytes(vocabulary)
         for batch in batches:
-            lists = batch["ids"]
-            sizes = np.asarray(lists.value_lengths().fill_null(0))
-            ids = lists.flatten().to_numpy()
-            lengths = np.diff(token_at)[ids]
-            at = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(sizes)])]
-            data = table[_spread(token_at[ids], lengths)]
-            decoded = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)])
-            yield pa.record_batch([*batch.columns, decoded], [*batch.schema.names, "decoded"])
+            for part in cut_rows(batch, np.asarray(batch["ids"].value_lengths().fill_null(0)), _PART_TOKENS):
+                lists = part["ids"]
+                sizes = np.asarray(lists.value_lengths().fill_null(0))
+                ids = lists.flatten().to_numpy()
+                lengths = np.diff(token_at)[ids]
+                at = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(sizes)])]
+                data = table[_spread(token_at[ids], lengths)]
+                buffers = [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)]
+                decoded = pa.Array.from_buffers(pa.binary(), part.num_rows, buffers)
+                yield pa.record_batch([*part.columns, decoded], [*part.schema.names, "decoded"])
 
     return tokens.mapInArrow(run, StructType([*tokens.schema, StructField("decoded", BinaryType())]))
 

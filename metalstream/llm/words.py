@@ -97,11 +97,16 @@ def window_hashes(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[n
     return text, position, run_hashes(hashes, starts, starts + length)
 
 
-def pieces(batch: pa.RecordBatch, column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` with about ``most`` bytes of text each, at least one row."""
-    sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+def cut_rows(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` whose rows' ``sizes`` add up to about ``most``, at least one row each."""
     block = np.cumsum(sizes) // most
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield batch.slice(a, b - a)
+
+
+def pieces(batch: pa.RecordBatch, column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with about ``most`` bytes of text each."""
+    sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+    return cut_rows(batch, sizes, most)
