@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metalstream.session import run_folder
 from metalstream.sources.tables import read_table
 
 # Possessive repeats and look-behinds keep matching linear on long runs of such characters;
@@ -193,15 +194,26 @@ def train(proposed: DataFrame) -> Classifier:
     return Classifier(math.log(yes / no) if counts else -math.inf, weights)
 
 
+def accept(proposed: DataFrame) -> DataFrame:
+    """The result of ``propose`` with ``spans``, those that a classifier trained on all of them
+    accepts, in place of ``proposed``.
+
+    Training and the result both read the proposals, so they are saved in the shared work
+    folder; otherwise every pattern would search all texts several times.
+    """
+    spark, folder = proposed.sparkSession, run_folder(proposed.sparkSession, "personal_data")
+    proposed.write.parquet(folder)
+    saved = spark.read.schema(proposed.schema).parquet(folder)
+    return saved.withColumn("spans", F.filter("proposed", train(saved).accepts)).drop("proposed")
+
+
 def find(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``spans``: personal data in ``text_col`` as an array of ``kind, start, end,
     value, before``, by kind, then place. Places are characters from 0, ends exclusive.
 
     A null or empty text has no spans. A column ``spans`` in ``docs`` is replaced.
     """
-    proposed = propose(docs.drop("spans"), text_col)
-    model = train(proposed)
-    return proposed.withColumn("spans", F.filter("proposed", model.accepts)).drop("proposed")
+    return accept(propose(docs.drop("spans"), text_col))
 
 
 def mask(found: DataFrame, text_col: str = "text") -> DataFrame:
@@ -226,7 +238,8 @@ def _listed(spans: Column) -> Column:
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Per document: how many spans of each base kind it has, their digest, and all spans."""
-    found = find(read_table(spark, root, "documents").select("doc_id", "text")).select("doc_id", "spans")
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = accept(propose(docs).drop("text"))
     kinds = F.transform("spans", lambda s: s["kind"])
     number = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE]
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE))
