@@ -140,6 +140,8 @@ def price_regimes(features: DataFrame, k: int = 3, seed: int = 7, max_iter: int
     )
     vec = VectorAssembler(inputCols=["z_r", "z_v"], outputCol="features").transform(z.fillna(0.0, ["z_r", "z_v"]))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="cluster").fit(vec)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"price regimes did not settle in {max_iter} iterations")
     centres = model.clusterCenters()
     order = sorted(range(len(centres)), key=lambda i: (centres[i][1], centres[i][0]))
     relabel = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])

@@ -13,7 +13,8 @@ from metalstream.functions import feed as FF
 from metalstream.functions.calendar import year_prefix
 from metalstream.operators import feed as OF
 from metalstream.operators.prices import PRICE_TABLES
-from metalstream.session import run_folder
+from metalstream.session import job_folder, run_folder
+from metalstream.sources.feed_http import Fetcher, fetch_feed, http_fetch
 from metalstream.sources.tables import read_table
 from metalstream.sources.versioned import VersionedTable
 from metalstream.sources.warehouse import ParquetWarehouse
@@ -214,6 +215,20 @@ def feed_request_calendar(spark: SparkSession, root: str, start: dt.date | None
     return request_calendar(read_table(spark, root, "metals"), start, end, materials)
 
 
+def feed_fetch(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None,
+               materials: Sequence[str] = DEFAULT_MATERIALS, fetcher: Fetcher = http_fetch, api_key: str = "",
+               parallelism: int = 8, into: str | None = None) -> DataFrame:
+    """Fetch every weekday of the range for each material from the price service and save the
+    raw responses, also to table ``feed_responses`` of warehouse ``into``; returns them."""
+    requests = feed_request_calendar(spark, root, start, end, materials)
+    saved = run_folder(spark, "feed_fetch")
+    fetch_feed(requests, api_key=api_key, fetcher=fetcher, parallelism=parallelism).write.parquet(saved)
+    responses = spark.read.parquet(saved)
+    if into:
+        ParquetWarehouse(spark, into).append("feed_responses", responses)
+    return responses
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -245,12 +260,12 @@ def run_ingest(spark: SparkSession, responses: DataFrame, warehouse: ParquetWare
     return OF.accepted_rows(staged)
 
 
-def price_feed_ingest(spark: SparkSession, root: str, materials: Sequence[str] = DEFAULT_MATERIALS) -> DataFrame:
-    """Ingest every saved response into a fresh warehouse under the work folder and return
-    the accepted rows."""
-    folder = run_folder(spark, "price_feed_ingest")
-    wh = ParquetWarehouse(spark, f"{folder}/warehouse")
-    return run_ingest(spark, _responses(spark, root), wh, f"{folder}/staged", materials)
+def price_feed_ingest(spark: SparkSession, root: str, materials: Sequence[str] = DEFAULT_MATERIALS,
+                      into: str | None = None) -> DataFrame:
+    """Append every saved response's rows to warehouse ``into`` (again, if it is run again) and
+    return the accepted rows."""
+    wh = ParquetWarehouse(spark, job_folder(spark, "warehouse", into))
+    return run_ingest(spark, _responses(spark, root), wh, run_folder(spark, "feed_staged"), materials)
 
 
 def feed_rejects(spark: SparkSession, root: str, materials: Sequence[str] = DEFAULT_MATERIALS) -> DataFrame:
@@ -312,10 +327,12 @@ def merge_latest(table: VersionedTable, accepted_with_fetch: DataFrame) -> int:
     return table.write(OF.upsert_latest(candidates))
 
 
-def price_upsert_latest(spark: SparkSession, root: str, materials: Sequence[str] = DEFAULT_MATERIALS) -> DataFrame:
-    """Merge every accepted feed row into a keyed table (newest fetch wins) and return it."""
+def price_upsert_latest(spark: SparkSession, root: str, materials: Sequence[str] = DEFAULT_MATERIALS,
+                        into: str | None = None) -> DataFrame:
+    """Merge every accepted feed row into the keyed table kept in ``into`` (newest fetch wins)
+    and return it."""
     outcomes = OF.feed_outcomes(_responses(spark, root), materials).where(F.col("outcome") == FF.ACCEPTED)
-    table = VersionedTable(spark, run_folder(spark, "price_upsert_latest"))
+    table = VersionedTable(spark, job_folder(spark, "price_upsert_latest", into))
     merge_latest(table, outcomes)
     return table.read().select("material", "price_date", "value1", "value2", "response_id")
 
@@ -376,16 +393,16 @@ def run_daily_feed(spark: SparkSession, responses: DataFrame, run_date: dt.date,
 
 
 def daily_feed_run(spark: SparkSession, root: str, run_date: dt.date | None = None,
-                   materials: Sequence[str] = DEFAULT_MATERIALS) -> DataFrame:
-    """Run the daily load into a fresh warehouse; ``run_date`` defaults to the latest
+                   materials: Sequence[str] = DEFAULT_MATERIALS, into: str | None = None) -> DataFrame:
+    """Append one day's prices to warehouse ``into``; ``run_date`` defaults to the latest
     weekday with a saved response."""
     responses = _responses(spark, root)
     if run_date is None:
         run_date = (
             OF.select_materials(responses, materials).where(F.weekday("request_date") < 5).agg(F.max("request_date")).first()[0]
         )
-    folder = run_folder(spark, "daily_feed_run")
-    return run_daily_feed(spark, responses, run_date, ParquetWarehouse(spark, f"{folder}/warehouse"), f"{folder}/staged", materials)
+    wh = ParquetWarehouse(spark, job_folder(spark, "warehouse", into))
+    return run_daily_feed(spark, responses, run_date, wh, run_folder(spark, "feed_staged"), materials)
 
 
 # ---------------------------------------------------------------- compaction
@@ -400,9 +417,10 @@ def compact_table(spark: SparkSession, rows: DataFrame, target: VersionedTable)
     return target.read()
 
 
-def price_table_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Compact both price tables into new versions under the work folder."""
-    folder = run_folder(spark, "price_table_compaction")
+def price_table_compaction(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
+    """Compact both price tables into new versions in ``into``; ``reports.report_from_table``
+    takes the current version of each (``VersionedTable(spark, f"{into}/gold_prices").read()``)."""
+    folder = job_folder(spark, "price_table_compaction", into)
     parts = []
     for spec in PRICE_TABLES:
         a, b = ("usd_am", "usd_pm") if spec.material == "GOLD" else ("usd", "alt_price")

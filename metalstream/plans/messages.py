@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from metalstream.functions.commands import Vocabulary
 from metalstream.operators import graphs as G
 from metalstream.operators import messages as M
-from metalstream.session import run_folder
+from metalstream.session import job_folder, run_folder
 from metalstream.sources.tables import read_table
 from metalstream.sources.topic import ParquetTopic
 
@@ -153,14 +153,13 @@ def message_routes(spark: SparkSession, root: str, vocab: Vocabulary = Vocabular
 
 
 def topic_publish(spark: SparkSession, root: str, topic: str = "chat_payloads", vocab: Vocabulary = Vocabulary(),
-                  bot_author_id: int = BOT) -> DataFrame:
-    """Publish each publish-routed payload to a topic log under the work folder; returns
-    the published payloads."""
-    payloads = M.publish_payloads(M.message_routes(_chat(spark, root), vocab, bot_author_id))
-    staged = run_folder(spark, "topic_publish")
-    payloads.write.parquet(f"{staged}/payloads")
-    saved = spark.read.parquet(f"{staged}/payloads")
-    ParquetTopic(spark, f"{staged}/topic", topic).append(saved, order="message_id")
+                  bot_author_id: int = BOT, into: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Publish each publish-routed payload to the topic kept in ``into``; returns the
+    published payloads. Publishing a batch id again replaces its records."""
+    staged = run_folder(spark, "topic_payloads")
+    M.publish_payloads(M.message_routes(_chat(spark, root), vocab, bot_author_id)).write.parquet(staged)
+    saved = spark.read.parquet(staged)
+    ParquetTopic(spark, job_folder(spark, "topic_publish", into), topic).append(saved, batch_id)
     return saved
 
 

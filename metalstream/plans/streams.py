@@ -1,5 +1,8 @@
-"""Streaming jobs over the table folder. Each run gets fresh folders under the work root,
-streams the whole table through and returns what the job wrote."""
+"""Streaming jobs over the table folder.
+
+Each streams what its table holds and returns all that the job has written. Results and
+progress are kept in ``into``, so the next run on it adds only what is new; without ``into``
+a run starts from the beginning in a new folder."""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from metalstream.functions.commands import Vocabulary
 from metalstream.plans.messages import EARLIEST_COPY_ORDER
 from metalstream.operators.prices import PRICE_TABLES
-from metalstream.session import run_folder
+from metalstream.session import job_folder
 from metalstream.sources.tables import read_stream, read_table
 from metalstream.sources.topic import ParquetTopic
 from metalstream.sources.versioned import VersionedTable
@@ -58,34 +61,34 @@ SELECT unnest(string_split(txt, chr(10))) AS line FROM t WHERE txt IS NOT NULL
 
 
 def feed_response_stream(spark: SparkSession, root: str, materials: Sequence[str] = ("GOLD", "SILVER"),
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, into: str | None = None) -> DataFrame:
     """Continuously ingest saved responses; returns the accepted rows written."""
-    layout = SF.FeedStreamLayout(run_folder(spark, "feed_response_stream"))
+    layout = SF.FeedStreamLayout(job_folder(spark, "feed_response_stream", into))
     SF.ingest_stream(read_stream(spark, root, "feed_responses", max_files_per_trigger), layout, materials)
     return SF.accepted_so_far(spark, layout)
 
 
-def message_route_stream(spark: SparkSession, root: str, vocab: Vocabulary = Vocabulary()) -> DataFrame:
+def message_route_stream(spark: SparkSession, root: str, vocab: Vocabulary = Vocabulary(), into: str | None = None) -> DataFrame:
     """Route chat messages as they stream in, once per message id, publishing payloads
-    to a topic log under the work folder."""
-    layout = SM.StreamLayout(run_folder(spark, "message_route_stream"))
+    to the topic."""
+    layout = SM.StreamLayout(job_folder(spark, "message_route_stream", into))
     topic = ParquetTopic(spark, layout.table("topic"), "chat_payloads")
     SM.route_stream(read_stream(spark, root, "chat_messages"), layout, vocab,
-                    publish=lambda payloads: topic.append(payloads, order="message_id"))
+                    publish=topic.append)
     return SM.routes_so_far(spark, layout)
 
 
-def route_counts_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
+def route_counts_hourly_stream(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
     """Hourly route counts on event time, maintained as messages stream in."""
-    layout = SM.StreamLayout(run_folder(spark, "route_counts_hourly_stream"))
+    layout = SM.StreamLayout(job_folder(spark, "route_counts_hourly_stream", into))
     SM.route_stream(read_stream(spark, root, "chat_messages"), layout)
     SM.hourly_route_counts_stream(SM.routed_stream(spark, layout), layout)
     return SM.hourly_counts_so_far(spark, layout)
 
 
-def streaming_yearly_max(spark: SparkSession, root: str) -> DataFrame:
+def streaming_yearly_max(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
     """Yearly maxima per material, kept current as price rows stream in."""
-    folder = run_folder(spark, "streaming_yearly_max")
+    folder = job_folder(spark, "streaming_yearly_max", into)
     parts = [
         read_stream(spark, root, s.table).select(F.lit(s.material).alias("material"), "date", F.col(s.report_column).alias("price"))
         for s in PRICE_TABLES
@@ -98,10 +101,10 @@ def streaming_yearly_max(spark: SparkSession, root: str) -> DataFrame:
     return SP.current_report(spark, target)
 
 
-def topic_archive_drain(spark: SparkSession, root: str, topic: str = "chat_payloads") -> DataFrame:
-    """Drain ``topic`` from its earliest offsets into a text archive stamped with the
-    drain's start time; returns the archived lines."""
-    layout = A.ArchiveLayout(run_folder(spark, "topic_archive_drain"))
+def topic_archive_drain(spark: SparkSession, root: str, topic: str = "chat_payloads", into: str | None = None) -> DataFrame:
+    """Drain ``topic`` from where the last drain into ``into`` ended (first, its earliest
+    offsets) into a text archive stamped with the drain's start time; returns the archived lines."""
+    layout = A.ArchiveLayout(job_folder(spark, "topic_archive_drain", into))
     records = read_stream(spark, root, "topic_records").where(F.col("topic") == topic)
     A.archive_topic(records, layout, stamp=A.drain_stamp())
     counts = A.archived_value_counts(spark, layout).first()
@@ -110,9 +113,9 @@ def topic_archive_drain(spark: SparkSession, root: str, topic: str = "chat_paylo
     return A.read_archive(spark, layout).select("line", "drain_ts")
 
 
-def topic_archive_stream(spark: SparkSession, root: str) -> DataFrame:
+def topic_archive_stream(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
     """Archive every topic record exactly once; returns the archived lines."""
-    layout = A.ArchiveLayout(run_folder(spark, "topic_archive_stream"))
+    layout = A.ArchiveLayout(job_folder(spark, "topic_archive_stream", into))
     A.archive_topic(read_stream(spark, root, "topic_records"), layout)
     return A.read_archive(spark, layout).select("line")
 
@@ -120,7 +123,7 @@ def topic_archive_stream(spark: SparkSession, root: str) -> DataFrame:
 def archive_integrity(spark: SparkSession, root: str, topic: str = "chat_payloads") -> DataFrame:
     """Drain ``topic`` into a fresh archive, then check the archive against the topic's
     records: expected and archived line counts, and lines missing or in excess."""
-    layout = A.ArchiveLayout(run_folder(spark, "archive_integrity"))
+    layout = A.ArchiveLayout(job_folder(spark, "archive_integrity", None))
     records = read_stream(spark, root, "topic_records").where(F.col("topic") == topic)
     A.archive_topic(records, layout, stamp=A.drain_stamp())
     expected = read_table(spark, root, "topic_records").where(F.col("topic") == topic)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metalstream.operators import topics as T
+from metalstream.session import job_folder, run_folder
 from metalstream.sources.tables import read_table
+from metalstream.streaming.archive import drain_from_commits, read_or_empty
 
 CONSUMER_POSITIONS_SQL = """
 SELECT topic, partition, max("offset") + 1 AS next_offset, arg_max_null("timestamp", "offset") AS last_record_ts,
@@ -196,16 +198,15 @@ def approx_distinct_payloads(spark: SparkSession, root: str) -> DataFrame:
     return T.approx_distinct_values(_records(spark, root))
 
 
-def archive_drain_resume(spark: SparkSession, root: str, group: str = "archiver") -> DataFrame:
-    """Resume ``group`` from its committed positions: list the records the drain archives,
-    archive them under the work folder and commit the new positions after the lines are
-    written. Returns the listed records."""
-    from metalstream.session import run_folder
-    from metalstream.streaming.archive import drain_from_commits
-
-    folder = run_folder(spark, "archive_drain_resume")
-    pending = T.records_to_archive(_records(spark, root), _commits(spark, root), group)
-    pending.write.parquet(f"{folder}/pending")
-    listed = spark.read.parquet(f"{folder}/pending")
+def archive_drain_resume(spark: SparkSession, root: str, group: str = "archiver", into: str | None = None) -> DataFrame:
+    """Resume ``group`` from its last committed positions, in the table or by an earlier drain
+    into ``into``: list the records the drain archives, archive them in ``into`` and commit the
+    new positions after the lines are written. Returns the listed records."""
+    folder = job_folder(spark, "archive_drain_resume", into)
+    commits = _commits(spark, root)
+    commits = commits.unionByName(read_or_empty(spark.read.parquet, f"{folder}/commits", commits.schema))
+    staged = run_folder(spark, "pending_records")
+    T.records_to_archive(_records(spark, root), commits, group).write.parquet(staged)
+    listed = spark.read.parquet(staged)
     drain_from_commits(spark, listed, f"{folder}/archive", f"{folder}/commits", group)
     return listed

@@ -61,3 +61,8 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the work root for one run of a job."""
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def job_folder(spark: SparkSession, name: str, into: str | None) -> str:
+    """Where a job keeps what it writes: ``into``, which later runs continue, or a new folder."""
+    return into.rstrip("/") if into else run_folder(spark, name)

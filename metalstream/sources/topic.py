@@ -1,9 +1,8 @@
-"""The keyed payload topic: Kafka when its connector is present, else a Parquet log.
+"""The keyed payload topic: Kafka, or a folder of Parquet records.
 
-Both expose records with Kafka's source schema (``topic, partition, offset, timestamp,
-key, value``). ``ParquetTopic`` keeps the log as Parquet files under one folder and is what
-tests and replays use; ``KafkaTopic`` maps the same calls onto Spark's Kafka source and
-sink (options such as ``kafka.bootstrap.servers`` are passed through).
+Both take ``key, value`` rows in numbered batches. ``ParquetTopic`` replaces a batch that is
+published again, so each record stands there once; Kafka can't, so a batch repeated after a
+crash is delivered at least once.
 """
 
 from __future__ import annotations
@@ -13,86 +12,48 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metalstream.operators.sequences import row_number_in_key
-
-RECORD_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
-
-
-def key_partition(key, value, partitions: int):
-    """Partition chosen by the key's hash; keyless records spread by value hash."""
-    h = F.when(key.isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(value, F.rand()))
-    return F.pmod(h, F.lit(partitions)).cast("int")
+from metalstream.streaming.runner import batch_path
 
 
 @dataclass
 class ParquetTopic:
+    """Records ``topic, key, value`` below ``root``, in one folder per batch."""
+
     spark: SparkSession
     root: str
     topic: str = "chat_payloads"
-    partitions: int = 4
-
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.root)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def read(self) -> DataFrame:
-        if not self._exists():
-            return self.spark.createDataFrame([], RECORD_SCHEMA)
-        return self.spark.read.schema(RECORD_SCHEMA).parquet(self.root)
-
-    def read_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(RECORD_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.root)
-
-    def append(self, records: DataFrame, order: str) -> DataFrame:
-        """Append ``key, value`` rows (ordered by column ``order`` within a partition);
-        returns what was written. The key picks the partition; offsets continue each
-        partition's end. Numbering goes by range partitions, so a hot key's partition is
-        numbered by many tasks. The
-        current ends (one row per topic partition) are broadcast: their size is fixed by
-        the topic's partition count."""
-        ends = self.read().groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
-        rows = records.select(order, "key", "value").withColumn("partition", key_partition(F.col("key"), F.col("value"), self.partitions))
-        numbered = row_number_in_key(rows, ["partition"], [order], "_n")
-        out = (
-            numbered.join(F.broadcast(ends), "partition", "left")
-            .select(
-                F.lit(self.topic).alias("topic"),
-                "partition",
-                (F.coalesce("_end", F.lit(0)) + F.col("_n") - 1).cast("bigint").alias("offset"),
-                F.current_timestamp().alias("timestamp"),
-                "key",
-                "value",
-            )
-        )
-        out.write.mode("append").parquet(self.root)
-        return out
+        return self.spark.read.parquet(self.root).select("topic", "key", "value")
+
+    def append(self, records: DataFrame, batch_id: int) -> None:
+        """Publish ``records`` as batch ``batch_id``, in place of an earlier try of it."""
+        rows = records.select(F.lit(self.topic).alias("topic"), "key", "value")
+        rows.write.mode("overwrite").parquet(batch_path(self.root, batch_id))
 
 
 @dataclass
 class KafkaTopic:
+    """A topic on a broker; ``options`` (such as ``kafka.bootstrap.servers``) go to Spark's
+    Kafka source and sink. Records have its ``topic, partition, offset, timestamp, key, value``."""
+
     spark: SparkSession
     topic: str
     options: dict = field(default_factory=dict)
 
+    def source_options(self) -> dict:
+        return {**self.options, "subscribe": self.topic, "startingOffsets": "earliest"}
+
     def read(self) -> DataFrame:
-        return self.spark.read.format("kafka").options(**self.options).option("subscribe", self.topic).option(
-            "startingOffsets", "earliest"
-        ).load().select("topic", "partition", "offset", "timestamp", "key", "value")
+        reader = self.spark.read.format("kafka").options(**self.source_options())
+        return reader.load().select("topic", "partition", "offset", "timestamp", "key", "value")
 
     def read_stream(self, max_offsets_per_trigger: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.options).option("subscribe", self.topic).option(
-            "startingOffsets", "earliest"
-        )
+        reader = self.spark.readStream.format("kafka").options(**self.source_options())
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return reader.load().select("topic", "partition", "offset", "timestamp", "key", "value")
 
-    def append(self, records: DataFrame, order: str | None = None) -> DataFrame:
-        """Publish ``key, value`` rows; no partition column, so the producer's key hash
-        chooses the partition."""
+    def append(self, records: DataFrame, batch_id: int) -> None:
+        """Publish ``key, value`` rows; the producer's key hash chooses the partition."""
         records.select("key", "value").write.format("kafka").options(**self.options).option("topic", self.topic).save()
-        return records

@@ -13,16 +13,19 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metalstream.sources.tables import table_path
+
 
 @dataclass
 class ParquetWarehouse:
-    """Tables as Parquet folders ``<root>/<table>``; appends add files, never rewrite."""
+    """Tables as Parquet folders ``<root>/<table>.parquet``; appends add files, never rewrite.
+    Every job can read ``root`` as its table folder."""
 
     spark: SparkSession
     root: str
 
     def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+        return table_path(self.root, table)
 
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table))

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from metalstream.functions.text import line_count, lines, utf8_text
 from metalstream.streaming.runner import batch_path, run_available
@@ -78,7 +79,7 @@ def _batch_stamp(spark: SparkSession, layout: ArchiveLayout, batch_id: int, stam
     """The stamp of this batch: the one saved when it was first tried, else ``stamp``. A batch
     that a later drain repeats after a crash so overwrites its own lines."""
     path = batch_path(layout.stamps, batch_id)
-    saved = _read_or_empty(spark.read.text, path, "value string").first()
+    saved = read_or_empty(spark.read.text, path, "value string").first()
     if saved is None:
         spark.createDataFrame([(stamp,)], "value string").write.mode("overwrite").text(path)
     return saved["value"] if saved else stamp
@@ -115,7 +116,7 @@ def archive_topic(records: DataFrame, layout: ArchiveLayout, stamp: str | None =
     return run_available(writer, layout.checkpoint)
 
 
-def _read_or_empty(read: Callable[[str], DataFrame], path: str, schema: str) -> DataFrame:
+def read_or_empty(read: Callable[[str], DataFrame], path: str, schema: str | StructType) -> DataFrame:
     """``read(path)``, or no rows if nothing was ever written there."""
     try:
         return read(path)
@@ -128,21 +129,21 @@ def _read_or_empty(read: Callable[[str], DataFrame], path: str, schema: str) ->
 def read_archive(spark: SparkSession, layout: ArchiveLayout) -> DataFrame:
     """Archived lines (with ``drain_ts`` for drains). Only newlines end a line; a carriage
     return belongs to it."""
-    df = _read_or_empty(lambda path: spark.read.option("lineSep", "\n").text(path), layout.lines, "value string, drain_ts string")
+    df = read_or_empty(lambda path: spark.read.option("lineSep", "\n").text(path), layout.lines, "value string, drain_ts string")
     return df.withColumnRenamed("value", "line").drop("batch_id")
 
 
 def committed_positions(spark: SparkSession, layout: ArchiveLayout) -> DataFrame:
     """Latest archived position per partition."""
     schema = "topic string, partition int, next_offset bigint, last_record_ts timestamp"
-    p = _read_or_empty(spark.read.parquet, layout.positions, schema)
+    p = read_or_empty(spark.read.parquet, layout.positions, schema)
     return p.groupBy("topic", "partition").agg(
         F.max("next_offset").alias("next_offset"), F.max_by("last_record_ts", "next_offset").alias("last_record_ts")
     )
 
 
 def archived_value_counts(spark: SparkSession, layout: ArchiveLayout) -> DataFrame:
-    c = _read_or_empty(spark.read.parquet, layout.counts, "records bigint, null_values bigint, invalid_values bigint")
+    c = read_or_empty(spark.read.parquet, layout.counts, "records bigint, null_values bigint, invalid_values bigint")
     return c.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(x) for x in ("records", "null_values", "invalid_values")])
 
 

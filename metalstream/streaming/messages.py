@@ -49,15 +49,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def route_stream(chat: DataFrame, layout: StreamLayout, vocab: Vocabulary = Vocabulary(), bot_author_id: int = M.BOT_AUTHOR_ID,
-                 publish: Callable[[DataFrame], object] | None = None):
+                 publish: Callable[[DataFrame, int], object] | None = None):
     """Route each new user message once and stage its publish payload; runs to the end of
     the available input (call again to resume).
 
-    ``publish`` (for example ``ParquetTopic(...).append`` or ``KafkaTopic(...).append``
-    with ``order`` bound) receives each batch's staged payloads after they are written; a
-    marker per batch keeps a replayed batch from publishing again, so a record is
-    published twice only if a crash falls between publishing and the marker
-    (at-least-once, like any Kafka producer).
+    ``publish`` (``ParquetTopic(...).append`` or ``KafkaTopic(...).append``) receives each
+    batch's staged payloads and its id after they are written. A marker per batch keeps a
+    replayed batch from publishing again; if a crash falls between publishing and the marker,
+    a Parquet topic replaces the batch, and a Kafka topic receives it twice.
     """
     users = chat.where(F.col("edited_at").isNull() & ~F.col("author_id").eqNullSafe(F.lit(bot_author_id)))
     cols = ["author_id", "content", "sent_at", "received_at"]
@@ -81,7 +80,7 @@ def route_stream(chat: DataFrame, layout: StreamLayout, vocab: Vocabulary = Voca
         M.publish_payloads(saved).write.mode("overwrite").parquet(outbox)
         marker = batch_path(layout.table("published"), batch_id)
         if publish is not None and not _exists(spark, marker):
-            publish(spark.read.parquet(outbox))
+            publish(spark.read.parquet(outbox), batch_id)
             spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
 
     return run_available(seen.writeStream.outputMode("update").foreachBatch(write), layout.checkpoint("routes"))

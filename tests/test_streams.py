@@ -3,6 +3,8 @@ stops, more files arrive, the job resumes on the same checkpoint."""
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -56,10 +58,16 @@ def test_route_stream_writes_each_message_once(spark, sf001, scratch):
     _split(doubled, f"{scratch}/in", 3, "received_at")
     layout = SM.StreamLayout(f"{scratch}/out")
     topic = ParquetTopic(spark, f"{scratch}/topic")
+    tries = []
 
-    def publish(df):
-        topic.append(df, order="message_id")
+    def publish(payloads, batch_id):
+        topic.append(payloads, batch_id)
+        tries.append(batch_id)
+        if len(tries) == 2:
+            raise OSError("lost after publishing")  # before the batch is marked as published
 
+    with pytest.raises(StreamingQueryException):
+        SM.route_stream(_stream(spark, f"{scratch}/in", chat.schema), layout, publish=publish)
     SM.route_stream(_stream(spark, f"{scratch}/in", chat.schema), layout, publish=publish)
     SM.route_stream(_stream(spark, f"{scratch}/in", chat.schema), layout, publish=publish)
     got = sorted(tuple(r) for r in SM.routes_so_far(spark, layout).collect())

@@ -2,7 +2,7 @@
 from pyspark.sql import functions as F
 
 from metalstream.operators import topics as T
-from metalstream.sources.topic import ParquetTopic
+from metalstream.sources.topic import KafkaTopic, ParquetTopic
 
 
 def test_heavy_keys_exact(spark):
@@ -28,18 +28,14 @@ def test_resume_never_skips_or_repeats(spark, sf001):
     assert got == want
 
 
-def test_parquet_topic_appends_by_key(spark, scratch):
-    topic = ParquetTopic(spark, f"{scratch}/topic", partitions=4)
+def test_a_batch_published_again_replaces_its_records(spark, scratch):
+    topic = ParquetTopic(spark, f"{scratch}/topic")
     payloads = spark.createDataFrame([(i, f"p{i % 5}".encode()) for i in range(40)], "message_id long, key binary").withColumn("value", F.col("key"))
-    topic.append(payloads, order="message_id")
-    topic.append(payloads, order="message_id")
-    log = topic.read()
-    assert log.count() == 80
-    # one partition per key, and offsets 0..n-1 without repeats in every partition
-    assert log.groupBy("key").agg(F.count_distinct("partition").alias("p")).where("p > 1").count() == 0
-    for r in log.groupBy("partition").agg(F.count("*").alias("n"), F.min("offset").alias("lo"), F.max("offset").alias("hi"),
-                                           F.count_distinct("offset").alias("d")).collect():
-        assert (r.lo, r.hi, r.d) == (0, r.n - 1, r.n)
+    for batch_id in (0, 1, 1):
+        topic.append(payloads, batch_id)
+    assert sorted(bytes(r.key) for r in topic.read().collect()) == sorted(2 * [f"p{i % 5}".encode() for i in range(40)])
+    kafka = KafkaTopic(spark, "payloads", {"kafka.bootstrap.servers": "broker:9092"})  # made-up address
+    assert kafka.source_options() == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "payloads", "startingOffsets": "earliest"}
 
 
 def test_resumed_drain_commits_after_archiving(spark, sf001, scratch):
