@@ -28,8 +28,7 @@ VOCABULARY = CLASSES * CLASS_WORDS
 RARE = VOCABULARY - 1  # the symbol of all words beyond the vocabulary
 COMMON = 1 << 18  # words whose counts every task holds; the rest are joined
 WINDOW, WINDOWS = 16, 4  # tokens per backpropagation, and how many windows share a state
-STRIDE = 1024  # a run of windows is learned for every so many tokens of a document
-ROUNDS = 2
+ROUNDS = 2  # each learns every ROUNDS-th run of windows, so together they learn all tokens once
 BATCH = 128
 RATE = 0.01
 GROUPS = 64
@@ -167,7 +166,7 @@ def gradients(p: Parameters, symbols: np.ndarray, state: np.ndarray) -> tuple[Pa
     grads = [np.zeros_like(x) for x in p]
     found, back = _output(p, np.concatenate(states[1:]), symbols[:, 1:].T.ravel(), grads)
     back = back.reshape(len(steps), *state.shape)
-    later = np.zeros_like(state)
+    later, given = np.zeros_like(state), []
     for t in reversed(range(len(steps))):
         (keep, reset, new, carried), before = steps[t], states[t]
         slope = back[t] + later
@@ -175,11 +174,24 @@ def gradients(p: Parameters, symbols: np.ndarray, state: np.ndarray) -> tuple[Pa
         at_gates = np.concatenate([slope * (before - new) * keep * (1 - keep), at_new * carried * reset * (1 - reset)], axis=1)
         at_state = np.concatenate([at_gates, at_new * reset], axis=1)
         grads[1] += before.T @ at_state
-        np.add.at(grads[0], symbols[:, t], np.concatenate([at_gates, at_new], axis=1))
+        given.append(np.concatenate([at_gates, at_new], axis=1))
         later = slope * keep + at_state @ p[1].T
+    read = symbols[:, -2::-1].T.ravel()
+    order = np.argsort(read, kind="stable")
+    own, first = np.unique(read[order], return_index=True)
+    grads[0][own] = np.add.reduceat(np.concatenate(given)[order], first)
     return [g / len(found) for g in grads], states[-1], -float(found.mean())
 
 
+def runs_of_round(symbols: np.ndarray, number: int) -> np.ndarray:
+    """The runs of windows that round ``number`` learns, one per row, each after the symbol before
+    it. The last run is filled up with ends."""
+    length = WINDOW * WINDOWS
+    padded = np.zeros(1 + -(-len(symbols) // length) * length, np.int32)
+    padded[1 : len(symbols) + 1] = symbols
+    return padded[np.arange(number * length, len(padded) - 1, ROUNDS * length)[:, None] + np.arange(length + 1)]
+
+
 def _learn(p: Parameters, runs: np.ndarray) -> int:
     """Adapt ``p`` to runs of windows (rows of symbols) by Adam; returns the number of steps."""
     moments, count = [[np.zeros_like(x) for x in p] for _ in range(2)], 0
@@ -199,7 +211,7 @@ def _learn(p: Parameters, runs: np.ndarray) -> int:
 def train(docs: DataFrame, common: Counts) -> Parameters:
     """A model of the texts in ``docs`` (column ``text``). Texts shorter than a run of windows are
     read together with those that follow them."""
-    parameters, length = unigram(common), WINDOW * WINDOWS
+    parameters = unigram(common)
     for number in range(ROUNDS):
         start = parameters
 
@@ -207,10 +219,7 @@ def train(docs: DataFrame, common: Counts) -> Parameters:
             own, steps = [x.copy() for x in start], 0
             for batch in batches:
                 if batch.num_rows:
-                    tokens, _ = _tokens(batch)
-                    symbols = np.append(common.look_up(tokens)[0], np.zeros(length, np.int32))
-                    at = np.arange(number * length, len(tokens), STRIDE)[:, None] + np.arange(length + 1)
-                    steps += _learn(own, symbols[np.minimum(at, len(symbols) - 1)])
+                    steps += _learn(own, runs_of_round(common.look_up(_tokens(batch)[0])[0], number))
             flat = np.concatenate([x.ravel() for x in own]) * np.float32(steps)
             group = int.from_bytes(flat[:8].tobytes()[:4], "little") % GROUPS
             if steps:

@@ -45,6 +45,14 @@ def test_gradients_match_differences():
         assert math.isclose((loss[0] - loss[1]) / 2e-5, g[at], rel_tol=1e-4)
 
 
+def test_the_rounds_learn_every_token_once():
+    for size in (1, 64, 65, 5000):
+        symbols = np.arange(1, size + 1)
+        runs = [r for number in range(lm.ROUNDS) for r in lm.runs_of_round(symbols, number)]
+        assert sorted(x for r in runs for x in r[1:] if x) == symbols.tolist()
+        assert all(b in (a + 1, 0) for r in runs for a, b in zip(r, r[1:]))
+
+
 def test_odd_rows(spark):
     texts = [None, "", "a A a", "b " * 30000, "b " * 30000, "never seen"]
     docs = spark.createDataFrame([(None if i == 2 else 1, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string")
