@@ -6,8 +6,10 @@ which two documents are compared adapts to how crowded their region is, and no r
 expanded into all pairs. In a crowd of edited copies, some may resemble only the original,
 which need not be their neighbour; so each document is also compared with the most central
 one of each of its regions. Candidates are confirmed on full sets: first each document with
-the most central of all, then the pairs that this has not linked already. Equal sets are
-collapsed beforehand, so copies cost no comparisons.
+the most central of all, then the pairs that this has not linked already. What a region then
+still holds apart is compared pair by pair, so nothing that shares a region with its like is
+missed; that is cheap where most of a crowd is linked by then, and takes all pairs where
+nothing is. Equal sets are collapsed beforehand, so copies cost no comparisons.
 """
 
 from __future__ import annotations
@@ -76,7 +78,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows at most ``NEIGHBOURS`` apart whose keys share ``LEAST_DEPTH`` values."""
+    """Pairs of rows at most ``NEIGHBOURS`` apart whose keys share ``LEAST_DEPTH`` values. A row
+    that may share them with any other is also paired with itself."""
     ids, sizes, keys = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, DEPTH + 1), np.uint32)
     for batch in batches:
         own = np.array([np.frombuffer(k, np.uint32) for k in batch["key"].to_pylist()], np.uint32).reshape(-1, DEPTH)
@@ -84,6 +87,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = len(ids)
         ids, sizes = np.append(ids, batch["id"].to_numpy()), np.append(sizes, batch["n_shingles"].to_numpy())
         keys = np.concatenate([keys, own])
+        same = (keys[1:, : LEAST_DEPTH + 1] == keys[:-1, : LEAST_DEPTH + 1]).all(axis=1)
+        crowded = np.zeros(len(ids), bool)
+        crowded[1:] |= same
+        crowded[:-1] |= same
+        if not done:
+            crowded[:1] = True  # its region may begin in the range before
+        yield pa.record_batch([pa.array(ids[crowded])] * 2, ["a", "b"])
         for step in range(1, NEIGHBOURS + 1):
             b = np.arange(max(done, step), len(ids))
             a = b - step
@@ -92,6 +102,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = ids[a[near]], ids[b[near]]
             yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
         ids, sizes, keys = (x[-NEIGHBOURS:] for x in (ids, sizes, keys))
+    yield pa.record_batch([pa.array(ids[-1:])] * 2, ["a", "b"])  # its region may go on in the next range
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -125,14 +136,13 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     forest = classes.select("id", "n_shingles", "signature", tree).select("id", "n_shingles", "tree", key.alias("key"))
     order = ["tree", "key", "id"]
     near = forest.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, "a long, b long")
-    pairs = near.distinct().checkpoint()
-
-    near_ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    near = near.distinct().checkpoint()
+    pairs, near_ids = near.where("a <> b"), near.where("a = b").select(F.col("a").alias("id"))
     compared = texts.join(near_ids, "id").mapInArrow(_sets, "id long, shingles array<long>").checkpoint()
 
     # An original shares whole keys with many of its copies, and in more trees than they do.
     region = F.substring("key", 1, 4 * LEAST_DEPTH).alias("region")
-    crowd = forest.join(near_ids, "id").select("id", "tree", "key", region)
+    crowd = forest.join(near_ids, "id").select("id", "n_shingles", "tree", "key", region)
     centre = crowd.join(crowd.groupBy("tree", "key").count(), ["tree", "key"]).groupBy("id").agg(F.sum("count").alias("shared"))
     crowd = crowd.join(centre, "id").drop("key")
     hubs = crowd.groupBy("tree", "region").agg(F.max(F.struct("shared", "id")).alias("hub"))
@@ -142,10 +152,18 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     first = _confirmed(best.select(F.col("id").alias("a"), F.col("hub.id").alias("b")), compared).checkpoint()
     # Two documents that are linked with the same third need no comparison.
     pairs = pairs.unionByName(at_hub.where("id <> hub.id").select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")))
-    left = pairs.distinct().join(first.toDF("a", "of_a"), "a", "left").join(first.toDF("b", "of_b"), "b", "left")
+    pairs = pairs.distinct().checkpoint()
+    left = pairs.join(first.toDF("a", "of_a"), "a", "left").join(first.toDF("b", "of_b"), "b", "left")
     left = left.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
     links = first.unionByName(_confirmed(left, compared))
-    found = classes.join(_labels(links), "id", "left").select(*sets_of, F.coalesce("component_id", "id").alias("found"))
+    labels = _labels(links)
+    apart = _apart(crowd, labels).join(pairs, ["a", "b"], "left_anti")
+    joined = _confirmed(apart, compared)
+    for end in ("a", "b"):
+        joined = joined.join(labels.toDF(end, f"of_{end}"), end, "left")
+    joined = _labels(joined.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")))
+    found = classes.join(labels, "id", "left").select(*sets_of, F.coalesce("component_id", "id").alias("part"))
+    found = found.join(joined.toDF("part", "whole"), "part", "left").select(*sets_of, F.coalesce("whole", "part").alias("found"))
 
     alone = signed.where("id is null or n_shingles = 0").select("id", "n_shingles", F.col("id").alias("found"))
     linked = searched.join(found, sets_of).select("id", "n_shingles", "found")
@@ -153,6 +171,19 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     return linked.unionByName(alone).select(F.col("id").alias(id_col), "n_shingles", F.col("found").alias("component_id"), kept.alias("kept"))
 
 
+def _apart(crowd: DataFrame, labels: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` of similar size that share a region of ``crowd`` but no component."""
+    region = ["tree", "region"]
+    members = crowd.join(labels, "id", "left").select("id", "n_shingles", *region, F.coalesce("component_id", "id").alias("part"))
+    parts = members.groupBy(*region, "part").count().groupBy(*region).agg(F.max(F.struct("count", "part")).alias("main"), F.count("*").alias("parts"))
+    # The largest part of a region meets only the others, never itself.
+    mixed = members.join(parts.where("parts > 1"), region).select(*members.columns, (F.col("part") == F.col("main.part")).alias("main")).checkpoint()
+    others = mixed.where("not main").select(*region, F.col("id").alias("x"), F.col("n_shingles").alias("size_x"), F.col("part").alias("part_x"))
+    met = others.join(mixed, region).where((F.col("part") != F.col("part_x")) & (F.col("main") | (F.col("id") > F.col("x"))))
+    met = met.where(100 * F.least("n_shingles", "size_x") >= PERCENT * F.greatest("n_shingles", "size_x"))
+    return met.select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
+
+
 def _labels(links: DataFrame) -> DataFrame:
     """``id, component_id`` of all documents in ``links``."""
     edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()

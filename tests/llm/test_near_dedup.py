@@ -54,6 +54,24 @@ def test_a_crowd_of_near_copies_and_odd_rows(spark):
     assert {tuple(r) for r in near_duplicates(docs).collect()} == brute_force(rows)
 
 
+def test_heavily_edited_copies_that_resemble_few_others(spark):
+    rng = random.Random(5)
+    rows = []
+    for crowd in range(3):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+        rows.append((len(rows), " ".join(base)))
+        for _ in range(1000):
+            words = base[:]
+            for at in rng.sample(range(300), rng.randint(1, 8)):
+                words[at] = f"new{rng.randrange(10**9)}"
+            rows.append((len(rows), " ".join(words)))
+    want = set()
+    for crowd in range(3):
+        want |= brute_force(rows[crowd * 1001 : (crowd + 1) * 1001])
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == want
+
+
 def test_rows_without_id_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (7, "a b"), (7, "a b")], "doc_id long, text string")
     got = sorted(map(str, near_duplicates(docs).collect()))
