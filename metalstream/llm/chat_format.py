@@ -5,10 +5,10 @@ turns share these nodes. Nodes are laid out depth-first in one stream of charact
 carries the position of its first character in its conversation, and an attention interval:
 just the characters from ``start`` up to ``visible_until`` descend from it and may attend to it.
 
-A node is named by the path of turn hashes that leads to it. Sorting by path gives the
-depth-first order, so no task or driver ever holds a tree. To keep paths short, turns
-beyond a multiple of LEVELS begin a tree of their own, for conversations that agree in all
-turns before; their positions go on, but they don't attend to the tree before.
+A node is named by a digest of all turns up to it. Its key lists the turns after each fork on
+the way to it, so sorting by key and depth gives the depth-first order, and no task or driver
+ever holds a tree. Turns between forks add nothing to a key, so long conversations keep short
+ones: a key with many forks needs as many other conversations that part from it.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql.window import Window
 from metalstream.session import work_root
 
 START, END = "<|im_start|>", "<|im_end|>"
-LEVELS = 64
 _HASH = 8
 
 _NODE = "position long, segment string, loss_start int, loss_end int"
@@ -54,68 +53,85 @@ def read_turn(segment: str) -> tuple[str, str]:
 
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A node for every turn, from turns in order of conversation and turn."""
-    current, number = object(), 0
-    tree = path = b""
-    chain, position = hashlib.blake2b(), 0
+    current, number, position = object(), 0, 0
+    node, chain = b"", hashlib.blake2b()
     for batch in batches:
         out = []
         for conv, role, text in zip(*(batch[c].to_pylist() for c in ("conv_id", "role", "text"))):
             if conv != current:
-                current, number, tree, path, chain, position = conv, 0, b"", b"", hashlib.blake2b(digest_size=16), 0
-            elif number % LEVELS == 0:
-                tree, path = chain.digest(), b""
+                current, number, position, node, chain = conv, 0, 0, b"", hashlib.blake2b(digest_size=16)
             segment, begin = format_turn(role or "", text or "")
             chain.update(hashlib.blake2b(segment.encode(), digest_size=16).digest())
-            path += chain.digest()[:_HASH]
+            parent, node = node, chain.digest()
             end = len(segment) - len(END) - 1
             loss = (begin, end) if role == "assistant" else (0, 0)
-            out.append((conv, number, tree, path, position, segment, *loss))
+            out.append((conv, number, node, parent, position, segment, *loss))
             number, position = number + 1, position + len(segment)
         kinds = pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.string(), pa.int32(), pa.int32()
         columns = list(zip(*out)) or [[]] * len(kinds)
-        names = ["conv_id", "number", "tree", "path", "position", "segment", "loss_start", "loss_end"]
+        names = ["conv_id", "number", "node", "parent", "position", "segment", "loss_start", "loss_end"]
         yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``node, key`` from ``conv_id, node, forked`` in order of conversation and turn."""
+    current, key = object(), b""
+    for batch in batches:
+        keys = []
+        for conv, node, forked in zip(*(batch[c].to_pylist() for c in ("conv_id", "node", "forked"))):
+            if conv != current:
+                current, key = conv, b""
+            if forked:
+                key += node[:_HASH]
+            keys.append(key)
+        yield pa.record_batch([batch["node"], pa.array(keys, pa.binary())], ["node", "key"])
+
+
 def _by_conversation(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartition("conv_id").sortWithinPartitions("conv_id", *order)
 
 
 def conversation_paths(turns: DataFrame) -> DataFrame:
-    """Each turn (``conv_id, turn, role, text``) as a formatted node: ``conv_id, number, tree,
-    path, position, segment, loss_start, loss_end``; the last two bound the text of an
+    """Each turn (``conv_id, turn, role, text``) as a formatted node: ``conv_id, number, node,
+    parent, position, segment, loss_start, loss_end``; the last two bound the text of an
     assistant's turn in its segment. Turns are ordered by ``turn``, then role and text. A null
     role or text is empty, and turns without ``conv_id`` are one conversation."""
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", "text")
-    return _by_conversation(rows, "turn", "role", "text").mapInArrow(_paths, f"conv_id long, number long, tree binary, path binary, {_NODE}")
+    return _by_conversation(rows, "turn", "role", "text").mapInArrow(_paths, f"conv_id long, number long, node binary, parent binary, {_NODE}")
 
 
 def pack_trees(paths: DataFrame) -> DataFrame:
-    """Each distinct node of ``conversation_paths`` once: ``tree, path, position, segment,
-    loss_start, loss_end, conversations`` and its place in the stream, ``start`` and
+    """Each distinct node of ``conversation_paths`` once: ``node, parent, number, position,
+    segment, loss_start, loss_end, conversations`` and its place in the stream, ``start`` and
     ``visible_until``. In order of ``start`` the segments make the stream."""
     work_root(paths.sparkSession)
-    parts = ["position", "segment", "loss_start", "loss_end"]
-    nodes = paths.groupBy("tree", "path").agg(F.first(F.struct(*parts)).alias("node"), F.count("*").alias("conversations"))
-    nodes = nodes.select("tree", "path", "node.*", "conversations").checkpoint()
-    sizes = nodes.select("tree", "path", F.length("segment").cast("long").alias("size"))
+    parts = ["parent", "number", "position", "segment", "loss_start", "loss_end"]
+    nodes = paths.groupBy("node").agg(F.first(F.struct(*parts)).alias("one"), F.count("*").alias("conversations"))
+    nodes = nodes.select("node", "one.*", "conversations").checkpoint()
 
-    # A node's size with all that descends from it: each node counts for all its ancestors.
-    above = F.explode(F.sequence(F.lit(1), (F.length("path") / _HASH).cast("int"))).alias("level")
-    family = sizes.select("tree", "path", "size", above).groupBy("tree", F.substring("path", F.lit(1), F.col("level") * _HASH).alias("path"))
-    family = family.agg(F.sum("size").alias("family"))
+    forks = nodes.groupBy("parent").count().where("count > 1").select("parent")
+    after = nodes.join(forks, "parent").select("node", F.lit(True).alias("forked"))
+    marked = _by_conversation(paths.select("conv_id", "number", "node").join(after, "node", "left"), "number")
+    keys = marked.select("conv_id", "node", "forked").mapInArrow(_keys, "node binary, key binary").groupBy("node").agg(F.first("key").alias("key"))
+    sizes = nodes.select("node", "number", F.length("segment").cast("long").alias("size")).join(keys, "node")
 
     # Running sums inside each range of the order, then the sums of the ranges before.
-    ordered = sizes.repartitionByRange("tree", "path").withColumn("range", F.spark_partition_id()).checkpoint()
+    ordered = sizes.repartitionByRange("key", "number").withColumn("range", F.spark_partition_id()).checkpoint()
     before, start = {}, 0
     for r in ordered.groupBy("range").agg(F.sum("size").alias("size")).orderBy("range").collect():  # one row per task
         before[r["range"]], start = start, start + r["size"]
     starts = paths.sparkSession.createDataFrame(list(before.items()), "range int, before long")
-    inside = F.sum("size").over(Window.partitionBy("range").orderBy("tree", "path"))
+    inside = F.sum("size").over(Window.partitionBy("range").orderBy("key", "number"))
     placed = ordered.withColumn("inside", inside).join(F.broadcast(starts), "range")
-    placed = placed.select("tree", "path", (F.col("before") + F.col("inside") - F.col("size")).alias("start"))
-    laid = nodes.join(placed, ["tree", "path"]).join(family, ["tree", "path"])
-    return laid.select(*nodes.columns, "start", (F.col("start") + F.col("family")).alias("visible_until"))
+    placed = placed.select("node", "key", "size", (F.col("before") + F.col("inside") - F.col("size")).alias("start"))
+
+    # Nodes with the same key are a chain, so what descends from any of them ends at one place:
+    # where the last node ends whose key begins with theirs.
+    ends = placed.groupBy("key").agg(F.max(F.col("start") + F.col("size")).alias("end"))
+    above = F.explode(F.sequence(F.lit(0), (F.length("key") / _HASH).cast("int"))).alias("level")
+    ends = ends.select("key", "end", above).groupBy(F.substring("key", F.lit(1), F.col("level") * _HASH).alias("key"))
+    ends = ends.agg(F.max("end").alias("visible_until"))
+    return nodes.join(placed.join(ends, "key").select("node", "start", "visible_until"), "node")
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +167,7 @@ def read_conversations(turns: DataFrame) -> DataFrame:
     turns, digest of roles and texts, characters and digest of what is learned, and length."""
     work_root(turns.sparkSession)
     paths = conversation_paths(turns).checkpoint()
-    routes = paths.select("conv_id", "number", "tree", "path")
-    found = routes.join(pack_trees(paths).select("tree", "path", "segment", "loss_start", "loss_end"), ["tree", "path"])
+    routes = paths.select("conv_id", "number", "node")
+    found = routes.join(pack_trees(paths).select("node", "segment", "loss_start", "loss_end"), "node")
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     return _by_conversation(found, "number").mapInArrow(_digests, schema)

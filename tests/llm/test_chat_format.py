@@ -11,6 +11,7 @@ TALKS = {
     5: [("a\nb", "x<\\|y"), (None, None), ("assistant", "é\n😀"), ("assistant", "")],
     6: [("user" if i % 2 else "assistant", f"turn {i}") for i in range(200)],
     7: [("user" if i % 2 else "assistant", f"turn {i}") for i in range(150)],
+    8: [("user" if i % 2 else "assistant", f"turn {i}") for i in range(130)] + [("user", "another end")],
     None: [("user", "no id")],
 }
 
@@ -41,8 +42,9 @@ def test_shared_turns_are_laid_out_once_with_ancestors_in_sight(spark):
     paths = conversation_paths(turns(spark)).checkpoint()
     nodes = sorted(pack_trees(paths).collect(), key=lambda r: r.start)
     assert [r.start for r in nodes] == [sum(len(x.segment) for x in nodes[:i]) for i in range(len(nodes))]
-    assert len(nodes) == 6 + 4 + 200 + 1  # "hi" and both "hello" are shared, and so are 150 of the long talk
-    for r in nodes:
-        seen = {bytes(x.path) for x in nodes if x.start <= r.start < x.visible_until}
-        assert seen == {bytes(r.path[: i + 8]) for i in range(0, len(r.path), 8)}
-        assert r.position == sum(len(x.segment) for x in nodes if x.start < r.start < x.visible_until) or len(r.tree)
+    assert len(nodes) == 6 + 4 + 200 + 1 + 1  # "hi" and both "hello" are shared, and so are 150 and 130 of the long talk
+    above = {b"": set()}
+    for r in nodes:  # parents come first
+        above[bytes(r.node)] = above[bytes(r.parent)] | {bytes(r.node)}
+        assert {bytes(x.node) for x in nodes if x.start <= r.start < x.visible_until} == above[bytes(r.node)]
+        assert r.position == sum(len(x.segment) for x in nodes if x.start < r.start < x.visible_until)
