@@ -2,7 +2,7 @@ import hashlib
 import os
 import re
 
-from metalstream.llm.personal_data import estimate, find, mask, personal_data
+from metalstream.llm.personal_data import estimate, find, mask, personal_data, propose
 from metalstream.sources.tables import read_table
 
 PATTERNS = {
@@ -56,6 +56,13 @@ def test_odd_texts_and_masking(spark):
     assert find(docs.limit(0)).collect() == []
 
 
+def test_secrets_of_any_length_are_proposed(spark):
+    for size in (24, 1600, 100_000):
+        key = ("Zm9v/YmFy+" * size)[:size]  # made up for the test
+        docs = spark.createDataFrame([(f"key: {key} end",)], "text string")
+        assert [(s.kind, s.value) for s in propose(docs).first().proposed] == [("secret", key)]
+
+
 def test_reliable_labelers_outvote_a_random_one():
     # 900 true and 900 false spans; two labelers are nearly always right and the third is not.
     counts = {("email", a, b, c): (430 if a == b else 20) for a in (True, False) for b in (True, False) for c in (True, False)}
