@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from metalstream.llm.words import _VALUES, SPACE, cut_rows, pieces, run_hashes, text_bytes
+from metalstream.llm.words import SPACE, cut_rows, pieces, span_hashes, text_bytes
 from metalstream.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -112,7 +112,7 @@ def _encoded(batch: pa.RecordBatch, text_col: str, vocabulary: str) -> tuple[pa.
     for piece in pieces(batch, text_col):
         own, own_at = text_bytes(piece[text_col])
         cuts = _cuts(own, own_at)
-        hashes.append(run_hashes(_VALUES[own], cuts, np.append(cuts[1:], len(own))))
+        hashes.append(span_hashes(own, cuts, np.append(cuts[1:], len(own))))
         starts.append(cuts + done)
         done += len(own)
     starts = np.concatenate(starts)

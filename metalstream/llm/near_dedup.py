@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metalstream.llm.words import mix, pieces, run_hashes, split_words, word_hashes
+from metalstream.llm.words import mix, pieces, shingle_sets
 from metalstream.operators.graphs import connected_components
 from metalstream.session import work_root
 from metalstream.sources.tables import read_table
@@ -36,26 +36,11 @@ NEIGHBOURS = 3
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64) * np.uint64(77)) | np.uint64(1)
 
 
-def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each text, ascending, and where those of each text begin."""
-    words = split_words(texts)
-    count = np.diff(words.first)
-    sizes = np.where(count > 0, np.maximum(count - SHINGLE + 1, 1), 0)
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    starts = words.first[text] + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    found = run_hashes(word_hashes(words, lower=True), starts, np.minimum(starts + SHINGLE, words.first[text + 1]))
-    order = np.lexsort((found, text))
-    found = found[order]
-    new = np.ones(len(found), bool)
-    new[1:] = (found[1:] != found[:-1]) | (text[1:] != text[:-1])
-    return found[new], np.searchsorted(text[new], np.arange(len(sizes) + 1))
-
-
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``id, n_shingles, set_a, set_b, signature`` from ``id, text``."""
     for batch in batches:
         for piece in pieces(batch, "text"):
-            values, first = _shingles(piece["text"])
+            values, first = shingle_sets(piece["text"], SHINGLE)
             size = np.diff(first)
             full = size > 0
             least = np.zeros((piece.num_rows, len(_FACTORS)), ">u4")
@@ -72,7 +57,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch, "text"):
-            values, first = _shingles(piece["text"])
+            values, first = shingle_sets(piece["text"], SHINGLE)
             lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values.view(np.int64)))
             yield pa.record_batch([piece["id"], lists], ["id", "shingles"])
 

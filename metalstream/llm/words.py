@@ -13,9 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_powers = {_BASE: np.empty(0, np.uint64), _INVERSE: np.empty(0, np.uint64)}
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_LENGTH = np.uint64(0xD6E8FEB86659FD93)
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -39,23 +38,40 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-_LOWER_VALUES = _VALUES.copy()
-_LOWER_VALUES[65:91] = _VALUES[97:123]
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    if len(_powers[base]) < n:
-        _powers[base] = np.multiply.accumulate(np.full(max(n, 1 << 16), base, np.uint64))
-    return _powers[base][:n]
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes ``data[s:e]`` for every pair of starts and ends.
 
+    Eight bytes at a time are mixed in, so unlike a sum of powers no pattern of bytes makes
+    different spans equal."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    sizes = ends - starts
+    out = mix(sizes.astype(np.uint64) * _LENGTH + _STEP)
+    left, done = np.flatnonzero(sizes > 0), 0
+    while len(left):
+        own = eights[starts[left] + done] & _FIRST_BYTES[np.minimum(sizes[left] - done, 8)]
+        out[left] = mix((out[left] ^ own) + _STEP)
+        done += 8
+        left = left[sizes[left] > done]
+    return out
 
-def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of ``values[s:e]`` for every pair of starts and ends, from one running sum."""
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _power(_BASE, len(values)), out=total[1:])
-    sums = (total[ends] - total[starts]) * _power(_INVERSE, len(values) + 1)[starts]
-    return mix(sums + (ends - starts).astype(np.uint64))
+
+def _joined(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return mix(before * _STEP + after)
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of ``hashes[s:e]``, a few words at least one long, for every pair of starts and ends."""
+    out = hashes[starts]
+    for step in range(1, int((ends - starts).max(initial=1))):
+        inside = starts + step < ends
+        out[inside] = _joined(out[inside], hashes[starts[inside] + step])
+    return out
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,9 +86,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat, at - at[0]
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, between: np.ndarray = SPACE) -> Words:
+    """The words of all texts: longest runs of bytes that aren't ``between`` words."""
     data, at = text_bytes(texts)
-    word = ~SPACE[data]
+    word = ~between[data]
     begins, finishes = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
     finishes[:-1] &= ~word[1:]
@@ -85,7 +102,7 @@ def split_words(texts: pa.Array) -> Words:
 
 def word_hashes(words: Words, lower: bool = False) -> np.ndarray:
     """One hash per word; with ``lower``, A-Z count as a-z."""
-    return run_hashes((_LOWER_VALUES if lower else _VALUES)[words.data], words.starts, words.ends)
+    return span_hashes(_LOWER[words.data] if lower else words.data, words.starts, words.ends)
 
 
 def window_hashes(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,8 +110,30 @@ def window_hashes(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[n
     sizes = np.maximum(np.diff(first) - length + 1, 0)
     text = np.repeat(np.arange(len(sizes)), sizes)
     position = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    starts = first[text] + position
-    return text, position, run_hashes(hashes, starts, starts + length)
+    # Runs of 1, 2, 4 ... words, of which the binary digits of the length choose some.
+    runs, size, found, done = hashes, 1, None, 0
+    while done < length:
+        if length & size:
+            found = runs if found is None else _joined(found[: max(len(runs) - done, 0)], runs[done:])
+            done += size
+        runs, size = _joined(runs[: max(len(runs) - size, 0)], runs[size:]), size * 2
+    return text, position, found[first[text] + position]
+
+
+def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of ``length`` words of each text as ascending hashes, with A-Z as a-z, and
+    where those of each text begin. A text of fewer words is one run; one without words has none."""
+    words = split_words(texts)
+    count = np.diff(words.first)
+    sizes = np.where(count > 0, np.maximum(count - length + 1, 1), 0)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    starts = words.first[text] + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    found = run_hashes(word_hashes(words, lower=True), starts, np.minimum(starts + length, words.first[text + 1]))
+    order = np.lexsort((found, text))
+    found = found[order]
+    new = np.ones(len(found), bool)
+    new[1:] = (found[1:] != found[:-1]) | (text[1:] != text[:-1])
+    return found[new], np.searchsorted(text[new], np.arange(len(sizes) + 1))
 
 
 def cut_rows(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
