@@ -14,7 +14,7 @@ leaves out pairs that are already linked through others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from metalstream.llm.words import mix, pieces, shingle_sets
 from metalstream.operators.graphs import connected_components
-from metalstream.session import work_root
+from metalstream.session import run_folder, work_root
 from metalstream.sources.tables import read_table
 
 SHINGLE = 4
@@ -129,12 +129,20 @@ def _prefixes(length: int, percent: int, counts: Counts):
     return run
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets (``id, shingles``) are similar enough."""
-    side = lambda c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}"))
+def _saved(rows: DataFrame) -> DataFrame:
+    """``rows`` as a written table, which takes less room than a checkpoint."""
+    path = run_folder(rows.sparkSession, "shingle_join")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are similar enough. Sets are made of ``texts`` where they
+    are needed, and only that of ``a`` is sent to that of ``b``."""
+    side = lambda c: full_sets(texts.join(pairs.select(F.col(c).alias("id")).distinct(), "id"), length).toDF(c, f"set_{c}")
     both = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - both
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= percent * union).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= percent * union).select("a", "b").distinct()
 
 
 def labels_of(links: DataFrame) -> DataFrame:
@@ -144,21 +152,22 @@ def labels_of(links: DataFrame) -> DataFrame:
     return connected_components(ends, edges).select("id", F.col("component_id").alias("part")).checkpoint()
 
 
-def _similar_sizes(x: Column, y: Column, percent: int) -> Column:
-    return 100 * F.least(x, y) >= percent * F.greatest(x, y)
+def _can_be_similar(x: Callable[[str], Column], y: Callable[[str], Column], percent: int) -> Column:
+    """Whether two sets may be similar by their sizes and the places of a prefix shingle in both."""
+    a, b = x("n_shingles"), y("n_shingles")
+    # What stands behind the shingle in both must hold the rest of what they share.
+    rest = F.least(a - x("place"), b - y("place")) - 1
+    enough = (100 + percent) * (F.least(x("required"), y("required")) + rest) >= percent * (a + b)
+    return enough & (100 * F.least(a, b) >= percent * F.greatest(a, b))
 
 
 def _meeting(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of different parts that share as many prefix shingles as both require."""
-    here, there = lists.alias("x"), lists.alias("y")
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
-    required = F.least(x("required"), y("required"))
-    # What stands behind the shared shingle in both sets must hold the rest of what they share.
-    rest = F.least(x("n_shingles") - x("place"), y("n_shingles") - y("place")) - 1
-    enough = (100 + percent) * (required + rest) >= percent * (x("n_shingles") + y("n_shingles"))
     apart = (x("id") < y("id")) & (x("part") != y("part"))
-    met = here.join(there, (x("shingle") == y("shingle")) & apart & _similar_sizes(x("n_shingles"), y("n_shingles"), percent) & enough)
-    met = met.groupBy(x("id").alias("a"), y("id").alias("b")).agg(F.count("*").alias("shared"), F.first(required).alias("required"))
+    met = lists.alias("x").join(lists.alias("y"), (x("shingle") == y("shingle")) & apart & _can_be_similar(x, y, percent))
+    required = F.first(F.least(x("required"), y("required")))
+    met = met.groupBy(x("id").alias("a"), y("id").alias("b")).agg(F.count("*").alias("shared"), required.alias("required"))
     return met.where("shared >= required").select("a", "b")
 
 
@@ -182,18 +191,17 @@ def similar_documents(docs: DataFrame, text_col: str = "text", id_col: str = "do
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     counts = frequent_shingles(texts, length, total)
     prefixes = texts.where("id is not null").mapInArrow(_prefixes(length, percent, counts), "id long, required int, prefix array<long>")
-    own = prefixes.join(classes.select("id", "n_shingles"), "id")
-    own = own.select("id", "n_shingles", "required", F.posexplode("prefix").alias("place", "shingle")).checkpoint()
-    centre = F.min(F.struct("place", "id")).alias("centre")
+    prefixes = _saved(prefixes.join(classes.select("id", "n_shingles"), "id"))
+    own = prefixes.select("id", "n_shingles", "required", F.posexplode("prefix").alias("place", "shingle"))
+    centre = F.min(F.struct("place", "id", "n_shingles", "required")).alias("centre")
     shared = own.groupBy("shingle").agg(F.count("*").alias("holders"), centre).where("holders > 1")
-    lists = own.join(shared, "shingle").checkpoint()
-    sets = full_sets(texts.join(lists.select("id").distinct(), "id"), length).dropDuplicates(["id"]).checkpoint()
+    lists = _saved(own.join(shared, "shingle"))
 
-    crowded = lists.where(f"holders > {CROWD}").groupBy("id").agg(F.max(F.struct("holders", "centre")).alias("best"))
-    first = crowded.select(F.col("id").alias("a"), F.col("best.centre.id").alias("b")).where("a <> b")
-    near = labels_of(confirmed(first, sets, percent))
+    crowd = lists.where((F.col("holders") > CROWD) & (F.col("id") != F.col("centre.id")) & _can_be_similar(F.col, lambda c: F.col(f"centre.{c}"), percent))
+    first = crowd.groupBy(F.col("id").alias("a")).agg(F.max(F.struct("holders", "centre")).alias("best")).select("a", F.col("best.centre.id").alias("b"))
+    near = labels_of(confirmed(_saved(first), texts, length, percent))
     lists = lists.join(near, "id", "left").select("id", "n_shingles", "required", "place", "shingle", F.coalesce("part", "id").alias("part"))
-    links = confirmed(_meeting(lists, percent), sets, percent)
+    links = confirmed(_saved(_meeting(lists, percent)), texts, length, percent)
     for end in ("a", "b"):
         links = links.join(near.toDF(end, f"of_{end}"), end, "left")
     whole = labels_of(links.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")))
