@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from metalstream.llm.words import mix, pieces, shingle_sets
 from metalstream.operators.graphs import connected_components
@@ -30,9 +31,8 @@ SHINGLE = 4
 PERCENT = 85
 MOST_MATCHES = 4  # shared prefix shingles that a document may require of a partner
 FULL_COST = 16  # of comparing two full sets, as a multiple of reading one entry of a list
-FREQUENT = 16  # shingles in fewer documents count as unique when costs are estimated
+FREQUENT = 16  # holders from which on a shingle has its count held, and may mark a crowd
 MOST_FREQUENT = 1 << 20  # frequent shingles whose counts every task holds
-CROWD = 8  # documents that share a prefix shingle before they are compared with their centre
 _BUCKET = 1 << 23  # shingles counted at once by one task
 
 Counts = tuple[np.ndarray, np.ndarray]  # upper halves of shingles, ascending, and their counts
@@ -97,8 +97,8 @@ def prefix_length(size: np.ndarray | int, percent: int):
     return size + (-percent * size) // 100 + 1
 
 
-def _prefix(shingles: np.ndarray, counts: Counts, percent: int) -> tuple[int, np.ndarray]:
-    """How many shared shingles one set requires, and its prefix for that."""
+def _prefix(shingles: np.ndarray, counts: Counts, percent: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """How many shared shingles one set requires, its prefix for that, and the counts there (0: not frequent)."""
     size = len(shingles)
     held = np.zeros(size, np.int64)
     if len(counts[0]):
@@ -111,7 +111,8 @@ def _prefix(shingles: np.ndarray, counts: Counts, percent: int) -> tuple[int, np
     matches = np.arange(1, min(MOST_MATCHES, size - least + 1) + 1)
     read = np.cumsum(held[order])[least + matches - 2]
     required = int(matches[np.argmin(read * (1 + FULL_COST / matches))])
-    return required, shingles[order[: least + required - 1]]
+    order = order[: least + required - 1]
+    return required, shingles[order], held[order]
 
 
 def _prefixes(length: int, percent: int, counts: Counts):
@@ -121,10 +122,11 @@ def _prefixes(length: int, percent: int, counts: Counts):
                 values, first = shingle_sets(piece["text"], length)
                 full = np.flatnonzero(np.diff(first))
                 found = [_prefix(values[first[i] : first[i + 1]], counts, percent) for i in full]
-                ends = np.concatenate([[0], np.cumsum([len(x) for _, x in found])])
-                flat = np.concatenate([np.empty(0, np.uint64), *[x for _, x in found]])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))
-                yield pa.record_batch([piece["id"].take(pa.array(full)), pa.array([m for m, _ in found], pa.int32()), lists], ["id", "required", "prefix"])
+                ends = np.concatenate([[0], np.cumsum([len(x) for _, x, _ in found])])
+                flat, held = (np.concatenate([np.empty(0, np.int64), *[x[i].view(np.int64) for x in found]]) for i in (1, 2))
+                lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x)) for x in (flat, held)]
+                required = pa.array([x[0] for x in found], pa.int32())
+                yield pa.record_batch([piece["id"].take(pa.array(full)), required, *lists], ["id", "required", "prefix", "held"])
 
     return run
 
@@ -155,9 +157,11 @@ def labels_of(links: DataFrame) -> DataFrame:
 def _can_be_similar(x: Callable[[str], Column], y: Callable[[str], Column], percent: int) -> Column:
     """Whether two sets may be similar by their sizes and the places of a prefix shingle in both."""
     a, b = x("n_shingles"), y("n_shingles")
-    # What stands behind the shingle in both must hold the rest of what they share.
+    # Of what they share, the places up to this one hold no more than the shingles that others have
+    # too (or than is required of the prefixes), and what stands behind it in both must hold the rest.
+    so_far = F.least(x("required"), y("required"), x("number"), y("number"))
     rest = F.least(a - x("place"), b - y("place")) - 1
-    enough = (100 + percent) * (F.least(x("required"), y("required")) + rest) >= percent * (a + b)
+    enough = (100 + percent) * (so_far + rest) >= percent * (a + b)
     return enough & (100 * F.least(a, b) >= percent * F.greatest(a, b))
 
 
@@ -190,17 +194,23 @@ def similar_documents(docs: DataFrame, text_col: str = "text", id_col: str = "do
 
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     counts = frequent_shingles(texts, length, total)
-    prefixes = texts.where("id is not null").mapInArrow(_prefixes(length, percent, counts), "id long, required int, prefix array<long>")
-    prefixes = _saved(prefixes.join(classes.select("id", "n_shingles"), "id"))
-    own = prefixes.select("id", "n_shingles", "required", F.posexplode("prefix").alias("place", "shingle"))
-    centre = F.min(F.struct("place", "id", "n_shingles", "required")).alias("centre")
-    shared = own.groupBy("shingle").agg(F.count("*").alias("holders"), centre).where("holders > 1")
-    lists = _saved(own.join(shared, "shingle"))
-
-    crowd = lists.where((F.col("holders") > CROWD) & (F.col("id") != F.col("centre.id")) & _can_be_similar(F.col, lambda c: F.col(f"centre.{c}"), percent))
+    schema = "id long, required int, prefix array<long>, held array<long>"
+    prefixes = _saved(texts.where("id is not null").mapInArrow(_prefixes(length, percent, counts), schema).join(classes.select("id", "n_shingles"), "id"))
+    entry = F.posexplode(F.arrays_zip("prefix", "held")).alias("place", "entry")
+    entries = prefixes.select("id", "n_shingles", "required", entry).select("id", "n_shingles", "required", "place", "entry.*")
+    # Most shingles are in one document only. Those that are not frequent have few holders to count.
+    holders = F.count("*").over(Window.partitionBy("prefix"))
+    rare = entries.where("held = 0").withColumn("holders", holders).where("holders > 1").drop("holders")
+    number = F.row_number().over(Window.partitionBy("id").orderBy("place"))
+    lists = _saved(rare.unionByName(entries.where("held > 0")).withColumnRenamed("prefix", "shingle").withColumn("number", number))
+
+    frequent = lists.where("held > 0")
+    centre = F.min(F.struct("place", "id", "n_shingles", "required", "number")).alias("centre")
+    crowd = frequent.join(frequent.groupBy("shingle").agg(centre), "shingle").where(F.col("id") != F.col("centre.id"))
+    crowd = crowd.where(_can_be_similar(F.col, lambda c: F.col(f"centre.{c}"), percent)).withColumnRenamed("held", "holders")
     first = crowd.groupBy(F.col("id").alias("a")).agg(F.max(F.struct("holders", "centre")).alias("best")).select("a", F.col("best.centre.id").alias("b"))
     near = labels_of(confirmed(_saved(first), texts, length, percent))
-    lists = lists.join(near, "id", "left").select("id", "n_shingles", "required", "place", "shingle", F.coalesce("part", "id").alias("part"))
+    lists = lists.join(near, "id", "left").select("id", "n_shingles", "required", "place", "number", "shingle", F.coalesce("part", "id").alias("part"))
     links = confirmed(_saved(_meeting(lists, percent)), texts, length, percent)
     for end in ("a", "b"):
         links = links.join(near.toDF(end, f"of_{end}"), end, "left")

@@ -78,7 +78,7 @@ def test_similar_sets_share_the_required_part_of_their_prefixes():
         counts = known, rng.integers(16, 5000, len(known))
         both = len(np.intersect1d(own, other))
         if len(other) and 100 * both >= 85 * (size + len(other) - both):
-            (a, x), (b, y) = (_prefix(np.sort(s), counts, 85) for s in (own, other))
+            (a, x, _), (b, y, _) = (_prefix(np.sort(s), counts, 85) for s in (own, other))
             assert len(np.intersect1d(x, y)) >= min(a, b)
 
 
