@@ -33,6 +33,7 @@ MOST_MATCHES = 4  # shared prefix shingles that a document may require of a part
 FULL_COST = 16  # of comparing two full sets, as a multiple of reading one entry of a list
 FREQUENT = 16  # holders from which on a shingle has its count held, and may mark a crowd
 MOST_FREQUENT = 1 << 20  # frequent shingles whose counts every task holds
+BINS = 256  # shingles of a set are counted in so many bins, to tell early that two sets differ
 _BUCKET = 1 << 23  # shingles counted at once by one task
 
 Counts = tuple[np.ndarray, np.ndarray]  # upper halves of shingles, ascending, and their counts
@@ -126,7 +127,10 @@ def _prefixes(length: int, percent: int, counts: Counts):
                 flat, held = (np.concatenate([np.empty(0, np.int64), *[x[i].view(np.int64) for x in found]]) for i in (1, 2))
                 lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x)) for x in (flat, held)]
                 required = pa.array([x[0] for x in found], pa.int32())
-                yield pa.record_batch([piece["id"].take(pa.array(full)), required, *lists], ["id", "required", "prefix", "held"])
+                text = np.repeat(np.arange(piece.num_rows), np.diff(first))
+                bins = np.bincount(text * BINS + (values >> np.uint64(40)).astype(np.int64) % BINS, minlength=piece.num_rows * BINS).reshape(-1, BINS)[full]
+                bins = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1) * BINS, pa.int32()), pa.array(bins.ravel(), pa.int32()))
+                yield pa.record_batch([piece["id"].take(pa.array(full)), required, *lists, bins], ["id", "required", "prefix", "held", "bins"])
 
     return run
 
@@ -147,6 +151,14 @@ def confirmed(pairs: DataFrame, texts: DataFrame, length: int, percent: int) ->
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= percent * union).select("a", "b").distinct()
 
 
+def _with_equal_bins(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose counts by bin leave room for enough common shingles."""
+    side = lambda c: prefixes.select(F.col("id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("bins").alias(f"bins_{c}"))
+    most = F.aggregate(F.zip_with("bins_a", "bins_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
 def labels_of(links: DataFrame) -> DataFrame:
     """``id, part``: the smallest id that the links ``a, b`` lead to, for every id in them."""
     edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
@@ -194,7 +206,7 @@ def similar_documents(docs: DataFrame, text_col: str = "text", id_col: str = "do
 
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     counts = frequent_shingles(texts, length, total)
-    schema = "id long, required int, prefix array<long>, held array<long>"
+    schema = "id long, required int, prefix array<long>, held array<long>, bins array<int>"
     prefixes = _saved(texts.where("id is not null").mapInArrow(_prefixes(length, percent, counts), schema).join(classes.select("id", "n_shingles"), "id"))
     entry = F.posexplode(F.arrays_zip("prefix", "held")).alias("place", "entry")
     entries = prefixes.select("id", "n_shingles", "required", entry).select("id", "n_shingles", "required", "place", "entry.*")
@@ -211,7 +223,8 @@ def similar_documents(docs: DataFrame, text_col: str = "text", id_col: str = "do
     first = crowd.groupBy(F.col("id").alias("a")).agg(F.max(F.struct("holders", "centre")).alias("best")).select("a", F.col("best.centre.id").alias("b"))
     near = labels_of(confirmed(_saved(first), texts, length, percent))
     lists = lists.join(near, "id", "left").select("id", "n_shingles", "required", "place", "number", "shingle", F.coalesce("part", "id").alias("part"))
-    links = confirmed(_saved(_meeting(lists, percent)), texts, length, percent)
+    pairs = _saved(_with_equal_bins(_meeting(lists, percent), prefixes, percent))
+    links = confirmed(pairs, texts, length, percent)
     for end in ("a", "b"):
         links = links.join(near.toDF(end, f"of_{end}"), end, "left")
     whole = labels_of(links.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")))
