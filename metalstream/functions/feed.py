@@ -35,10 +35,17 @@ STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNu
 
 
 def _parsed(body: Column, envelope: T.StructType) -> Column:
-    """The body's envelope; null if the body is not exactly one JSON value. Read as the only
-    element of an array, since the parser ignores text behind a complete value."""
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(envelope), STRICT)
-    return F.get(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, 0))), 0)
+    """The body's envelope; null if the body is not exactly one JSON value.
+
+    The parser ignores text behind a complete value, so the body is read as the first element of an
+    array whose last element names the body's own hash. Unless exactly these two are found, the
+    body has closed or prolonged the array itself."""
+    end = F.xxhash64(body).cast("string")
+    text = F.concat(F.lit("["), body, F.lit(',{"end":"'), end, F.lit('"}]'))
+    element = T.StructType([*envelope, T.StructField("end", T.StringType())])
+    values = F.array(F.struct(F.from_json(text, T.ArrayType(element), STRICT).alias("both"), end.alias("end")))
+    whole = lambda v: (F.size(v["both"]) == 2) & (F.get(v["both"], 1)["end"] == v["end"])
+    return F.get(F.transform(values, lambda v: F.when(whole(v), F.get(v["both"], 0))), 0)
 
 
 def envelope_rows(body: Column) -> Column:

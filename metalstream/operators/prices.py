@@ -278,3 +278,27 @@ def trend_fit(series: DataFrame, origin: str = "1990-01-01") -> DataFrame:
         (F.col("my") - slope * F.col("mx")).alias("intercept"),
         F.when(F.col("syy") > 0, F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy"))).otherwise(F.lit(1.0)).alias("r2"),
     )
+
+
+def loaded_prices(loads: DataFrame) -> DataFrame:
+    """``material, date, price, loaded_at, append_id`` of the load log ``price_loads``: the value that the
+    material's report uses. Materials without a price table are left out."""
+    first = F.col("material").isin([s.material for s in PRICE_TABLES if s.material != "GOLD"])
+    price = F.when(F.col("material") == "GOLD", F.col("value2")).when(first, F.col("value1")).alias("price")
+    return loads.where(first | (F.col("material") == "GOLD")).select("material", "date", price, "loaded_at", "append_id")
+
+
+def revisions(prices: DataFrame) -> DataFrame:
+    """The distinct prices of each material and date in the order in which they first appeared.
+
+    ``prices`` are ``material, date, price, loaded_at, append_id``. Rows are reduced to one per distinct
+    price before they are ordered, so a date that is loaded very often costs no more than others."""
+    known = prices.withColumn("price", usable_price("price")).where("date is not null and price is not null")
+    load = F.struct("loaded_at", "append_id")
+    each = known.groupBy("material", "date", "price").agg(F.count("*").alias("appends"), F.min(load).alias("first"), F.max(load).alias("last"))
+    day = Window.partitionBy("material", "date")
+    return each.select(
+        "material", "date", F.row_number().over(day.orderBy("first")).alias("revision"), "price", "appends",
+        F.col("first.loaded_at").alias("first_loaded_at"), F.col("last.loaded_at").alias("last_loaded_at"),
+        (F.col("last") == F.max("last").over(day)).alias("is_current"),
+    )

@@ -169,12 +169,14 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- request calendar
 
 
-def request_calendar(metals: DataFrame, start: dt.date, end: dt.date, materials: Sequence[str] = DEFAULT_MATERIALS) -> DataFrame:
-    """One request per material and Monday-to-Friday date in [start, end]; no holidays.
+def request_calendar(metals: DataFrame, start: dt.date | None, end: dt.date | None,
+                     materials: Sequence[str] = DEFAULT_MATERIALS) -> DataFrame:
+    """One request per material and Monday-to-Friday date in [start, end]; no holidays. Without
+    either date there are none.
 
     Fails for a start after the end or a material missing from ``metals``.
     """
-    if start > end:
+    if start is not None and end is not None and start > end:
         raise ValueError(f"start {start} is after end {end}")
     known = {r["material"] for r in metals.select("material").where(F.col("material").isin(list(materials))).collect()}
     missing = [m for m in materials if m not in known]
@@ -382,10 +384,10 @@ def price_feed_catchup(spark: SparkSession, root: str, start: dt.date | None = N
     return catchup_requests(requests, responses, materials)
 
 
-def run_daily_feed(spark: SparkSession, responses: DataFrame, run_date: dt.date, warehouse: ParquetWarehouse,
+def run_daily_feed(spark: SparkSession, responses: DataFrame, run_date: dt.date | None, warehouse: ParquetWarehouse,
                    staging: str, materials: Sequence[str] = DEFAULT_MATERIALS) -> DataFrame:
-    """The scheduled weekday run: load ``run_date`` from its newest saved responses."""
-    if run_date.weekday() >= 5:
+    """The scheduled weekday run: load ``run_date`` (None: no day) from its newest saved responses."""
+    if run_date is None or run_date.weekday() >= 5:
         return OF.accepted_rows(OF.feed_outcomes(responses.where(F.lit(False)), materials))
     day = OF.select_materials(responses, materials).where(F.col("request_date") == F.lit(run_date))
     newest = day.groupBy("material").agg(F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"))

@@ -9,8 +9,8 @@ from metalstream.functions.commands import Vocabulary
 from metalstream.operators import graphs as G
 from metalstream.operators import messages as M
 from metalstream.session import job_folder, run_folder
-from metalstream.sources.tables import read_table
-from metalstream.sources.topic import ParquetTopic
+from metalstream.sources.tables import read_table, table_path
+from metalstream.sources.topic import KafkaTopic, ParquetTopic
 
 BOT = M.BOT_AUTHOR_ID
 
@@ -23,8 +23,8 @@ LATEST_VERSION_ORDER = (
     "coalesce(content, ''), coalesce(reply_to_id, -1), author, channel_id, author_id, sent_at)"
 )
 
-# DuckDB reference SQL. USER_MESSAGES: original, de-duplicated user messages with routes.
-_USER_MESSAGES = f"""
+# DuckDB reference SQL. USER_MESSAGES_SQL: original, de-duplicated user messages with routes.
+USER_MESSAGES_SQL = f"""
 msgs AS (
   SELECT message_id,
          arg_min_null(channel_id, {EARLIEST_COPY_ORDER}) AS channel_id,
@@ -51,38 +51,38 @@ routed AS (
               ELSE 'unknown_command' END AS route
   FROM split)"""
 
-MESSAGE_ROUTES_SQL = "WITH" + _USER_MESSAGES + """
+MESSAGE_ROUTES_SQL = "WITH" + USER_MESSAGES_SQL + """
 SELECT message_id, author_id, sent_at, command, option, route FROM routed
 """
 
-TOPIC_PUBLISH_SQL = "WITH" + _USER_MESSAGES + """
+TOPIC_PUBLISH_SQL = "WITH" + USER_MESSAGES_SQL + """
 SELECT message_id, option AS payload, encode(option) AS key, encode(option) AS value FROM routed WHERE route = 'publish'
 """
 
-ROUTE_COUNTS_DAILY_SQL = "WITH" + _USER_MESSAGES + """
+ROUTE_COUNTS_DAILY_SQL = "WITH" + USER_MESSAGES_SQL + """
 SELECT CAST(sent_at AT TIME ZONE 'UTC' AS DATE) AS day, route, count(*) AS messages, count(DISTINCT author_id) AS authors
 FROM routed GROUP BY 1, 2
 """
 
-TOP_AUTHORS_SQL = "WITH" + _USER_MESSAGES + """,
+TOP_AUTHORS_SQL = "WITH" + USER_MESSAGES_SQL + """,
 per AS (SELECT author_id, count(*) AS messages, arg_max_null(author, (sent_at, message_id)) AS author FROM msgs GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY messages DESC, author_id) AS INTEGER) AS rank, author_id, messages, author
 FROM per ORDER BY messages DESC, author_id LIMIT 10
 """
 
-UNKNOWN_COMMANDS_TOP_SQL = "WITH" + _USER_MESSAGES + """,
+UNKNOWN_COMMANDS_TOP_SQL = "WITH" + USER_MESSAGES_SQL + """,
 per AS (SELECT command, count(*) AS messages FROM routed WHERE route = 'unknown_command' GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY messages DESC, encode(command)) AS INTEGER) AS rank, command, messages
 FROM per ORDER BY messages DESC, encode(command) LIMIT 20
 """
 
-REPORT_REQUESTS_MONTHLY_SQL = "WITH" + _USER_MESSAGES + """
+REPORT_REQUESTS_MONTHLY_SQL = "WITH" + USER_MESSAGES_SQL + """
 SELECT strftime(sent_at AT TIME ZONE 'UTC', '%Y-%m') AS month, channel_id, route, count(*) AS requests,
        count(DISTINCT author_id) AS authors
 FROM routed WHERE route IN ('gold_yearly_max', 'silver_yearly_max') GROUP BY 1, 2, 3
 """
 
-AUTHOR_SESSIONS_SQL = "WITH" + _USER_MESSAGES + """,
+AUTHOR_SESSIONS_SQL = "WITH" + USER_MESSAGES_SQL + """,
 o AS (SELECT author_id, sent_at,
              lag(sent_at) OVER (PARTITION BY author_id ORDER BY sent_at, message_id) AS prev FROM msgs),
 b AS (SELECT *, sum(CASE WHEN prev IS NULL OR sent_at - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
@@ -131,7 +131,7 @@ SELECT e.message_id, ends.cur AS root_id, CAST(ends.depth AS INTEGER) AS depth
 FROM e LEFT JOIN ends USING (message_id)
 """
 
-PUBLISH_VS_TOPIC_RECONCILE_SQL = "WITH" + _USER_MESSAGES + """,
+PUBLISH_VS_TOPIC_RECONCILE_SQL = "WITH" + USER_MESSAGES_SQL + """,
 pub AS (SELECT encode(option) AS value, count(*) AS published FROM routed WHERE route = 'publish' GROUP BY 1),
 top AS (SELECT value, count(*) AS in_topic FROM topic_records WHERE value IS NOT NULL GROUP BY 1)
 SELECT coalesce(pub.value, top.value) AS value, coalesce(published, 0) AS published, coalesce(in_topic, 0) AS in_topic,
@@ -153,13 +153,16 @@ def message_routes(spark: SparkSession, root: str, vocab: Vocabulary = Vocabular
 
 
 def topic_publish(spark: SparkSession, root: str, topic: str = "chat_payloads", vocab: Vocabulary = Vocabulary(),
-                  bot_author_id: int = BOT, into: str | None = None, batch_id: int = 0) -> DataFrame:
-    """Publish each publish-routed payload to the topic kept in ``into``; returns the
-    published payloads. Publishing a batch id again replaces its records."""
+                  bot_author_id: int = BOT, into: str | None = None, batch_id: int | None = None,
+                  target: KafkaTopic | None = None) -> DataFrame:
+    """Append each publish-routed payload to table ``topic_records`` in ``into``, which the archive
+    jobs read, or to the Kafka topic ``target``; returns the published payloads. Each run adds its
+    records, unless it is given the ``batch_id`` of an earlier one, which it then replaces."""
     staged = run_folder(spark, "topic_payloads")
     M.publish_payloads(M.message_routes(_chat(spark, root), vocab, bot_author_id)).write.parquet(staged)
     saved = spark.read.parquet(staged)
-    ParquetTopic(spark, job_folder(spark, "topic_publish", into), topic).append(saved, batch_id)
+    records = table_path(job_folder(spark, "topic_publish", into), "topic_records")
+    (target or ParquetTopic(spark, records, topic)).append(saved, batch_id)
     return saved
 
 

@@ -218,3 +218,21 @@ def price_trend_fit(spark: SparkSession, root: str) -> DataFrame:
     return P.trend_fit(_series(spark, root))
 
 
+PRICE_REVISION_HISTORY_SQL = """
+WITH p AS (SELECT material, date, loaded_at, append_id, CASE material WHEN 'GOLD' THEN value2 WHEN 'SILVER' THEN value1 END AS price
+           FROM price_loads),
+k AS (SELECT * FROM p WHERE date IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)),
+n AS (SELECT *, row_number() OVER (PARTITION BY material, date ORDER BY loaded_at, append_id) AS load,
+             count(*) OVER (PARTITION BY material, date) AS loads FROM k),
+g AS (SELECT material, date, price, count(*) AS appends, min(load) AS first, max(load) AS last, min(loaded_at) AS first_loaded_at,
+             max(loaded_at) AS last_loaded_at, max(loads) AS loads FROM n GROUP BY 1, 2, 3)
+SELECT material, date, CAST(rank() OVER (PARTITION BY material, date ORDER BY first) AS INTEGER) AS revision, price, appends,
+       first_loaded_at, last_loaded_at, last = loads AS is_current
+FROM g
+"""
+
+
+def price_revision_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per material and date, the distinct prices in the order they were first loaded, how often and when
+    each was loaded, and which is the current one."""
+    return P.revisions(P.loaded_prices(read_table(spark, root, "price_loads")))

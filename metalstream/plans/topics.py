@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metalstream.operators import topics as T
 from metalstream.session import job_folder, run_folder
-from metalstream.sources.tables import read_table
-from metalstream.streaming.archive import drain_from_commits, read_or_empty
+from metalstream.sources.tables import read_or_empty, read_table
+from metalstream.streaming.archive import drain_from_commits
 
 CONSUMER_POSITIONS_SQL = """
 SELECT topic, partition, max("offset") + 1 AS next_offset, arg_max_null("timestamp", "offset") AS last_record_ts,

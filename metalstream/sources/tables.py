@@ -6,7 +6,12 @@ Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -29,9 +34,21 @@ def stream_path(root: str, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` with the schema of its current contents."""
-    schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema)
+    """Stream the files of table ``name`` with the schema of its current contents. Folders that a
+    table's writer deals its files into are no columns of the stream."""
+    nested = {"recursiveFileLookup": "true"}
+    schema = spark.read.options(**nested).parquet(table_path(root, name)).schema
+    reader = spark.readStream.schema(schema).options(**nested)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(root, name))
+
+
+def read_or_empty(read: Callable[[str], DataFrame], path: str, schema: str | StructType) -> DataFrame:
+    """``read(path)``, or no rows if nothing was ever written there."""
+    try:
+        return read(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return SparkSession.active().createDataFrame([], schema)

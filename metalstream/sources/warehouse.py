@@ -52,33 +52,24 @@ class JdbcWarehouse:
         props = dict(self.properties, batchsize=str(self.batch_size))
         df.write.mode("append").jdbc(self.url, table, properties=props)
 
-    def read(
-        self,
-        table: str,
-        partition_column: str | None = None,
-        lower: str | int | None = None,
-        upper: str | int | None = None,
-        num_partitions: int | None = None,
-    ) -> DataFrame:
-        reader = self.spark.read.format("jdbc").option("url", self.url).option("dbtable", table)
-        for k, v in self.properties.items():
-            reader = reader.option(k, v)
-        if partition_column is not None:
-            if lower is None or upper is None:
-                lower, upper = self.bounds(table, partition_column)
-            reader = (
-                reader.option("partitionColumn", partition_column)
-                .option("lowerBound", str(lower))
-                .option("upperBound", str(upper))
-                .option("numPartitions", str(num_partitions or 8))
-            )
-        return reader.load()
+    def read_options(self, table: str, partition_column: str | None = None, lower: object = None, upper: object = None,
+                     num_partitions: int = 8) -> dict[str, str]:
+        """Options of Spark's JDBC source; with bounds, the read is split on ``partition_column``."""
+        options = {"url": self.url, "dbtable": table, **self.properties}
+        if partition_column and lower is not None and upper is not None:
+            options |= {"partitionColumn": partition_column, "lowerBound": str(lower), "upperBound": str(upper), "numPartitions": str(num_partitions)}
+        return options
+
+    def read(self, table: str, partition_column: str | None = None, lower: object = None, upper: object = None,
+             num_partitions: int = 8) -> DataFrame:
+        """The table, in ``num_partitions`` range queries if a ``partition_column`` is given; its
+        bounds default to those of the table. An empty table is read in one."""
+        if partition_column and (lower is None or upper is None):
+            lower, upper = self.bounds(table, partition_column)
+        return self.spark.read.format("jdbc").options(**self.read_options(table, partition_column, lower, upper, num_partitions)).load()
 
     def bounds(self, table: str, column: str) -> tuple:
         """Smallest and largest value of ``column``, computed by the database."""
         query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
-        reader = self.spark.read.format("jdbc").option("url", self.url).option("dbtable", query)
-        for k, v in self.properties.items():
-            reader = reader.option(k, v)
-        row = reader.load().first()
+        row = self.spark.read.format("jdbc").options(**self.read_options(query)).load().first()
         return row["lo"], row["hi"]

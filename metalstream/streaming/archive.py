@@ -14,15 +14,13 @@ the same checkpoint reads only newer records; a drain with nothing new writes no
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from metalstream.functions.text import line_count, lines, utf8_text
+from metalstream.sources.tables import read_or_empty
 from metalstream.streaming.runner import batch_path, run_available
 
 
@@ -75,10 +73,9 @@ def value_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def _batch_stamp(spark: SparkSession, layout: ArchiveLayout, batch_id: int, stamp: str) -> str:
-    """The stamp of this batch: the one saved when it was first tried, else ``stamp``. A batch
-    that a later drain repeats after a crash so overwrites its own lines."""
-    path = batch_path(layout.stamps, batch_id)
+def _saved_stamp(spark: SparkSession, path: str, stamp: str) -> str:
+    """The stamp saved at ``path`` when these lines were first tried, else ``stamp``, which is saved.
+    A later drain that repeats them after a crash so overwrites its own lines."""
     saved = read_or_empty(spark.read.text, path, "value string").first()
     if saved is None:
         spark.createDataFrame([(stamp,)], "value string").write.mode("overwrite").text(path)
@@ -91,7 +88,7 @@ def _archive_batch(layout: ArchiveLayout, stamp: str | None):
         try:
             if batch.isEmpty():
                 return
-            sub = f"drain_ts={_batch_stamp(batch.sparkSession, layout, batch_id, stamp)}/" if stamp else ""
+            sub = f"drain_ts={_saved_stamp(batch.sparkSession, batch_path(layout.stamps, batch_id), stamp)}/" if stamp else ""
             archive_lines(batch).write.mode("overwrite").text(batch_path(f"{layout.lines}/{sub}".rstrip("/"), batch_id))
             positions = batch.groupBy("topic", "partition").agg(
                 (F.max("offset") + 1).alias("next_offset"), F.max_by("timestamp", "offset").alias("last_record_ts")
@@ -116,16 +113,6 @@ def archive_topic(records: DataFrame, layout: ArchiveLayout, stamp: str | None =
     return run_available(writer, layout.checkpoint)
 
 
-def read_or_empty(read: Callable[[str], DataFrame], path: str, schema: str | StructType) -> DataFrame:
-    """``read(path)``, or no rows if nothing was ever written there."""
-    try:
-        return read(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return SparkSession.active().createDataFrame([], schema)
-
-
 def read_archive(spark: SparkSession, layout: ArchiveLayout) -> DataFrame:
     """Archived lines (with ``drain_ts`` for drains). Only newlines end a line; a carriage
     return belongs to it."""
@@ -159,10 +146,10 @@ def drain_from_commits(
     by ``operators.topics.records_to_archive``) as one drain, then append the group's new
     positions to ``commit_log`` (a Parquet folder with the consumer-commit schema).
 
-    Positions are committed only after the lines are written: the text write is one Spark
-    job whose files appear at job commit, so a failed drain leaves neither lines nor
-    commits and the next drain reads the same records again. The lines go to a folder named
-    after the drain's start positions, so drains that begin in the same second stay apart.
+    Positions are committed only after the lines are written, so after a crash between the two
+    the next drain reads the same records again. The lines go to a folder named after the
+    drain's start positions and the time of its first try, which is saved before them: a
+    repeated drain replaces its lines, and drains that begin in the same second stay apart.
     Returns the counts.
     """
     stamp = stamp or drain_stamp()
@@ -173,6 +160,7 @@ def drain_from_commits(
         valid = pending.where(F.col("text").isNotNull())
         starts = pending.groupBy("topic", "partition").agg(F.min("offset").alias("start"))
         start = starts.agg(F.hex(F.bit_xor(F.xxhash64("topic", "partition", "start")))).first()[0]
+        stamp = _saved_stamp(spark, f"{commit_log}_stamps/start={start}", stamp)
         folder = f"{archive_root}/drain_ts={stamp}/start={start}"
         valid.select(F.explode(lines(F.col("text"))).alias("line")).write.mode("overwrite").text(folder)
         commits = pending.groupBy("topic", "partition").agg(

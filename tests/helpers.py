@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["metals", "feed_responses", "gold_prices", "silver_prices", "chat_messages", "topic_records", "consumer_commits"]
+TABLES = ["metals", "feed_responses", "gold_prices", "silver_prices", "price_loads", "chat_messages", "topic_records", "consumer_commits"]
 
 
 def duck(folder: str):

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from metalstream.functions import feed as FF
 from metalstream.operators import feed as OF
 from metalstream.plans import feed as PF
 from metalstream.sources.versioned import VersionedTable
@@ -147,3 +148,11 @@ def test_only_strict_json_and_whole_numbers_pass(spark):
     assert [r.i for r in df.where(envelope_values(df.body).isNotNull()).collect()] == [0]
     row = spark.createDataFrame([(["2024-01-02", "12.5\n", "1"],), (["2024-01-02\n", "12.5", "1"],)], "v array<string>")
     assert [r[0] for r in row.select(row_outcome(row.v)).collect()] == ["bad_price", "bad_date"]
+
+
+def test_only_whole_bodies_are_accepted(spark):
+    good = '{"dataset":{"data":[["2024-01-02",1,2]]}}'  # made up, as are the faults below
+    bodies = [good, f" {good} ", f"{good}] junk", f"{good}],[1", f'{good},{{"end":"1"}}] junk', f"{good},{good}", f"{good} x", f"[{good}]", "", "]", None]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    assert [r.i for r in rows.where(FF.envelope_values(F.col("body")).isNotNull()).collect()] == [0, 1]
+    assert [r.i for r in rows.where(FF.envelope_rows(F.col("body")).isNotNull()).collect()] == [0, 1]
