@@ -50,3 +50,11 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     a = F.col(later) if isinstance(later, str) else later
     b = F.col(earlier) if isinstance(earlier, str) else earlier
     return (F.unix_micros(a) - F.unix_micros(b)) / F.lit(1_000_000.0)
+
+
+def utc_stamp(ts: Column | str) -> Column:
+    """A timestamp in UTC written yyyyMMdd'T'HHmmss'Z', which is safe in any path."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    second = F.pmod(F.floor(F.unix_micros(c) / F.lit(1_000_000)), F.lit(86_400))
+    clock = F.format_string("%02d%02d%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    return F.concat(F.date_format(utc_date(c), "yyyyMMdd"), F.lit("T"), clock, F.lit("Z"))

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from metalstream.functions import feed as FF
-from metalstream.functions.calendar import month_text, utc_date
+from metalstream.functions.calendar import month_text, utc_date, utc_month
 from metalstream.functions.numbers import parse_plain_decimal
 
 OUTCOME_COLUMNS = [
@@ -175,3 +176,38 @@ def retry_plan(responses: DataFrame, materials: Sequence[str] | None = ("GOLD",
         F.col("fetched_at").alias("last_fetched_at"),
         "failure",
     )
+
+
+def value_kinds(responses: DataFrame) -> DataFrame:
+    """``material, month, position, kind, occurrences``: what stands at each position of the feed's data rows.
+
+    Bodies are read as variants, which keep the type that each value has in JSON. Text is told apart
+    further: a calendar date, a number that the ingest accepts, or any other."""
+    data = F.try_variant_get(F.try_parse_json(F.when(FF.envelope_rows(F.col("body")).isNotNull(), F.col("body"))), "$.dataset.data", "array<variant>")
+    rows = responses.select("material", utc_month("fetched_at").alias("month"), F.explode(data).alias("row"))
+    rows = rows.where(F.schema_of_variant("row").startswith("ARRAY"))
+    values = rows.select("material", "month", F.posexplode(F.try_variant_get("row", "$", "array<variant>")).alias("position", "value"))
+    kind, text = F.schema_of_variant("value"), F.try_variant_get("value", "$", "string")
+    name = (
+        F.when(F.col("value").isNull() | F.is_variant_null("value"), "null")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind.startswith("ARRAY") | kind.startswith("OBJECT"), "nested")
+        .when(kind != "STRING", "number")
+        .when(FF.strict_date(text).isNotNull(), "date")
+        .when(parse_plain_decimal(text).isNotNull(), "numeric_text")
+        .otherwise("text")
+    )
+    return values.groupBy("material", "month", "position", name.alias("kind")).agg(F.count("*").alias("occurrences"))
+
+
+def format_changes(kinds: DataFrame) -> DataFrame:
+    """``kinds`` with what became of each since the material's previous month: ``new``, ``gone`` (no
+    occurrences) or ``same``. Months without values are passed over."""
+    following = F.lead("month").over(Window.partitionBy("material").orderBy("month"))
+    months = kinds.select("material", "month").distinct().withColumn("next", following)
+    own = kinds.withColumn("before", F.lit(0))
+    carried = kinds.join(months, ["material", "month"]).where("next is not null")
+    carried = carried.select("material", F.col("next").alias("month"), "position", "kind", F.lit(0).alias("occurrences"), F.lit(1).alias("before"))
+    both = own.unionByName(carried).groupBy("material", "month", "position", "kind").agg(F.sum("occurrences").alias("occurrences"), F.max("before").alias("before"))
+    change = F.when(F.col("before") == 0, "new").when(F.col("occurrences") == 0, "gone").otherwise("same")
+    return both.withColumn("change", change).drop("before")

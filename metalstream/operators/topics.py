@@ -154,6 +154,13 @@ def drain_history(commits: DataFrame, gap_minutes: float = 10.0) -> DataFrame:
     )
 
 
+def drain_readings(commits: DataFrame, gap_minutes: float = 10.0) -> DataFrame:
+    """``drain_start, topic, partition, offset``: the records that groups read by committing after each,
+    once per commit, with the drain they belong to. Repeated rows of the log are one commit."""
+    s = sessions(commits.distinct(), ["group_id"], "committed_at", [*TP, "committed_offset"], gap_minutes * 60)
+    return s.select(F.col("session_start").alias("drain_start"), *TP, (F.col("committed_offset") - 1).alias("offset"))
+
+
 def invalid_value_counts(records: DataFrame) -> DataFrame:
     text = utf8_text(F.col("value"))
     valid = text.isNotNull()

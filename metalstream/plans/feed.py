@@ -300,6 +300,34 @@ def feed_fetch_status_daily(spark: SparkSession, root: str) -> DataFrame:
     return OF.fetch_status_daily(_responses(spark, root))
 
 
+FEED_FORMAT_DRIFT_SQL = r"""
+WITH resp AS (SELECT material, strftime(fetched_at AT TIME ZONE 'UTC', '%Y-%m') AS month, body FROM feed_responses
+              WHERE coalesce(CASE WHEN json_valid(body) THEN json_type(body, '$.dataset.data') = 'ARRAY' END, false)),
+elems AS (SELECT material, month, unnest(CAST(json_extract(body, '$.dataset.data') AS JSON[])) AS r FROM resp),
+pos AS (SELECT material, month, r, unnest(range(CAST(json_array_length(r) AS BIGINT))) AS position FROM elems WHERE json_type(r) = 'ARRAY'),
+vals AS (SELECT material, month, CAST(position AS INTEGER) AS position, json_type(r, '$[' || position || ']') AS t,
+                json_extract_string(r, '$[' || position || ']') AS v FROM pos),
+k AS (SELECT material, month, position, count(*) AS n,
+             CASE WHEN t IS NULL OR t = 'NULL' THEN 'null' WHEN t = 'BOOLEAN' THEN 'boolean' WHEN t IN ('ARRAY', 'OBJECT') THEN 'nested'
+                  WHEN t <> 'VARCHAR' THEN 'number'
+                  WHEN regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(v, '%Y-%m-%d') IS NOT NULL THEN 'date'
+                  WHEN regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 'numeric_text'
+                  ELSE 'text' END AS kind FROM vals GROUP BY ALL),
+m AS (SELECT material, month, lag(month) OVER (PARTITION BY material ORDER BY month) AS prev FROM (SELECT DISTINCT material, month FROM k)),
+g AS (SELECT DISTINCT m.material, m.month, m.prev, k.position, k.kind FROM m JOIN k ON k.material = m.material AND k.month IN (m.month, m.prev))
+SELECT g.material, g.month, g.position, g.kind, coalesce(a.n, 0) AS occurrences,
+       CASE WHEN b.n IS NULL THEN 'new' WHEN a.n IS NULL THEN 'gone' ELSE 'same' END AS change
+FROM g LEFT JOIN k a ON a.material = g.material AND a.month = g.month AND a.position = g.position AND a.kind = g.kind
+       LEFT JOIN k b ON b.material = g.material AND b.month = g.prev AND b.position = g.position AND b.kind = g.kind
+"""
+
+
+def feed_format_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Which kinds of value stood at each position of the feed's data rows in each month, and what
+    changed since the month before."""
+    return OF.format_changes(OF.value_kinds(_responses(spark, root)))
+
+
 def ingest_to_report(spark: SparkSession, root: str, materials: Sequence[str] = DEFAULT_MATERIALS) -> DataFrame:
     """Yearly maxima per material straight from raw responses."""
     accepted = OF.accepted_rows(OF.feed_outcomes(_responses(spark, root), materials))

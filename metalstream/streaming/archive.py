@@ -58,10 +58,10 @@ def drain_stamp(now: dt.datetime | None = None) -> str:
     return now.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
 
 
-def archive_lines(records: DataFrame) -> DataFrame:
-    """``line``: one row per line of each valid value, repeats kept."""
+def archive_lines(records: DataFrame, *columns: str) -> DataFrame:
+    """``line``, and the record's ``columns``: one row per line of each valid value, repeats kept."""
     text = utf8_text(F.col("value"))
-    return records.where(text.isNotNull()).select(F.explode(lines(text)).alias("line"))
+    return records.where(text.isNotNull()).select(*columns, F.explode(lines(text)).alias("line"))
 
 
 def value_counts(records: DataFrame) -> DataFrame:
