@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from metalstream.plans import feed, messages, models, prices, reports, streams, topics
+from metalstream.plans import archives, backfill, feed, messages, models, prices, reports, streams, topics
 
-_MODULES = (reports, prices, feed, messages, topics, streams, models)
+_MODULES = (reports, prices, feed, backfill, archives, messages, topics, streams, models)
 
 
 def jobs() -> dict:

@@ -15,6 +15,7 @@ from metalstream.operators import feed as OF
 from metalstream.operators.prices import PRICE_TABLES
 from metalstream.session import job_folder, run_folder
 from metalstream.sources.feed_http import Fetcher, fetch_feed, http_fetch
+from metalstream.sources.feed_table import PUSHDOWN_CONF, price_feed
 from metalstream.sources.tables import read_table
 from metalstream.sources.versioned import VersionedTable
 from metalstream.sources.warehouse import ParquetWarehouse
@@ -231,6 +232,42 @@ def feed_fetch(spark: SparkSession, root: str, start: dt.date | None = None, end
     return responses
 
 
+FEED_TABLE_QUERY_SQL = FEED_OUTCOMES_SQL + """
+, pick AS (SELECT material, request_date, arg_max_null(response_id, (fetched_at, response_id)) AS response_id FROM feed_responses
+           WHERE material IN ('GOLD', 'SILVER') AND isodow(request_date) <= 5 GROUP BY 1, 2)
+SELECT o.material, o.request_date, o.row_index, o.price_date, o.value1, o.value2
+FROM outcomes o JOIN pick USING (response_id) WHERE o.outcome = 'accepted'
+"""
+
+
+def feed_table(spark: SparkSession, start: dt.date, end: dt.date, fetcher: Fetcher = http_fetch, api_key: str = "") -> DataFrame:
+    """The price service's answers for all materials and weekdays of the range as price rows:
+    ``material, request_date, row_index, price_date, value1, value2``. Filters on the first two columns
+    reduce the requests that a query sends; refused rows and bodies give no row."""
+    spark.conf.set(PUSHDOWN_CONF, "true")
+    spark.dataSource.register(price_feed(fetcher, api_key=api_key))
+    known = ",".join(spec.material for spec in PRICE_TABLES)
+    answers = spark.read.format("price_feed").options(start=str(start), end=str(end), materials=known).load()
+    # Spark keeps the requests of a table's last filtered query for one without any filter; so that none is.
+    answers = answers.where(F.col("request_date") >= F.lit(start))
+    answers = answers.withColumns({"response_id": F.lit(None).cast("bigint"), "fetched_at": F.lit(None).cast("timestamp")})
+    accepted = OF.feed_outcomes(answers, None).where(F.col("outcome") == FF.ACCEPTED)
+    return accepted.select("material", "request_date", "row_index", "price_date", "value1", "value2")
+
+
+def feed_table_query(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None,
+                     materials: Sequence[str] = DEFAULT_MATERIALS, fetcher: Fetcher = http_fetch, api_key: str = "") -> DataFrame:
+    """Prices of ``materials`` in a range of days, straight from the price service. The range defaults to
+    the days with saved responses; without any there are no rows."""
+    if start is None or end is None:
+        lo, hi = _feed_span(_responses(spark, root), materials)
+        start, end = start or lo, end or hi
+    if start is None or end is None:
+        return spark.createDataFrame([], "material string, request_date date, row_index int, price_date date, value1 double, value2 double")
+    table = feed_table(spark, start, end, fetcher, api_key)
+    return table.where(F.col("material").isin(list(materials)) & F.col("request_date").between(F.lit(start), F.lit(end)))
+
+
 # ---------------------------------------------------------------- ingest
 
 

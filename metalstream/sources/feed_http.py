@@ -46,6 +46,15 @@ def http_fetch(url: str, timeout: float) -> tuple[int, str | None]:
         return int(e.code), body
 
 
+def fetch_one(fetcher: Fetcher, url: str, timeout: float) -> tuple[int, str | None, str | None]:
+    """Status, body and the name of the error, if any; its message might hold the API key."""
+    try:
+        return *fetcher(url, timeout), None
+    except Exception as e:
+        cause = getattr(e, "reason", None)
+        return 0, None, type(cause if isinstance(cause, Exception) else e).__name__
+
+
 def fetch_feed(
     requests: DataFrame,
     url_template: str = DEFAULT_URL_TEMPLATE,
@@ -65,12 +74,7 @@ def fetch_feed(
 
     def one(material, request_date, date_key):
         url = url_template.format(material=material, date_key=date_key, api_key=api_key)
-        try:
-            status, body = fetcher(url, timeout)
-            error = None
-        except Exception as e:  # keep the key out of the message
-            cause = getattr(e, "reason", None)
-            status, body, error = 0, None, type(cause if isinstance(cause, Exception) else e).__name__
+        status, body, error = fetch_one(fetcher, url, timeout)
         return (material, request_date, date_key, dt.datetime.now(dt.timezone.utc), status, body, error)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
