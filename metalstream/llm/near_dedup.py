@@ -6,10 +6,11 @@ which two documents are compared adapts to how crowded their region is, and no r
 expanded into all pairs. In a crowd of edited copies, some may resemble only the original,
 which need not be their neighbour; so each document is also compared with the most central
 one of each of its regions. Candidates are confirmed on full sets: first each document with
-the most central of all, then the pairs that this has not linked already. What a region then
-still holds apart is compared pair by pair, so nothing that shares a region with its like is
-missed; that is cheap where most of a crowd is linked by then, and takes all pairs where
-nothing is. Equal sets are collapsed beforehand, so copies cost no comparisons.
+the most central of all, then the pairs that this has not linked already. What regions then
+still hold apart meets once more through the rarest shingles of each document, in an exact
+join, so nothing that shares a region with its like is missed, and a crowd that is alike but not
+enough is not compared pair by pair. Equal sets are collapsed beforehand, so copies cost no
+comparisons.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metalstream.llm.shingle_join import meeting_pairs, prefix_lists
 from metalstream.llm.words import mix, pieces, shingle_sets
 from metalstream.operators.graphs import connected_components
 from metalstream.session import work_root
@@ -142,8 +144,9 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     left = left.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
     links = first.unionByName(_confirmed(left, compared))
     labels = _labels(links)
-    apart = _apart(crowd, labels).join(pairs, ["a", "b"], "left_anti")
-    joined = _confirmed(apart, compared)
+    apart = _apart(crowd, labels).checkpoint()
+    prefixes, lists = prefix_lists(compared.join(apart.select("id"), "id"), apart.select("id", "n_shingles"), SHINGLE, PERCENT)
+    joined = _confirmed(meeting_pairs(prefixes, lists, apart.select("id", "part"), PERCENT), compared)
     for end in ("a", "b"):
         joined = joined.join(labels.toDF(end, f"of_{end}"), end, "left")
     joined = _labels(joined.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")))
@@ -157,16 +160,11 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
 
 
 def _apart(crowd: DataFrame, labels: DataFrame) -> DataFrame:
-    """All pairs ``a, b`` of similar size that share a region of ``crowd`` but no component."""
+    """``id, n_shingles, part`` of all documents in regions of ``crowd`` that hold several components."""
     region = ["tree", "region"]
     members = crowd.join(labels, "id", "left").select("id", "n_shingles", *region, F.coalesce("component_id", "id").alias("part"))
-    parts = members.groupBy(*region, "part").count().groupBy(*region).agg(F.max(F.struct("count", "part")).alias("main"), F.count("*").alias("parts"))
-    # The largest part of a region meets only the others, never itself.
-    mixed = members.join(parts.where("parts > 1"), region).select(*members.columns, (F.col("part") == F.col("main.part")).alias("main")).checkpoint()
-    others = mixed.where("not main").select(*region, F.col("id").alias("x"), F.col("n_shingles").alias("size_x"), F.col("part").alias("part_x"))
-    met = others.join(mixed, region).where((F.col("part") != F.col("part_x")) & (F.col("main") | (F.col("id") > F.col("x"))))
-    met = met.where(100 * F.least("n_shingles", "size_x") >= PERCENT * F.greatest("n_shingles", "size_x"))
-    return met.select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
+    mixed = members.groupBy(*region).agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
+    return members.join(mixed, region, "left_semi").select("id", "n_shingles", "part").distinct()
 
 
 def _labels(links: DataFrame) -> DataFrame:

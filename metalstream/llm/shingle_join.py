@@ -39,6 +39,16 @@ _BUCKET = 1 << 23  # shingles counted at once by one task
 Counts = tuple[np.ndarray, np.ndarray]  # upper halves of shingles, ascending, and their counts
 
 
+def _sets(batch: pa.RecordBatch, length: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Ids, shingles and where those of each id begin, from ``id, text`` or ``id, shingles``."""
+    if "shingles" in batch.schema.names:
+        lists = batch["shingles"]
+        yield batch["id"], lists.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(lists.value_lengths())]).astype(np.int64)
+        return
+    for piece in pieces(batch, "text"):
+        yield piece["id"], *shingle_sets(piece["text"], length)
+
+
 def _summed(length: int):
     """``id, n_shingles, set_a, set_b`` from ``id, text``: the size of the set and two sums over it."""
 
@@ -67,14 +77,14 @@ def full_sets(texts: DataFrame, length: int) -> DataFrame:
 
 
 def frequent_shingles(texts: DataFrame, length: int, total: int) -> Counts:
-    """How many texts hold each of the most frequent of their ``total`` shingles, at most
+    """How many texts (or sets) hold each of the most frequent of their ``total`` shingles, at most
     ``MOST_FREQUENT``. Shingles travel as the upper halves of their hashes, sorted and many to a row."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, total // _BUCKET + 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            halves = [shingle_sets(p["text"], length)[0] >> np.uint64(32) for p in pieces(batch, "text")]
+            halves = [values >> np.uint64(32) for _, values, _ in _sets(batch, length)]
             halves = np.sort(np.concatenate([np.empty(0, np.uint64), *halves])).astype("<u4")
             cuts = np.searchsorted(halves, (np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(buckets))
             # Bytes of equal weight side by side compress best.
@@ -119,18 +129,17 @@ def _prefix(shingles: np.ndarray, counts: Counts, percent: int) -> tuple[int, np
 def _prefixes(length: int, percent: int, counts: Counts):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
-                values, first = shingle_sets(piece["text"], length)
+            for ids, values, first in _sets(batch, length):
                 full = np.flatnonzero(np.diff(first))
                 found = [_prefix(values[first[i] : first[i + 1]], counts, percent) for i in full]
                 ends = np.concatenate([[0], np.cumsum([len(x) for _, x, _ in found])])
                 flat, held = (np.concatenate([np.empty(0, np.int64), *[x[i].view(np.int64) for x in found]]) for i in (1, 2))
                 lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x)) for x in (flat, held)]
                 required = pa.array([x[0] for x in found], pa.int32())
-                text = np.repeat(np.arange(piece.num_rows), np.diff(first))
-                bins = np.bincount(text * BINS + (values >> np.uint64(40)).astype(np.int64) % BINS, minlength=piece.num_rows * BINS).reshape(-1, BINS)[full]
+                text = np.repeat(np.arange(len(ids)), np.diff(first))
+                bins = np.bincount(text * BINS + (values >> np.uint64(40)).astype(np.int64) % BINS, minlength=len(ids) * BINS).reshape(-1, BINS)[full]
                 bins = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1) * BINS, pa.int32()), pa.array(bins.ravel(), pa.int32()))
-                yield pa.record_batch([piece["id"].take(pa.array(full)), required, *lists, bins], ["id", "required", "prefix", "held", "bins"])
+                yield pa.record_batch([ids.take(pa.array(full)), required, *lists, bins], ["id", "required", "prefix", "held", "bins"])
 
     return run
 
@@ -187,6 +196,28 @@ def _meeting(lists: DataFrame, percent: int) -> DataFrame:
     return met.where("shared >= required").select("a", "b")
 
 
+def prefix_lists(texts: DataFrame, classes: DataFrame, length: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The prefixes of all ``classes`` (``id, n_shingles``), and a row for each of their shingles that
+    another class has in its prefix too. ``texts`` are ``id, text``, or ``id, shingles``."""
+    total = classes.agg(F.sum("n_shingles")).first()[0] or 0
+    counts = frequent_shingles(texts, length, total)
+    schema = "id long, required int, prefix array<long>, held array<long>, bins array<int>"
+    prefixes = _saved(texts.mapInArrow(_prefixes(length, percent, counts), schema).join(classes, "id"))
+    entry = F.posexplode(F.arrays_zip("prefix", "held")).alias("place", "entry")
+    entries = prefixes.select("id", "n_shingles", "required", entry).select("id", "n_shingles", "required", "place", "entry.*")
+    # Most shingles are in one document only. Those that are not frequent have few holders to count.
+    holders = F.count("*").over(Window.partitionBy("prefix"))
+    rare = entries.where("held = 0").withColumn("holders", holders).where("holders > 1").drop("holders")
+    number = F.row_number().over(Window.partitionBy("id").orderBy("place"))
+    return prefixes, _saved(rare.unionByName(entries.where("held > 0")).withColumnRenamed("prefix", "shingle").withColumn("number", number))
+
+
+def meeting_pairs(prefixes: DataFrame, lists: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that may be similar and are not in one part already (``id, part``; default: the id)."""
+    lists = lists.join(parts, "id", "left").select("id", "n_shingles", "required", "place", "number", "shingle", F.coalesce("part", "id").alias("part"))
+    return _saved(_with_equal_bins(_meeting(lists, percent), prefixes, percent))
+
+
 def similar_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", length: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """For every row of ``docs``: ``id_col``, ``n_shingles`` and ``component_id``.
 
@@ -204,26 +235,14 @@ def similar_documents(docs: DataFrame, text_col: str = "text", id_col: str = "do
     searched = sizes.where("id is not null and n_shingles > 0")
     classes = searched.groupBy(*same).agg(F.min("id").alias("id")).checkpoint()
 
-    total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
-    counts = frequent_shingles(texts, length, total)
-    schema = "id long, required int, prefix array<long>, held array<long>, bins array<int>"
-    prefixes = _saved(texts.where("id is not null").mapInArrow(_prefixes(length, percent, counts), schema).join(classes.select("id", "n_shingles"), "id"))
-    entry = F.posexplode(F.arrays_zip("prefix", "held")).alias("place", "entry")
-    entries = prefixes.select("id", "n_shingles", "required", entry).select("id", "n_shingles", "required", "place", "entry.*")
-    # Most shingles are in one document only. Those that are not frequent have few holders to count.
-    holders = F.count("*").over(Window.partitionBy("prefix"))
-    rare = entries.where("held = 0").withColumn("holders", holders).where("holders > 1").drop("holders")
-    number = F.row_number().over(Window.partitionBy("id").orderBy("place"))
-    lists = _saved(rare.unionByName(entries.where("held > 0")).withColumnRenamed("prefix", "shingle").withColumn("number", number))
-
+    prefixes, lists = prefix_lists(texts.where("id is not null"), classes.select("id", "n_shingles"), length, percent)
     frequent = lists.where("held > 0")
     centre = F.min(F.struct("place", "id", "n_shingles", "required", "number")).alias("centre")
     crowd = frequent.join(frequent.groupBy("shingle").agg(centre), "shingle").where(F.col("id") != F.col("centre.id"))
     crowd = crowd.where(_can_be_similar(F.col, lambda c: F.col(f"centre.{c}"), percent)).withColumnRenamed("held", "holders")
     first = crowd.groupBy(F.col("id").alias("a")).agg(F.max(F.struct("holders", "centre")).alias("best")).select("a", F.col("best.centre.id").alias("b"))
     near = labels_of(confirmed(_saved(first), texts, length, percent))
-    lists = lists.join(near, "id", "left").select("id", "n_shingles", "required", "place", "number", "shingle", F.coalesce("part", "id").alias("part"))
-    pairs = _saved(_with_equal_bins(_meeting(lists, percent), prefixes, percent))
+    pairs = meeting_pairs(prefixes, lists, near, percent)
     links = confirmed(pairs, texts, length, percent)
     for end in ("a", "b"):
         links = links.join(near.toDF(end, f"of_{end}"), end, "left")

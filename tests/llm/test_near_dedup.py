@@ -77,3 +77,12 @@ def test_rows_without_id_and_no_rows(spark):
     got = sorted(map(str, near_duplicates(docs).collect()))
     assert got == ["Row(doc_id=7, n_shingles=1, component_id=7, kept=True)"] * 2 + ["Row(doc_id=None, n_shingles=1, component_id=None, kept=True)"] * 2
     assert near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_a_crowd_that_is_alike_but_not_enough(spark):
+    rng = random.Random(6)
+    common = [f"w{i}" for i in range(170)]
+    rows = [(i, " ".join(common + [f"u{rng.randrange(10**9)}" for _ in range(rng.randint(25, 60))])) for i in range(1500)]
+    rows += [(2000 + i, text + " again") for i, text in rows[::50]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == brute_force(rows)
