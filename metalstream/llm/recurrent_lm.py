@@ -121,38 +121,48 @@ def _step(p: Parameters, symbols: np.ndarray, state: np.ndarray) -> tuple[np.nda
     return new + keep * (state - new), keep, reset, new, carried[:, 2 * HIDDEN :]
 
 
-def _softmax(logits: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probabilities of the targets, and the gradient of minus their sum."""
-    logits = logits - logits.max(axis=1, keepdims=True)
+def _softmax(logits: np.ndarray, target: np.ndarray, sloped: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-probabilities of the targets, and if ``sloped`` the gradient of minus their sum. ``logits``
+    has a row per choice and a column per token."""
+    logits = logits - logits.max(axis=0)
     odds = np.exp(logits)
-    total = odds.sum(axis=1)
-    rows = np.arange(len(target))
-    found = logits[rows, target] - np.log(total)
-    odds /= total[:, None]
-    odds[rows, target] -= 1
+    total = odds.sum(axis=0)
+    own = target, np.arange(len(target))
+    found = logits[own] - np.log(total)
+    if not sloped:
+        return found, None
+    odds /= total
+    odds[own] -= 1
     return found, odds
 
 
 def _output(p: Parameters, states: np.ndarray, symbols: np.ndarray, grads: Parameters | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Log-probabilities of ``symbols`` after ``states``, and with ``grads``, to which the gradients
     are added, the gradient at the states."""
-    classes, word = np.divmod(symbols, CLASS_WORDS)
-    found, slope = _softmax(states @ p[2] + p[3], classes)
-    back = slope @ p[2].T if grads else states
+    order = np.argsort((symbols // CLASS_WORDS).astype(np.uint8), kind="stable")
+    states, (classes, word) = states[order], np.divmod(symbols[order], CLASS_WORDS)
+    found, slope = _softmax(p[2].T @ states.T + p[3][:, None], classes, grads is not None)
+    back = states
     if grads:
-        grads[2] += states.T @ slope
-        grads[3] += slope.sum(axis=0)
-    order = np.argsort(classes, kind="stable")
-    cuts = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-    for c in np.flatnonzero(np.diff(cuts)):
-        at, own = order[cuts[c] : cuts[c + 1]], slice(c * CLASS_WORDS, (c + 1) * CLASS_WORDS)
-        inside, slope = _softmax(states[at] @ p[4][own].T + p[5][own], word[at])
-        found[at] += inside
-        if grads:
-            grads[4][own] += slope.T @ states[at]
-            grads[5][own] += slope.sum(axis=0)
-            back[at] += slope @ p[4][own]
-    return found, back
+        grads[2] += (slope @ states).T
+        grads[3] += slope.sum(axis=1)
+        back = slope.T @ p[2].T
+    cuts = np.searchsorted(classes, np.arange(CLASSES + 1))
+    used = np.flatnonzero(np.diff(cuts))
+    spans = [(slice(cuts[c], cuts[c + 1]), slice(c * CLASS_WORDS, (c + 1) * CLASS_WORDS)) for c in used]
+    logits = np.empty((CLASS_WORDS, len(order)), found.dtype)
+    for at, own in spans:
+        logits[:, at] = p[4][own] @ states[at].T + p[5][own, None]
+    inside, slope = _softmax(logits, word, grads is not None)
+    found += inside
+    if grads:
+        grads[5].reshape(CLASSES, CLASS_WORDS)[used] += np.add.reduceat(slope, cuts[used], axis=1).T
+        for at, own in spans:
+            grads[4][own] += slope[:, at] @ states[at]
+            back[at] += slope[:, at].T @ p[4][own]
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return found[place], back[place]
 
 
 def gradients(p: Parameters, symbols: np.ndarray, state: np.ndarray) -> tuple[Parameters, np.ndarray, float]:
@@ -176,10 +186,9 @@ def gradients(p: Parameters, symbols: np.ndarray, state: np.ndarray) -> tuple[Pa
         grads[1] += before.T @ at_state
         given.append(np.concatenate([at_gates, at_new], axis=1))
         later = slope * keep + at_state @ p[1].T
-    read = symbols[:, -2::-1].T.ravel()
-    order = np.argsort(read, kind="stable")
-    own, first = np.unique(read[order], return_index=True)
-    grads[0][own] = np.add.reduceat(np.concatenate(given)[order], first)
+    read = symbols[:, -2::-1].T.reshape(-1, 1) * (3 * HIDDEN) + np.arange(3 * HIDDEN)
+    sums = np.bincount(read.ravel(), np.concatenate(given).ravel(), p[0].size)
+    grads[0] = sums.astype(p[0].dtype).reshape(p[0].shape)
     return [g / len(found) for g in grads], states[-1], -float(found.mean())
 
 
@@ -208,9 +217,14 @@ def _learn(p: Parameters, runs: np.ndarray) -> int:
     return count
 
 
-def train(docs: DataFrame, common: Counts) -> Parameters:
-    """A model of the texts in ``docs`` (column ``text``). Texts shorter than a run of windows are
-    read together with those that follow them."""
+def _symbols(batch: pa.RecordBatch) -> np.ndarray:
+    """The symbols of all texts in ``batch``, one after the other."""
+    return np.frombuffer(b"".join(batch["symbols"].to_pylist()), np.uint16).astype(np.int32)
+
+
+def train(texts: DataFrame, common: Counts) -> Parameters:
+    """A model of ``texts``, whose column ``symbols`` holds two bytes per token. Texts shorter than a
+    run of windows are read together with those that follow them."""
     parameters = unigram(common)
     for number in range(ROUNDS):
         start = parameters
@@ -219,7 +233,7 @@ def train(docs: DataFrame, common: Counts) -> Parameters:
             own, steps = [x.copy() for x in start], 0
             for batch in batches:
                 if batch.num_rows:
-                    steps += _learn(own, runs_of_round(common.look_up(_tokens(batch)[0])[0], number))
+                    steps += _learn(own, runs_of_round(_symbols(batch), number))
             flat = np.concatenate([x.ravel() for x in own]) * np.float32(steps)
             group = int.from_bytes(flat[:8].tobytes()[:4], "little") % GROUPS
             if steps:
@@ -229,7 +243,7 @@ def train(docs: DataFrame, common: Counts) -> Parameters:
             total = np.sum([np.frombuffer(x.as_py(), np.float32) for x in table["parameters"]], axis=0, dtype=np.float64)
             return pa.table({"steps": [sum(table["steps"].to_pylist())], "parameters": [total.tobytes()]})
 
-        sums = docs.select("text").mapInArrow(learn, "group long, steps long, parameters binary")
+        sums = texts.select("symbols").mapInArrow(learn, "group long, steps long, parameters binary")
         sums = sums.groupBy("group").applyInArrow(add, "steps long, parameters binary").collect()  # at most GROUPS rows
         steps = sum(r["steps"] for r in sums)
         if steps:
@@ -264,7 +278,7 @@ def log_likelihood(p: Parameters, symbols: np.ndarray, first: np.ndarray, steps:
 
 
 def score(docs: DataFrame, training: Column, text_col: str = "text") -> DataFrame:
-    """``docs`` with scores by a model of the rows for which ``training`` holds.
+    """``docs`` without its texts, with scores by a model of the rows for which ``training`` holds.
 
     Added are ``n_tokens`` (words and one end), ``n_known`` (of them, seen in training),
     ``train_tokens``, ``base_score`` (unigram, add-one) and ``score``, both log10 probabilities of the
@@ -273,15 +287,15 @@ def score(docs: DataFrame, training: Column, text_col: str = "text") -> DataFram
     """
     work_root(docs.sparkSession)
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    training = F.coalesce(training, F.lit(False))
     docs = docs.drop(*added)
     learned = docs.where(training).select(F.col(text_col).alias("text"))
     counted = learned.mapInArrow(_counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     common = common_words(counted)
-    model = train(learned, common)
     base_total = np.log10(common.tokens + common.distinct + 1)
     rare_total = np.log10(common.rare_tokens + common.rare_distinct + 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -291,22 +305,35 @@ def score(docs: DataFrame, training: Column, text_col: str = "text") -> DataFram
             logs = np.log10(np.maximum(counts, 0) + 1)
             rare = symbols == RARE
             sums = [np.add.reduceat(x, first[:-1]) for x in (logs, np.where(rare, logs - rare_total, 0.0), (counts > 0).astype(np.int64))]
-            scores = log_likelihood(model, symbols, first) / np.log(10) + sums[1]
             absent = counts < 0
             words = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(absent)])[first], pa.int32()), pa.array(tokens[absent].view(np.int64)))
-            sizes = np.diff(first)
-            yield pa.record_batch([batch["row"], pa.array(sizes), pa.array(sums[2]), pa.array(sums[0] - sizes * base_total), pa.array(scores), words],
-                                  ["row", "n_tokens", "n_known", "base_score", "score", "words"])
+            sizes, flat = np.diff(first), symbols.astype(np.uint16)
+            packed = pa.array([flat[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())
+            yield pa.record_batch([batch["row"], batch["learned"], pa.array(sizes), pa.array(sums[2]), pa.array(sums[0] - sizes * base_total), pa.array(sums[1]), words, packed],
+                                  ["row", "learned", "n_tokens", "n_known", "base_score", "rare_score", "words", "symbols"])
 
     # A number of its own for each row, so that rows with equal ids stay apart.
     kept = [c for c in docs.columns if c != text_col]
-    numbered = docs.select(F.struct(F.monotonically_increasing_id().alias("number"), *kept).alias("row"), F.col(text_col).alias("text"))
+    row = F.struct(F.monotonically_increasing_id().alias("number"), *kept).alias("row")
+    numbered = docs.select(row, training.alias("learned"), F.col(text_col).alias("text"))
     kind = numbered.schema["row"].dataType.simpleString()
-    schema = f"row {kind}, n_tokens long, n_known long, base_score double, score double, words array<long>"
-    scored = numbered.mapInArrow(run, schema).checkpoint()
-    words = scored.select(F.col("row.number").alias("number"), F.explode("words").alias("word")).groupBy("word", "number").agg(F.count("*").alias("times"))
+    sums = "n_tokens long, n_known long, base_score double, rare_score double"
+    # Texts are split once here; both rounds of training and the scoring read their symbols.
+    texts = numbered.mapInArrow(read, f"row {kind}, learned boolean, {sums}, words array<long>, symbols binary").checkpoint()
+    model = train(texts.where("learned"), common)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                first = np.concatenate([[0], np.cumsum(batch["n_tokens"].to_numpy())])
+                scores = log_likelihood(model, _symbols(batch), first) / np.log(10) + batch["rare_score"].to_numpy()
+                yield pa.record_batch([*batch.columns[:4], pa.array(scores)], ["row", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = texts.select("row", "n_tokens", "n_known", "base_score", "rare_score", "symbols")
+    scored = scored.mapInArrow(run, f"row {kind}, n_tokens long, n_known long, base_score double, score double").checkpoint()
+    words = texts.select(F.col("row.number").alias("number"), F.explode("words").alias("word")).groupBy("word", "number").agg(F.count("*").alias("times"))
     seen = words.join(counted, "word").groupBy("number").agg(F.sum("times").alias("seen"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more"))
-    joined = scored.drop("words").withColumn("number", F.col("row.number")).join(seen, "number", "left")
+    joined = scored.withColumn("number", F.col("row.number")).join(seen, "number", "left")
     more = F.coalesce("more", F.lit(0.0))
     return joined.select(
         *[F.col("row")[c].alias(c) for c in kept], "n_tokens", (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"),

@@ -61,3 +61,25 @@ def test_odd_rows(spark):
     untrained = lm.score(docs, F.lit(False)).collect()
     assert all(r.n_known == 0 and r.base_score == 0 and math.isfinite(r.score) for r in untrained)
     assert lm.score(docs.limit(0), F.lit(True)).collect() == []
+
+
+def test_likelihood_matches_a_walk_word_by_word():
+    rng = np.random.default_rng(3)
+    p = [rng.standard_normal(x) * 0.3 for x in ((lm.VOCABULARY, 48), (16, 48), (16, 32), (32,), (lm.VOCABULARY, 16), (lm.VOCABULARY,))]
+    first = np.array([0, 1, 71, 75, 110])
+    symbols = rng.integers(0, lm.VOCABULARY, first[-1])
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+    share = lambda x, k: x[k] - np.log(np.exp(x).sum())
+    want = []
+    for a, b in zip(first, first[1:]):
+        state, before, total = np.zeros(16), 0, 0.0
+        for symbol in symbols[a:b]:
+            given, carried = p[0][before], state @ p[1]
+            keep, reset = sigmoid(given[:16] + carried[:16]), sigmoid(given[16:32] + carried[16:32])
+            state = keep * state + (1 - keep) * np.tanh(given[32:] + reset * carried[32:])
+            c, w = divmod(symbol, lm.CLASS_WORDS)
+            own = slice(c * lm.CLASS_WORDS, (c + 1) * lm.CLASS_WORDS)
+            total += share(state @ p[2] + p[3], c) + share(p[4][own] @ state + p[5][own], w)
+            before = symbol
+        want.append(total)
+    np.testing.assert_allclose(lm.log_likelihood(p, symbols, first), want, rtol=1e-5)
