@@ -211,3 +211,13 @@ def format_changes(kinds: DataFrame) -> DataFrame:
     both = own.unionByName(carried).groupBy("material", "month", "position", "kind").agg(F.sum("occurrences").alias("occurrences"), F.max("before").alias("before"))
     change = F.when(F.col("before") == 0, "new").when(F.col("occurrences") == 0, "gone").otherwise("same")
     return both.withColumn("change", change).drop("before")
+
+
+def needed_responses(responses: DataFrame) -> DataFrame:
+    """``response_id`` of all responses that must be kept: the newest of each request, and the newest that
+    holds an accepted row with its date and values. Grouping takes 0 and -0 as equal."""
+    newest = F.max(F.struct("fetched_at", "response_id")).alias("newest")
+    rows = feed_outcomes(responses, None).where(F.col("outcome") == FF.ACCEPTED)
+    holders = rows.groupBy("material", "price_date", "value1", "value2").agg(newest)
+    latest = responses.groupBy("material", "request_date").agg(newest)
+    return holders.select("newest.response_id").unionByName(latest.select("newest.response_id")).distinct()

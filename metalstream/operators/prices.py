@@ -11,6 +11,7 @@ date, is a partial-then-final hash aggregate.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +23,20 @@ from metalstream.functions.numbers import usable_price
 
 @dataclass(frozen=True)
 class PriceTable:
-    """Where a material's prices live and which columns hold them."""
+    """Where a material's prices live and which columns hold them; ``value_columns`` in the feed's order."""
 
     material: str
     table: str
     report_column: str
     other_column: str
+    value_columns: tuple[str, str]
 
 
 # The reported column of each material's warehouse table: GOLD reports its afternoon
 # (usd_pm) price, SILVER its usd price.
 PRICE_TABLES = (
-    PriceTable("GOLD", "gold_prices", "usd_pm", "usd_am"),
-    PriceTable("SILVER", "silver_prices", "usd", "alt_price"),
+    PriceTable("GOLD", "gold_prices", "usd_pm", "usd_am", ("usd_am", "usd_pm")),
+    PriceTable("SILVER", "silver_prices", "usd", "alt_price", ("usd", "alt_price")),
 )
 
 
@@ -302,3 +304,56 @@ def revisions(prices: DataFrame) -> DataFrame:
         F.col("first.loaded_at").alias("first_loaded_at"), F.col("last.loaded_at").alias("last_loaded_at"),
         (F.col("last") == F.max("last").over(day)).alias("is_current"),
     )
+
+
+def stored_prices(tables: dict[str, DataFrame]) -> DataFrame:
+    """``material, date, value1, value2`` of all rows of the price tables, in the order of the feed's values."""
+    parts = [tables[s.table].select(F.lit(s.material).alias("material"), "date", *[F.col(c).alias(f"value{i}") for i, c in enumerate(s.value_columns, 1)])
+             for s in PRICE_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def reconcile_prices(fed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare two multisets of ``material, date, value1, value2``. Both are counted in one grouping, for
+    which null equals null, NaN equals NaN and 0 equals -0."""
+    key = ["material", "date", "value1", "value2"]
+    both = fed.select(*key, F.lit(1).alias("f"), F.lit(0).alias("s")).unionByName(stored.select(*key, F.lit(0).alias("f"), F.lit(1).alias("s")))
+    counts = both.groupBy(*key).agg(F.sum("f").alias("fed"), F.sum("s").alias("stored"))
+    over = lambda a, b: F.greatest(F.col(a) - F.col(b), F.lit(0).cast("bigint"))
+    return counts.select(*key, "fed", "stored", over("fed", "stored").alias("missing"), over("stored", "fed").alias("unexplained"))
+
+
+def column_prices(tables: dict[str, DataFrame]) -> DataFrame:
+    """``material, price_column, date, price``: every value of the price tables in a row of its own."""
+    parts = [tables[s.table].select(F.lit(s.material).alias("material"), F.lit(c).alias("price_column"), "date", F.col(c).alias("price"))
+             for s in PRICE_TABLES for c in s.value_columns]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def misplaced_prices(values: DataFrame, days: int = 10, tolerance: float = 0.25) -> DataFrame:
+    """Prices that another place of the decimal point brings within ``tolerance`` of their time's level.
+
+    The level of a date is the median of the lowest prices of that date and of ``days`` dates on
+    each side, so neither a shifted price nor a date that is loaded often moves it."""
+    column = ["material", "price_column"]
+    usable = F.col("date").isNotNull() & (F.col("price") > 0) & (F.col("price") < float("inf"))  # NaN is above infinity
+    prices = values.where(usable).groupBy(*column, "date", "price").agg(F.count("*").alias("rows"))
+    near = Window.partitionBy(*column).orderBy("date").rowsBetween(-days, days)  # one row per date
+    bases = prices.groupBy(*column, "date").agg(F.min("price").alias("base"))
+    sorted_bases = F.array_sort(F.collect_list("base").over(near))
+    levels = bases.select(*column, "date", sorted_bases.alias("near"))
+    levels = levels.select(*column, "date", F.get("near", F.floor((F.size("near") - 1) / 2).cast("int")).alias("level"))
+    shift = F.round(F.log10("price") - F.log10("level")).cast("int")
+    repaired = F.col("price") / F.pow(F.lit(10.0), "shift")
+    found = prices.join(levels, [*column, "date"]).withColumn("shift", shift).withColumn("repaired_price", repaired)
+    close = F.abs(F.col("repaired_price") - F.col("level")) <= tolerance * F.col("level")
+    return found.where((F.col("shift") != 0) & close).select(*column, "date", "price", "level", "shift", "repaired_price", "rows")
+
+
+def with_repairs(table: DataFrame, repairs: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """``table`` with the prices that ``repairs`` names for each of ``columns`` replaced."""
+    out = table
+    for c in columns:
+        own = repairs.where(F.col("price_column") == c).select("date", F.col("price").alias(c), F.col("repaired_price").alias("_repaired"))
+        out = out.join(own, ["date", c], "left").withColumn(c, F.coalesce("_repaired", c)).drop("_repaired")
+    return out.select(table.columns)
