@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metalstream.functions.calendar import utc_date, utc_hour_start
+from metalstream.functions.partitions import key_partition
 from metalstream.functions.text import line_count, utf8_text
-from metalstream.operators.sequences import number_block, sessions, with_previous, with_running_max
+from metalstream.operators.sequences import number_block, sessions, with_previous, with_row_numbers, with_running_max
 
 TP = ["topic", "partition"]
 
@@ -218,3 +219,29 @@ def records_to_archive(records: DataFrame, commits: DataFrame, group: str = "arc
         .where(F.col("offset") >= F.col("position"))
         .select(*TP, "offset", "timestamp", utf8_text(F.col("value")).alias("text"))
     )
+
+
+def repartitioned(records: DataFrame, partitions: int) -> DataFrame:
+    """``records`` with ``new_partition``, which a producer would choose for the key among ``partitions``,
+    and ``new_offset``, gapless in the order of old offsets. Records without a key stay by their old
+    partition's number."""
+    if partitions < 1:
+        raise ValueError("a topic has at least one partition")
+    chosen = F.coalesce(key_partition(F.col("key"), partitions), F.pmod("partition", F.lit(partitions))).cast("int")
+    return with_row_numbers(records.withColumn("new_partition", chosen), ["new_partition"], ["offset", "partition"], "new_offset")
+
+
+def moved_positions(moved: DataFrame, commits: DataFrame) -> DataFrame:
+    """``group_id, topic, partition, start_offset``: where each group goes on in the new partitions of
+    ``moved``: at its first unread record, or at the end if it has read all.
+
+    A group without a commit has read nothing. Partitions without records have no row. There is one row per group and partition, so what is
+    joined with the records is small."""
+    new = ["topic", "new_partition"]
+    last = latest_commits(commits)
+    grid = moved.select(*TP).distinct().crossJoin(commits.select("group_id").distinct())  # names, not data
+    read = grid.join(last, ["group_id", *TP], "left")
+    unread = F.min(F.when(F.col("committed").isNull() | (F.col("offset") >= F.col("committed")), F.col("new_offset")))
+    starts = moved.select(*TP, "offset", "new_partition", "new_offset").join(read, TP).groupBy("group_id", *new)
+    starts = starts.agg(F.coalesce(unread, F.max("new_offset") + 1).alias("start_offset"))
+    return starts.withColumnRenamed("new_partition", "partition")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metalstream.operators import topics as T
 from metalstream.session import job_folder, run_folder
 from metalstream.sources.tables import read_or_empty, read_table
+from metalstream.sources.versioned import VersionedTable
 from metalstream.streaming.archive import drain_from_commits
 
 CONSUMER_POSITIONS_SQL = """
@@ -210,3 +212,23 @@ def archive_drain_resume(spark: SparkSession, root: str, group: str = "archiver"
     listed = spark.read.parquet(staged)
     drain_from_commits(spark, listed, f"{folder}/archive", f"{folder}/commits", group)
     return listed
+
+
+def topic_repartition(spark: SparkSession, root: str, topic: str = "chat_payloads", partitions: int = 8, into: str | None = None) -> DataFrame:
+    """Move ``topic`` to another number of partitions and return each record's old and new place.
+
+    In ``into``, table ``topic_records`` gets the moved records, with the place each came from, and then
+    ``group_positions`` the offset from which each consumer group goes on."""
+    into = job_folder(spark, "topic_repartition", into)
+    moved = T.repartitioned(_records(spark, root).where(F.col("topic") == topic), partitions)
+    target = VersionedTable(spark, f"{into}/topic_records")
+    target.write(moved.select(
+        "topic", F.col("new_partition").alias("partition"), F.col("new_offset").alias("offset"), "timestamp", "key", "value",
+        F.col("partition").alias("old_partition"), F.col("offset").alias("old_offset"),
+    ))
+    places = target.read().select(
+        "topic", F.col("old_partition").alias("partition"), F.col("old_offset").alias("offset"),
+        F.col("partition").alias("new_partition"), F.col("offset").alias("new_offset"),
+    )
+    VersionedTable(spark, f"{into}/group_positions").write(T.moved_positions(places, _commits(spark, root)))
+    return places.drop("topic")
