@@ -23,9 +23,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    copies = near_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id. Different texts
+    with the same id are different documents; a row that is repeated stays once."""
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_dedup.near_duplicates(keyed, id_col="_row").select("_row", "component_id").distinct()
+    rows = keyed.groupBy("_row").agg(F.min("doc_id").alias("id"), F.count("*").alias("rows"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "_row", "rows")).alias("first")
+    kept = groups.join(rows, "_row").groupBy("component_id").agg(first).select("first._row", "first.rows").checkpoint()
+    single = keyed.join(kept.where("rows = 1"), "_row", "left_semi")
+    repeated = keyed.join(kept.where("rows > 1"), "_row", "left_semi").dropDuplicates(["_row", "doc_id", "text"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
