@@ -26,3 +26,12 @@ def test_stages_take_odd_and_no_rows(spark, data_dir):
         for _, stage in corpus_pipeline.STAGES:
             result = stage(spark, rows, root)
             assert result.columns[:5] == docs.columns and result.count() <= rows.count()
+
+
+def test_near_duplicates_are_removed_by_row(spark):
+    # Texts made up for the test: id 5 stands for a copy of id 3 and for a text of its own.
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(3, text), (5, text), (5, "a text that no other document holds"), (7, "this row is repeated"), (7, "this row is repeated"), (None, text + " more")]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in left) == [rows[0], rows[2], rows[3]]
