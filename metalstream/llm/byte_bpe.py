@@ -2,8 +2,8 @@
 
 The split pattern of a byte-level tokenizer never lets a token run from a visible character
 into white space, so a text may be cut before each run of white space without changing its
-tokens. Each distinct piece of a batch is encoded once and its ids are then copied to every
-place where it occurs.
+tokens. A task remembers the ids of the pieces it has met and copies them to every place where
+they occur, so it can work on small parts of a batch and still encodes few pieces twice.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ from metalstream.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 
-_TEXT_BYTES = 1 << 12  # given to the tokenizer at once
-_PART_BYTES = 1 << 22  # encoded at once
+_TEXT_BYTES = 1 << 12  # in a text for the tokenizer
+_TEXTS = 1 << 5  # given to the tokenizer at once
+_PART_BYTES = 1 << 19  # encoded at once
+_KNOWN_TOKENS = 1 << 19  # remembered
 _PART_TOKENS = 1 << 19  # decoded at once
 
 # Second to last bytes of the UTF-8 forms of white space beyond ASCII (and of other characters).
@@ -99,29 +101,48 @@ def _encode_pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, vocab
     cuts = np.append(at[:-1][new], len(joined)).tolist()
     flat = joined.tobytes()
     texts = [flat[a:b].decode() for a, b in zip(cuts, cuts[1:])]
-    found = _tokenizer(vocabulary).encode_batch(texts, add_special_tokens=False)
-    ids = np.concatenate([np.asarray(x.ids, np.int32) for x in found] or [np.empty(0, np.int32)])
+    found, encode_batch = [np.empty(0, np.int32)], _tokenizer(vocabulary).encode_batch
+    for i in range(0, len(texts), _TEXTS):
+        found += [np.asarray(x.ids, np.int32) for x in encode_batch(texts[i : i + _TEXTS], add_special_tokens=False)]
+    ids = np.concatenate(found)
     token_at = np.concatenate([[0], np.cumsum(np.diff(_token_bytes(vocabulary)[1])[ids])])
     return ids, np.diff(np.searchsorted(token_at, at))
 
 
-def _encoded(batch: pa.RecordBatch, text_col: str, vocabulary: str) -> tuple[pa.Array, ...]:
+class _Known:
+    """Ids of the pieces met so far, by hash. With more than ``_KNOWN_TOKENS`` it begins anew."""
+
+    def __init__(self, vocabulary: str):
+        self.vocabulary = vocabulary
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.ids = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self.begins, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces ``data[starts:ends]``, one after another, and how many each has."""
+        if len(self.ids) > _KNOWN_TOKENS:
+            self._forget()
+        hashes, one, each = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        new = ~np.isin(hashes, self.hashes, assume_unique=True)
+        ids, sizes = _encode_pieces(data, starts[one[new]], ends[one[new]], self.vocabulary)
+        at = np.searchsorted(self.hashes, hashes[new])
+        self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.hashes = np.insert(self.hashes, at, hashes[new])
+        self.ids = np.append(self.ids, ids)
+        place = np.searchsorted(self.hashes, hashes)[each]
+        return self.ids[_spread(self.begins[place], self.sizes[place])], self.sizes[place]
+
+
+def _encoded(texts: pa.Array, known: _Known) -> tuple[pa.Array, ...]:
     """Lists of ids, and of the first and the last character plus one of each token."""
-    data, at = text_bytes(batch[text_col])
-    starts, hashes, done = [], [], 0
-    for piece in pieces(batch, text_col):
-        own, own_at = text_bytes(piece[text_col])
-        cuts = _cuts(own, own_at)
-        hashes.append(span_hashes(own, cuts, np.append(cuts[1:], len(own))))
-        starts.append(cuts + done)
-        done += len(own)
-    starts = np.concatenate(starts)
-    ends = np.append(starts[1:], len(data))
-    _, one, each = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-    ids, sizes = _encode_pieces(data, starts[one], ends[one], vocabulary)
-    ids = ids[_spread((np.cumsum(sizes) - sizes)[each], sizes[each])]
-    lists = np.concatenate([[0], np.cumsum(sizes[each])])[np.searchsorted(starts, at)].astype(np.int32)
-    token_at = np.concatenate([[0], np.cumsum(np.diff(_token_bytes(vocabulary)[1])[ids])])
+    data, at = text_bytes(texts)
+    starts = _cuts(data, at)
+    ids, sizes = known.encode(data, starts, np.append(starts[1:], len(data)))
+    lists = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, at)].astype(np.int32)
+    token_at = np.concatenate([[0], np.cumsum(np.diff(_token_bytes(known.vocabulary)[1])[ids])])
     characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)], dtype=np.int32)
     base = np.repeat(characters[at[:-1]], np.diff(lists))
     columns = ids, characters[token_at[:-1] + 1] - 1 - base, characters[token_at[1:]] - base
@@ -140,9 +161,10 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFram
     docs = docs.drop(*names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Known(vocabulary)
         for batch in batches:
             for part in pieces(batch, text_col, _PART_BYTES):
-                yield pa.record_batch([*part.columns, *_encoded(part, text_col, vocabulary)], [*part.schema.names, *names])
+                yield pa.record_batch([*part.columns, *_encoded(part[text_col], known)], [*part.schema.names, *names])
 
     added = [StructField(name, ArrayType(IntegerType())) for name in names]
     return docs.mapInArrow(run, StructType([*docs.schema, *added]))

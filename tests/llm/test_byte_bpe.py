@@ -1,8 +1,11 @@
 import base64
 import os
+import tracemalloc
 
+import pyarrow as pa
 import tiktoken
 
+from metalstream.llm import byte_bpe
 from metalstream.llm.byte_bpe import decode, encode, read_vocabulary
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,3 +37,32 @@ def test_empty_table(spark):
     vocabulary = read_vocabulary()
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert decode(encode(docs, vocabulary), vocabulary).collect() == []
+
+
+def in_this_process(spark, monkeypatch):
+    """What a task of ``encode`` runs over its Arrow batches."""
+    docs = spark.createDataFrame([], "text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: run)
+    return encode(docs, read_vocabulary())
+
+
+def test_memory_does_not_grow_with_the_batch(spark, monkeypatch):
+    run = in_this_process(spark, monkeypatch)
+    batch = pa.record_batch({"text": [" ".join(f"w{i * k % 9973}" for i in range(400)) for k in range(1, 3001)]})
+    list(run(iter([batch.slice(0, 1)])))  # loads the vocabulary
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in run(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 3000 and peak < 6 * batch.nbytes, peak / batch.nbytes
+
+
+def test_ids_stay_right_when_remembered_pieces_are_dropped(spark, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_PART_BYTES", 64)
+    monkeypatch.setattr(byte_bpe, "_KNOWN_TOKENS", 40)
+    texts = [f"text {i % 7} of  {i} words, wörter\n{'again ' * (i % 5)}" for i in range(100)]
+    parts = in_this_process(spark, monkeypatch)(iter([pa.record_batch({"text": texts[:60]}), pa.record_batch({"text": texts[60:]})]))
+    ranks = by_ranks()
+    assert [ids for part in parts for ids in part["ids"].to_pylist()] == [ranks.encode_ordinary(t) for t in texts]
