@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metalstream.llm.shingle_join import meeting_pairs, prefix_lists
+from metalstream.llm.shingle_join import meeting_pairs, prefix_lists, saved
 from metalstream.llm.words import mix, pieces, shingle_sets
-from metalstream.operators.graphs import connected_components
+from metalstream.operators.graphs import component_labels
 from metalstream.session import work_root
 from metalstream.sources.tables import read_table
 
@@ -131,7 +131,7 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     region = F.substring("key", 1, 4 * LEAST_DEPTH).alias("region")
     crowd = forest.join(near_ids, "id").select("id", "n_shingles", "tree", "key", region)
     centre = crowd.join(crowd.groupBy("tree", "key").count(), ["tree", "key"]).groupBy("id").agg(F.sum("count").alias("shared"))
-    crowd = crowd.join(centre, "id").drop("key")
+    crowd = saved(crowd.join(centre, "id").drop("key"))
     hubs = crowd.groupBy("tree", "region").agg(F.max(F.struct("shared", "id")).alias("hub"))
     at_hub = crowd.join(hubs, ["tree", "region"]).select("id", "hub").distinct().checkpoint()
 
@@ -169,9 +169,7 @@ def _apart(crowd: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _labels(links: DataFrame) -> DataFrame:
     """``id, component_id`` of all documents in ``links``."""
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
-    return connected_components(ends, edges).select("id", "component_id").checkpoint()
+    return component_labels(links.toDF("src", "dst")).checkpoint()
 
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:

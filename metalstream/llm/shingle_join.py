@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from metalstream.llm.words import mix, pieces, shingle_sets
-from metalstream.operators.graphs import connected_components
+from metalstream.operators.graphs import component_labels
 from metalstream.session import run_folder, work_root
 from metalstream.sources.tables import read_table
 
@@ -144,7 +144,7 @@ def _prefixes(length: int, percent: int, counts: Counts):
     return run
 
 
-def _saved(rows: DataFrame) -> DataFrame:
+def saved(rows: DataFrame) -> DataFrame:
     """``rows`` as a written table, which takes less room than a checkpoint."""
     path = run_folder(rows.sparkSession, "shingle_join")
     rows.write.parquet(path)
@@ -170,9 +170,7 @@ def _with_equal_bins(pairs: DataFrame, prefixes: DataFrame, percent: int) -> Dat
 
 def labels_of(links: DataFrame) -> DataFrame:
     """``id, part``: the smallest id that the links ``a, b`` lead to, for every id in them."""
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
-    return connected_components(ends, edges).select("id", F.col("component_id").alias("part")).checkpoint()
+    return component_labels(links.toDF("src", "dst")).withColumnRenamed("component_id", "part").checkpoint()
 
 
 def _can_be_similar(x: Callable[[str], Column], y: Callable[[str], Column], percent: int) -> Column:
@@ -202,20 +200,20 @@ def prefix_lists(texts: DataFrame, classes: DataFrame, length: int, percent: int
     total = classes.agg(F.sum("n_shingles")).first()[0] or 0
     counts = frequent_shingles(texts, length, total)
     schema = "id long, required int, prefix array<long>, held array<long>, bins array<int>"
-    prefixes = _saved(texts.mapInArrow(_prefixes(length, percent, counts), schema).join(classes, "id"))
+    prefixes = saved(texts.mapInArrow(_prefixes(length, percent, counts), schema).join(classes, "id"))
     entry = F.posexplode(F.arrays_zip("prefix", "held")).alias("place", "entry")
     entries = prefixes.select("id", "n_shingles", "required", entry).select("id", "n_shingles", "required", "place", "entry.*")
     # Most shingles are in one document only. Those that are not frequent have few holders to count.
     holders = F.count("*").over(Window.partitionBy("prefix"))
     rare = entries.where("held = 0").withColumn("holders", holders).where("holders > 1").drop("holders")
     number = F.row_number().over(Window.partitionBy("id").orderBy("place"))
-    return prefixes, _saved(rare.unionByName(entries.where("held > 0")).withColumnRenamed("prefix", "shingle").withColumn("number", number))
+    return prefixes, saved(rare.unionByName(entries.where("held > 0")).withColumnRenamed("prefix", "shingle").withColumn("number", number))
 
 
 def meeting_pairs(prefixes: DataFrame, lists: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` that may be similar and are not in one part already (``id, part``; default: the id)."""
     lists = lists.join(parts, "id", "left").select("id", "n_shingles", "required", "place", "number", "shingle", F.coalesce("part", "id").alias("part"))
-    return _saved(_with_equal_bins(_meeting(lists, percent), prefixes, percent))
+    return saved(_with_equal_bins(_meeting(lists, percent), prefixes, percent))
 
 
 def similar_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", length: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -241,7 +239,7 @@ def similar_documents(docs: DataFrame, text_col: str = "text", id_col: str = "do
     crowd = frequent.join(frequent.groupBy("shingle").agg(centre), "shingle").where(F.col("id") != F.col("centre.id"))
     crowd = crowd.where(_can_be_similar(F.col, lambda c: F.col(f"centre.{c}"), percent)).withColumnRenamed("held", "holders")
     first = crowd.groupBy(F.col("id").alias("a")).agg(F.max(F.struct("holders", "centre")).alias("best")).select("a", F.col("best.centre.id").alias("b"))
-    near = labels_of(confirmed(_saved(first), texts, length, percent))
+    near = labels_of(confirmed(saved(first), texts, length, percent))
     pairs = meeting_pairs(prefixes, lists, near, percent)
     links = confirmed(pairs, texts, length, percent)
     for end in ("a", "b"):

@@ -71,8 +71,8 @@ def thread_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    e = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    there, back = F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return edges.where(F.col("src") != F.col("dst")).select(F.inline(F.array(there, back))).distinct()
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -82,35 +82,45 @@ def _large_star(e: DataFrame) -> DataFrame:
     return e.join(m, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    smaller = e.where(F.col("dst") < F.col("src"))
+def _small_star(smaller: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them. ``smaller`` has only
+    edges to smaller ids."""
     m = smaller.groupBy("src").agg(F.min("dst").alias("m"))
-    linked = smaller.join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    return linked.unionByName(m.select("src", F.col("m").alias("dst")))
+    # The smallest neighbour needs no link to itself; its row links the node.
+    linked = F.when(F.col("dst") == F.col("m"), F.col("src")).otherwise(F.col("dst"))
+    return smaller.join(m, "src").select(linked.alias("src"), F.col("m").alias("dst"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``id, component_id, size`` for ``vertices(id)`` and undirected ``edges(src, dst)``.
+def _both_stars(e: DataFrame) -> DataFrame:
+    """One round. Each step names its input twice at most: what Spark keeps of a plan in the
+    session's memory grows with the product of these."""
+    return _undirected(_small_star(_large_star(e).distinct()))
+
 
-    The component id is the smallest vertex id in the component. Alternating large-star
-    and small-star rounds (Kiveris et al., "Connected Components in MapReduce and Beyond",
-    2014) rewrite the edges, without changing connectivity, until every component is a
-    star around its smallest id; that takes O(log^2 n) rounds. Each round is joins with
-    per-node minimums (no neighbour lists are collected), checkpointed to cut lineage.
+def component_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """``id, component_id`` of every id that undirected ``edges(src, dst)`` link with another.
+
+    The component id is the smallest id in the component. Alternating large-star and
+    small-star rounds (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014)
+    rewrite the edges, without changing connectivity, until every component is a star around
+    its smallest id; that takes O(log^2 n) rounds. Each round is joins with per-node minimums
+    (no neighbour lists are collected), checkpointed to cut lineage.
     """
     e = _checkpoint(_undirected(edges))
-    before = None
-    for _ in range(max_rounds):
-        # Edge sets are distinct, so equal counts and hash sums mean no change.
-        now = e.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.bit_xor(F.xxhash64("dst", "src"))).first()
-        if now == before:
-            break
-        before = now
-        e = _checkpoint(_undirected(_small_star(_undirected(_large_star(e)))))
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    centre = e.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component_id")).withColumnRenamed("src", "id")
+    for done in range(max_rounds + 1):
+        nodes = e.groupBy("src").agg(F.min("dst").alias("least"), F.count("*").alias("degree"))
+        # In a star around its smallest id, all other nodes have one edge.
+        if not nodes.where("least < src and degree > 1").agg(F.count("*")).first()[0]:
+            return nodes.select(F.col("src").alias("id"), F.least("least", "src").alias("component_id"))
+        if done < max_rounds:
+            e = _checkpoint(_both_stars(e))
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """``id, component_id, size`` for ``vertices(id)`` and undirected ``edges(src, dst)``.
+    The component id is the smallest vertex id in the component."""
+    centre = component_labels(edges, max_rounds)
     labels = vertices.select("id").distinct().join(centre, "id", "left").select(
         "id", F.coalesce("component_id", "id").alias("component_id")
     )

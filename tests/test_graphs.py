@@ -1,4 +1,4 @@
-from metalstream.operators.graphs import connected_components, thread_roots
+from metalstream.operators.graphs import _both_stars, connected_components, thread_roots
 
 
 def _walk(parent, node):
@@ -48,3 +48,10 @@ def test_components_match_union_find(spark):
     size = {v: sum(1 for u in verts if comp[u] == comp[v]) for v in verts}
     got = connected_components(spark.createDataFrame([(v,) for v in verts], "id long"), spark.createDataFrame(edges, "src long, dst long"))
     assert {r.id: (r.component_id, r.size) for r in got.collect()} == {v: (comp[v], size[v]) for v in verts}
+
+
+def test_a_round_of_components_has_a_small_plan(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 2)], "src long, dst long")
+    rewritten = _both_stars(edges)
+    assert {tuple(r) for r in rewritten.collect()} == {(1, 2), (2, 1), (1, 3), (3, 1)}
+    assert rewritten._jdf.queryExecution().optimizedPlan().collectLeaves().size() <= 4
