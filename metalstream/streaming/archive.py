topic_archive_drain: leave record keys out of the archived stream

Symptom: Each batch of the topic was read and kept with its keys, although an archive holds only values; payload keys repeat the whole value, so about twice the needed bytes were kept and read again by every later step.
Evidence: On 840,000 records the steps after the first read 585 MB of kept records (Spark's event log); the stream's scan listed the key column.
Fix: The stream selects the five columns that the archive uses before its batches are kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 318 -> 252 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 4.09 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 747 -> 637 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 43.60 -> 21.98 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 231 -> 265 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 4.09 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -107,7 +107,8 @@ def archive_topic(records: DataFrame, layout: ArchiveLayout, stamp: str | None =
     With ``continuous`` (a processing-time interval such as ``"1 minute"``) the query keeps
     running and is returned; otherwise it runs as a drain and returns when done.
     """
-    writer = records.writeStream.foreachBatch(_archive_batch(layout, stamp))
+    used = records.select("topic", "partition", "offset", "timestamp", "value")  # a key often repeats the whole value
+    writer = used.writeStream.foreachBatch(_archive_batch(layout, stamp))
     if continuous:
         return writer.option("checkpointLocation", layout.checkpoint).trigger(processingTime=continuous).start()
     return run_available(writer, layout.checkpoint)

@@ -148,6 +148,17 @@ def test_drain_of_carriage_returns_an_empty_topic_and_a_repeated_batch(spark, sc
     assert sorted(r.line for r in A.read_archive(spark, layout).collect()) == ["a\rb", "c\r"]
 
 
+def test_archiving_does_not_read_keys(spark, scratch, capsys):
+    t = dt.datetime(2024, 1, 1)
+    recs = [("t", 0, 0, t, b"k", b"x\ny"), ("t", 0, 1, t, None, b"x"), ("t", 1, 0, t, b"k", None)]  # made-up records
+    spark.createDataFrame(recs, RECORDS).write.parquet(f"{scratch}/topic")
+    layout = A.ArchiveLayout(f"{scratch}/archive")
+    query = A.archive_topic(spark.readStream.schema(RECORDS).parquet(f"{scratch}/topic"), layout)
+    query.explain()
+    assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,timestamp:timestamp,value:binary>" in capsys.readouterr().out
+    assert sorted(r.line for r in A.read_archive(spark, layout).collect()) == ["x", "x", "y"]
+
+
 def test_drains_in_the_same_second_keep_their_lines(spark, scratch):
     t = dt.datetime(2024, 1, 1)
     for offset in (0, 1):
