topic_archive_stream: take positions and value counts in one pass

Symptom: After writing a batch's lines, the archive went through the kept records twice more: once for the next positions, once to count null and invalid values. Records that no longer fit in memory are read whole from disk each time.
Evidence: The plans scan the kept records four times per batch; one of these scans differs from another only in what it adds up.
Fix: Positions are written with their partition's value counts, and the totals are summed from those few rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 216 -> 196 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 4.09 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 641 -> 662 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 43.98 -> 21.98 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 220 -> 258 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 4.09 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from metalstream.functions.text import line_count, lines, utf8_text
@@ -64,15 +64,22 @@ def archive_lines(records: DataFrame, *columns: str) -> DataFrame:
     return records.where(text.isNotNull()).select(*columns, F.explode(lines(text)).alias("line"))
 
 
-def value_counts(records: DataFrame) -> DataFrame:
+def value_counts(records: DataFrame | GroupedData, *others: Column) -> DataFrame:
+    """``records, null_values, invalid_values``, and the ``others`` aggregated in the same pass."""
     text = utf8_text(F.col("value"))
     return records.agg(
         F.count("*").alias("records"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
         F.count(F.when(F.col("value").isNotNull() & text.isNull(), 1)).alias("invalid_values"),
+        *others,
     )
 
 
+def total_counts(counts: DataFrame) -> DataFrame:
+    """The sums of ``value_counts`` rows; zeros if there are none."""
+    return counts.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(x) for x in ("records", "null_values", "invalid_values")])
+
+
 def _saved_stamp(spark: SparkSession, path: str, stamp: str) -> str:
     """The stamp saved at ``path`` when these lines were first tried, else ``stamp``, which is saved.
     A later drain that repeats them after a crash so overwrites its own lines."""
@@ -90,11 +97,14 @@ def _archive_batch(layout: ArchiveLayout, stamp: str | None):
                 return
             sub = f"drain_ts={_saved_stamp(batch.sparkSession, batch_path(layout.stamps, batch_id), stamp)}/" if stamp else ""
             archive_lines(batch).write.mode("overwrite").text(batch_path(f"{layout.lines}/{sub}".rstrip("/"), batch_id))
-            positions = batch.groupBy("topic", "partition").agg(
-                (F.max("offset") + 1).alias("next_offset"), F.max_by("timestamp", "offset").alias("last_record_ts")
+            # Positions carry their partition's value counts, so that the totals need no pass over the records.
+            positions = value_counts(
+                batch.groupBy("topic", "partition"),
+                (F.max("offset") + 1).alias("next_offset"), F.max_by("timestamp", "offset").alias("last_record_ts"),
             )
             positions.write.mode("overwrite").parquet(batch_path(layout.positions, batch_id))
-            value_counts(batch).write.mode("overwrite").parquet(batch_path(layout.counts, batch_id))
+            written = batch.sparkSession.read.schema(positions.schema).parquet(batch_path(layout.positions, batch_id))
+            total_counts(written).write.mode("overwrite").parquet(batch_path(layout.counts, batch_id))
         finally:
             batch.unpersist()
 
@@ -132,7 +142,7 @@ def committed_positions(spark: SparkSession, layout: ArchiveLayout) -> DataFrame
 
 def archived_value_counts(spark: SparkSession, layout: ArchiveLayout) -> DataFrame:
     c = read_or_empty(spark.read.parquet, layout.counts, "records bigint, null_values bigint, invalid_values bigint")
-    return c.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(x) for x in ("records", "null_values", "invalid_values")])
+    return total_counts(c)
 
 
 def drain_from_commits(

@@ -159,6 +159,26 @@ def test_archiving_does_not_read_keys(spark, scratch, capsys):
     assert sorted(r.line for r in A.read_archive(spark, layout).collect()) == ["x", "x", "y"]
 
 
+def test_a_batch_is_summed_up_in_one_pass(spark, scratch):
+    t = dt.datetime(2024, 1, 1)
+    # made-up records: repeated offsets, missing places, an invalid value and tombstones
+    recs = [("t", 0, i, t + dt.timedelta(minutes=i), None, b"a\nb") for i in (4, 2, 2)]
+    recs += [("t", None, 9, t, None, None), (None, 1, 3, t, None, b"\xff"), ("t", 1, None, t, None, None)]
+    layout = A.ArchiveLayout(f"{scratch}/archive")
+    spark.sparkContext.setJobGroup(scratch, "one archived batch")
+    A._archive_batch(layout, None)(spark.createDataFrame(spark.sparkContext.parallelize(recs, 13), RECORDS), 0)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds}
+    passes = [s for s in stages if tracker.getStageInfo(s).numCompletedTasks == 13]
+    assert len(passes) == 3  # the records are kept, summed up and written as lines
+    assert tuple(A.archived_value_counts(spark, layout).first()) == (6, 2, 1)
+    ends = {(r.topic, r.partition): (r.next_offset, r.last_record_ts) for r in A.committed_positions(spark, layout).collect()}
+    assert ends == {("t", 0): (5, t + dt.timedelta(minutes=4)), ("t", None): (10, t), (None, 1): (4, t), ("t", 1): (None, None)}
+    assert sorted(r.line for r in A.read_archive(spark, layout).collect()) == 3 * ["a"] + 3 * ["b"]
+
+
 def test_drains_in_the_same_second_keep_their_lines(spark, scratch):
     t = dt.datetime(2024, 1, 1)
     for offset in (0, 1):
